@@ -8,10 +8,17 @@ is applied to a distinct vocabulary, never to every token occurrence.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship the stemmer to executors by value, so Python workers need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _VOWELS = frozenset("aeiou")
 
 
