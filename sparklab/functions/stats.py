@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,18 +47,24 @@ def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
     return long
 
 
-def moments(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+def moments(df: DataFrame, by: Sequence[str], cols: Sequence[str], shifts: dict | None = None) -> DataFrame:
     """Per group and column: count, mean, sample std, min, max, population variance.
 
     One grouped aggregate over the wide rows (partial aggregation map-side),
-    reshaped into ``(by..., variable, ...)`` rows afterwards.
+    reshaped into ``(by..., variable, ...)`` rows afterwards. ``shifts`` gives
+    a value near each column's data (its minimum, say): the moments are
+    computed on ``x - shift``, which keeps full precision for columns such as
+    large ids whose spread is tiny next to their magnitude.
     """
+    shifts = shifts or {}
     aggs = []
     for i, c in enumerate(cols):
         x = numeric(c)
+        sh = float(shifts.get(c) or 0.0)
+        xs = x - F.lit(sh) if sh else x
         aggs += [
-            F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_m{i}"), F.stddev_samp(x).alias(f"_s{i}"),
-            F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}"), F.var_pop(x).alias(f"_vp{i}"),
+            F.count(x).alias(f"_n{i}"), (F.avg(xs) + F.lit(sh)).alias(f"_m{i}"), F.stddev_samp(xs).alias(f"_s{i}"),
+            F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}"), F.var_pop(xs).alias(f"_vp{i}"),
         ]
     wide = df.groupBy(*[col(b) for b in by]).agg(*aggs)
     rows = F.array(*[
@@ -96,6 +103,13 @@ def pearson(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
+class Quantiles(NamedTuple):
+    n: int
+    values: list
+    low: float
+    high: float
+
+
 def _targets(stats_rows, keys, probs, accuracy, widen: set | None = None):
     d = 4.0 / accuracy
     out = []
@@ -125,7 +139,8 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
 
     ``long_df`` holds non-NULL double ``value`` rows and non-NULL group ``keys``.
     The p-quantile of n sorted values sits at position (n-1)p counting from 0.
-    Returns ``{key tuple: (n, [q for each p])}``; groups with no values are absent.
+    Returns ``{key tuple: Quantiles(n, [q for each p], min, max)}``; groups
+    with no values are absent.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
@@ -148,7 +163,7 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
     result: dict = {}
     for r in stats:
         if r["_n"]:
-            result[tuple(r[k] for k in keys)] = [r["_n"], [None] * len(probs)]
+            result[tuple(r[k] for k in keys)] = [r["_n"], [None] * len(probs), r["_mn"], r["_mx"]]
 
     pending = _targets(stats, keys, probs, accuracy)
     widened = False
@@ -189,7 +204,7 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
             break
         pending = _targets(stats, keys, probs, accuracy, widen=missed)
         widened = True
-    return {k: (n, qs) for k, (n, qs) in result.items()}
+    return {k: Quantiles(n, qs, lo, hi) for k, (n, qs, lo, hi) in result.items()}
 
 
 def quantile_frame(spark, quantiles: dict, keys: Sequence[str], key_types: Sequence[T.DataType],
@@ -199,16 +214,30 @@ def quantile_frame(spark, quantiles: dict, keys: Sequence[str], key_types: Seque
         [T.StructField(k, t, True) for k, t in zip(keys, key_types)]
         + [T.StructField(n, T.DoubleType(), True) for n in names]
     )
-    rows = [(*k, *[None if q is None else float(q) for q in qs]) for k, (_, qs) in quantiles.items()]
+    rows = [(*k, *[None if q is None else float(q) for q in r.values]) for k, r in quantiles.items()]
     return spark.createDataFrame(rows, schema)
 
 
-def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
-    """Exact quantiles of whole columns: ``{column: [q for each p]}`` (None if empty)."""
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], minima: dict | None = None) -> dict[str, list]:
+    """Exact quantiles of whole columns: ``{column: [q for each p]}`` (None if empty).
+
+    ``minima``, when given, receives each column's minimum.
+    """
     if not cols:
         return {}
     q = exact_quantiles(to_long(df, [], cols), ["variable"], probs)
-    return {c: (q[(c,)][1] if (c,) in q else [None] * len(probs)) for c in cols}
+    if minima is not None:
+        minima.update({c: q[(c,)].low for c in cols if (c,) in q})
+    return {c: (q[(c,)].values if (c,) in q else [None] * len(probs)) for c in cols}
+
+
+def variable_minima(quantiles: dict, position: int = -1) -> dict:
+    """Smallest value per variable over all groups of an :func:`exact_quantiles` result."""
+    out: dict = {}
+    for k, r in quantiles.items():
+        v = k[position]
+        out[v] = r.low if v not in out else min(out[v], r.low)
+    return out
 
 
 def small_frame_broadcast(df: DataFrame, rows: int) -> DataFrame:

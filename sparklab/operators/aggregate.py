@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklab.functions.columns import col, numeric
-from sparklab.functions.stats import exact_quantiles, moments, quantile_frame, small_frame_broadcast, to_long
+from sparklab.functions.stats import (
+    exact_quantiles, moments, quantile_frame, small_frame_broadcast, to_long, variable_minima,
+)
 
 _STATS = {
     "sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp, "count": F.count,
@@ -47,14 +49,14 @@ def grouped_quantiles(df: DataFrame, by: Sequence[str], cols: Sequence[str], pro
     long = to_long(kept, by, cols)
     q = exact_quantiles(long, by + ["variable"], probs)
     types = [long.schema[b].dataType for b in by] + [long.schema["variable"].dataType]
-    return quantile_frame(df.sparkSession, q, by + ["variable"], types, names), len(q)
+    return quantile_frame(df.sparkSession, q, by + ["variable"], types, names), len(q), variable_minima(q)
 
 
 def group_describe(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, q1, median, q3, max per (group, variable)."""
     by = list(by)
-    m = moments(_keyed(df, by), by, cols)
-    q, nq = grouped_quantiles(df, by, cols, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q, nq, minima = grouped_quantiles(df, by, cols, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    m = moments(_keyed(df, by), by, cols, minima)
     out = m.join(small_frame_broadcast(q, nq), by + ["variable"], "left")
     return out.select(*[col(b) for b in by], "variable", "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
@@ -62,8 +64,8 @@ def group_describe(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> Dat
 def group_summary(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """mean, median, min, max and sample std per (group, variable)."""
     by = list(by)
-    m = moments(_keyed(df, by), by, cols)
-    q, nq = grouped_quantiles(df, by, cols, [0.5], ["median"])
+    q, nq, minima = grouped_quantiles(df, by, cols, [0.5], ["median"])
+    m = moments(_keyed(df, by), by, cols, minima)
     out = m.join(small_frame_broadcast(q, nq), by + ["variable"], "left")
     return out.select(*[col(b) for b in by], "variable", "mean", "median", "min", "max", "std")
 

@@ -48,8 +48,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None,
         cols = [f.name for f in df.schema.fields if is_numeric_type(f.dataType)]
     cols = list(cols)
     spark = df.sparkSession
-    m = moments(df, [], cols)
-    q = column_quantiles(df, cols, percentiles)
+    minima: dict = {}
+    q = column_quantiles(df, cols, percentiles, minima)
+    m = moments(df, [], cols, minima)
     names = ["q1", "median", "q3"] if list(percentiles) == [0.25, 0.5, 0.75] else [f"p{int(p * 100)}" for p in percentiles]
     qdf = spark.createDataFrame(
         [(c, *[None if v is None else float(v) for v in q[c]]) for c in cols],

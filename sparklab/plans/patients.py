@@ -53,3 +53,53 @@ def patient_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str | None
     cleaned = cleaned_patients(patients(spark, data_dir))
     write_csv(cleaned, os.path.join(out_dir, "cleaned_patients"))
     return cleaned
+
+
+# --- SQL statements of the same results, over a ``patients`` view (used as test oracles) ---
+
+PATIENT_RANGE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT patient_id, '{r.column}' AS variable, {r.column}::DOUBLE AS value, {float(r.lower)} AS lower, "
+    f"{float(r.upper)} AS upper FROM patients WHERE {r.column} < {r.lower} OR {r.column} > {r.upper}"
+    for r in VALID_RANGES)
+
+PATIENT_IQR_OUTLIERS_SQL = "\nUNION ALL\n".join(
+    f"SELECT patient_id, '{c}' AS variable, {c}::DOUBLE AS value, lo AS lower, hi AS upper FROM patients, "
+    f"(SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM "
+    f"(SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM patients)) "
+    f"WHERE {c} < lo OR {c} > hi"
+    for c in MEASURES)
+
+PATIENT_ZSCORE_OUTLIERS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS variable, m AS mean, s AS std, "
+    f"(SELECT count(*) FROM patients WHERE s > 0 AND abs({c} - m) / s > 3) AS outliers "
+    f"FROM (SELECT avg({c}) AS m, stddev_pop({c}) AS s FROM patients)"
+    for c in MEASURES)
+
+CHOLESTEROL_TRANSFORM_COMPARISON_SQL = """
+WITH v AS (SELECT chol AS x FROM patients WHERE chol BETWEEN 0 AND 600),
+s AS (SELECT min(x) AS lo, max(x) AS hi, avg(x) AS m, stddev_samp(x) AS sd FROM v),
+t AS (SELECT x AS original, ln(1 + x) AS log, sqrt(x) AS sqrt,
+             CASE WHEN hi = lo THEN 0.0 ELSE (x - lo) / (hi - lo) END AS minmax,
+             CASE WHEN sd = 0 OR sd IS NULL THEN 0.0 ELSE (x - m) / sd END AS zscore FROM v, s)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS transform, CASE WHEN count({c}) < 3 THEN NULL WHEN var_pop({c}) = 0 THEN 0.0 ELSE skewness({c}) END AS skewness, "
+    f"avg({c}) AS mean, stddev_samp({c}) AS std FROM t"
+    for c in ["original", "log", "sqrt", "minmax", "zscore"])
+
+_PATIENT_ALL = ["patient_id", "age", "sex", "cp", "trestbps", "chol", "fbs", "restecg", "thalach", "exang", "oldpeak",
+                "slope", "ca", "thal", "target"]
+
+CLEANED_PATIENTS_SQL = (
+    "WITH s AS (SELECT patient_id, CASE WHEN age BETWEEN 0 AND 120 THEN age END AS age, sex, cp, "
+    "CASE WHEN trestbps BETWEEN 0 AND 250 THEN trestbps END AS trestbps, CASE WHEN chol BETWEEN 0 AND 600 THEN chol END AS chol, "
+    "fbs, restecg, thalach::DOUBLE AS thalach, exang, oldpeak, slope, ca, thal, target FROM patients),\n"
+    "m AS (SELECT " + ", ".join(f"quantile_cont({c}, 0.5) AS {c}" for c in MEASURES) + " FROM s),\n"
+    "i AS (SELECT " + ", ".join(f"coalesce(s.{c}, m.{c}) AS {c}" if c in MEASURES else f"s.{c}" for c in _PATIENT_ALL)
+    + " FROM s, m),\n"
+    "f AS (SELECT " + ", ".join(f"quantile_cont({c}, 0.25) AS {c}_q1, quantile_cont({c}, 0.75) AS {c}_q3" for c in MEASURES)
+    + " FROM i),\n"
+    "c AS (SELECT " + ", ".join(
+        (f"CASE WHEN {c} < {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) THEN {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) "
+         f"WHEN {c} > {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) THEN {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) ELSE {c} END AS {c}")
+        if c in MEASURES else c for c in _PATIENT_ALL) + " FROM i, f)\n"
+    "SELECT *, ln(1 + chol) AS chol_log FROM c")

@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklab.functions.splits import hash_draw
 from sparklab.operators import aggregate, relational
 from sparklab.sources import new_output_dir, read_table
 
@@ -39,19 +38,19 @@ def upsert_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_reports(rows)
 
 
-def road_deaths_latest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Maintain the current panel by upserts: the reports are merged in two batches,
-    the second batch is merged twice, and each version is written as a new table."""
+def road_deaths_latest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             current: str | None = None) -> DataFrame:
+    """Upsert the reports table into the current panel and write the new version.
+
+    ``current`` is the folder of the previous version (none for a first run).
+    Merging is idempotent and order-free: a rerun of the same reports, or the
+    reports split into batches and merged one by one, yields the same panel.
+    """
     out_dir = out_dir or new_output_dir(spark, "road_deaths_merge")
-    reports = road_deaths(spark, data_dir)
-    first = hash_draw(F.concat_ws(":", "region_id", "year", "reported_at"), 7) < F.lit(2 ** 31)
-    batches = [reports.where(first), reports.where(~first), reports.where(~first)]
-    current = None
-    for i, batch in enumerate(batches, start=1):
-        path = os.path.join(out_dir, f"version={i}")
-        upsert_latest(current, batch).write.mode("errorifexists").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+    previous = spark.read.parquet(current) if current else None
+    path = os.path.join(out_dir, "panel")
+    upsert_latest(previous, road_deaths(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def region_totals(latest: DataFrame) -> DataFrame:

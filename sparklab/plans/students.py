@@ -99,3 +99,81 @@ def cleaned_scores_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """After cleaning, count, mean, std, min, quartiles and max of each measure per class."""
     cleaned = cleaned_students(students(spark, data_dir))
     return aggregate.group_describe(cleaned, ["class"], MEASURES)
+
+
+# --- SQL statements of the same results, over a ``students`` view (used as test oracles) ---
+
+_WS = r"[ \t\n\r\f\v]"
+
+# Moments are taken about the column minimum, which keeps large ids precise.
+STUDENT_NUMERIC_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS variable, count({c}) AS count, avg({c} - mn) + any_value(mn) AS mean, stddev_samp({c} - mn) AS std, "
+    f"min({c})::DOUBLE AS min, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, "
+    f"quantile_cont({c}, 0.75) AS q3, max({c})::DOUBLE AS max "
+    f"FROM students, (SELECT min({c})::DOUBLE AS mn FROM students)"
+    for c in NUMERIC)
+
+STUDENT_MISSING_REPORT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS variable, count(*) - count(\"{c}\") AS missing, count(\"{c}\") AS present, "
+     f"100.0 * (count(*) - count(\"{c}\")) / count(*) AS percent FROM students"
+     for c in ["roll_no", "name", "gender", "class", "age"] + MEASURES]
+    + ["SELECT '(all)', " + " + ".join(f"(count(*) - count(\"{c}\"))" for c in ["roll_no", "name", "gender", "class", "age"] + MEASURES)
+       + ", " + " + ".join(f"count(\"{c}\")" for c in ["roll_no", "name", "gender", "class", "age"] + MEASURES)
+       + ", 100.0 * (" + " + ".join(f"(count(*) - count(\"{c}\"))" for c in ["roll_no", "name", "gender", "class", "age"] + MEASURES)
+       + f") / (count(*) * {len(NUMERIC) + 3}) FROM students"])
+
+GENDER_SPELLING_COUNTS_SQL = """
+SELECT gender AS value, count(*) AS count, row_number() OVER (ORDER BY count(*) DESC, gender) AS rank
+FROM students WHERE gender IS NOT NULL GROUP BY gender
+"""
+
+STUDENT_MEASURE_SKEWNESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS variable, count({c}) AS n, CASE WHEN count({c}) < 3 THEN NULL WHEN var_pop({c}) = 0 THEN 0.0 "
+    f"ELSE skewness({c}) END AS skewness FROM students"
+    for c in ["age"] + MEASURES)
+
+STUDENT_FIRST_LAST_ROWS_SQL = """
+SELECT * FROM (SELECT 'head' AS part, row_number() OVER (ORDER BY roll_no, name) AS rank, roll_no, name FROM students) WHERE rank <= 5
+UNION ALL
+SELECT * FROM (SELECT 'tail' AS part, row_number() OVER (ORDER BY roll_no DESC, name DESC) AS rank, roll_no, name FROM students) WHERE rank <= 5
+"""
+
+STUDENT_MISSINGNESS_MAP_SQL = """
+WITH r AS (SELECT min(roll_no) AS m, max(roll_no) AS mx FROM students),
+b AS (SELECT s.*, floor(100.0 * (roll_no - r.m) / (r.mx - r.m + 1))::INTEGER AS bucket FROM students s, r)
+""" + "\nUNION ALL\n".join(
+    f"SELECT bucket, '{c}' AS variable, count(*) AS rows, avg(CASE WHEN \"{c}\" IS NULL THEN 1.0 ELSE 0.0 END) AS missing_fraction "
+    f"FROM b GROUP BY bucket"
+    for c in ["name", "gender", "class", "age"] + MEASURES)
+
+STUDENT_MEASURE_FENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS variable, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper, "
+    f"(SELECT count(*) FROM students WHERE {c} < q1 - 1.5 * (q3 - q1) OR {c} > q3 + 1.5 * (q3 - q1)) AS outliers "
+    f"FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM students)"
+    for c in MEASURES)
+
+_CLEANED_STUDENTS_SQL = (
+    "WITH s AS (SELECT roll_no, name, class, "
+    f"CASE lower(regexp_replace(gender, '^{_WS}+|{_WS}+$', '', 'g')) WHEN 'm' THEN 'Male' WHEN 'male' THEN 'Male' "
+    "WHEN 'f' THEN 'Female' WHEN 'female' THEN 'Female' END AS gender, "
+    "CASE WHEN age BETWEEN 15 AND 30 THEN age END AS age, "
+    + ", ".join(f"CASE WHEN {c} BETWEEN 0 AND 100 THEN {c} END AS {c}" for c in SCORES + ["attendance"])
+    + ", study_hours FROM students),\n"
+    "m AS (SELECT " + ", ".join(f"quantile_cont({c}, 0.5) AS {c}" for c in ["age"] + MEASURES) + " FROM s),\n"
+    "i AS (SELECT s.roll_no, s.name, s.gender, s.class, "
+    + ", ".join(f"coalesce(s.{c}, m.{c}) AS {c}" for c in ["age"] + MEASURES) + " FROM s, m),\n"
+    "f AS (SELECT " + ", ".join(f"quantile_cont({c}, 0.25) AS {c}_q1, quantile_cont({c}, 0.75) AS {c}_q3" for c in MEASURES)
+    + " FROM i),\n"
+    "c AS (SELECT roll_no, name, gender, class, age, "
+    + ", ".join(f"CASE WHEN {c} < {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) THEN {c}_q1 - 1.5 * ({c}_q3 - {c}_q1) "
+                f"WHEN {c} > {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) THEN {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) ELSE {c} END AS {c}"
+                for c in MEASURES)
+    + " FROM i, f)\n")
+
+CLEANED_STUDENTS_SQL = _CLEANED_STUDENTS_SQL + "SELECT *, ln(1 + study_hours) AS study_hours_log FROM c"
+
+CLEANED_SCORES_BY_CLASS_SQL = _CLEANED_STUDENTS_SQL + "\nUNION ALL\n".join(
+    f"SELECT class, '{c}' AS variable, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, min({c}) AS min, "
+    f"quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q3, max({c}) AS max "
+    f"FROM c WHERE class IS NOT NULL GROUP BY class"
+    for c in MEASURES)
