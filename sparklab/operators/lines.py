@@ -118,8 +118,10 @@ def first_arrivals(df: DataFrame, keys: Sequence[str], arrival: str) -> DataFram
     """
     others = [c for c in df.columns if c not in keys and c != arrival]
     packed = F.struct(*[col(c) for c in others])
+    # Earliest arrival first; equal arrival times fall back to the row contents, so the pick is deterministic.
+    order = F.struct(col(arrival), *[col(c) for c in others])
     g = df.groupBy(*[col(k) for k in keys]).agg(F.min(col(arrival)).alias("_first"),
-                                                 F.min_by(packed, col(arrival)).alias("_r"))
+                                                 F.min_by(packed, order).alias("_r"))
     return g.select(*[col(k) for k in keys], *[F.col(f"_r.`{c}`").alias(c) for c in others],
                     F.col("_first").alias(arrival))
 

@@ -85,3 +85,13 @@ def flower_naive_bayes_job(spark: SparkSession, data_dir: str, out_dir: str | No
     metrics.classification_report(scored, "actual", "prediction").write.mode("errorifexists").parquet(
         os.path.join(out_dir, "classification_report"))
     return metrics.confusion_matrix(scored, "actual", "prediction")
+
+
+# --- SQL statements of the same results (used as test oracles) ---
+
+FLOWER_SPLIT_SQL = """
+WITH d AS (SELECT flower_id, species, ('0x' || substr(md5('42:' || flower_id::VARCHAR), 1, 8))::UBIGINT AS u FROM flowers),
+r AS (SELECT *, row_number() OVER (PARTITION BY species ORDER BY u, flower_id) AS k,
+             floor(0.2 * count(*) OVER (PARTITION BY species) + 0.5) AS t FROM d)
+SELECT flower_id, species, CASE WHEN k <= t THEN 'test' ELSE 'train' END AS part FROM r
+"""

@@ -76,3 +76,70 @@ def delivery_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 def delivery_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """r of each numeric predictor with delivery time, ranked."""
     return profile.target_correlations(deliveries(spark, data_dir), TARGET, PREDICTORS)
+
+
+# --- SQL statements of the same results, over a ``deliveries`` view (used as test oracles) ---
+
+def _bins_sql(x: str, bins: int, table: str = "deliveries", where: str = "TRUE") -> str:
+    """Equal-width bin range of a column: lo, hi (widened by 0.5 when constant) and width w."""
+    return (f"(SELECT lo, hi, (hi - lo) / {bins} AS w FROM (SELECT CASE WHEN min({x}) = max({x}) THEN min({x}) - 0.5 "
+            f"ELSE min({x}) END AS lo, CASE WHEN min({x}) = max({x}) THEN max({x}) + 0.5 ELSE max({x}) END AS hi "
+            f"FROM {table} WHERE {where}))")
+
+
+DELIVERY_TIME_HISTOGRAM_SQL = f"""
+WITH r AS {_bins_sql("delivery_time_min", 30)},
+c AS (SELECT least(floor((delivery_time_min - lo) / w), 29)::INTEGER AS bin, count(*) AS n
+      FROM deliveries, r WHERE delivery_time_min IS NOT NULL GROUP BY 1)
+SELECT b.i::INTEGER AS bin, lo + b.i * w AS lower, lo + (b.i + 1) * w AS upper, coalesce(c.n, 0) AS count
+FROM range(30) AS b(i) CROSS JOIN r LEFT JOIN c ON c.bin = b.i
+"""
+
+DISTANCE_TIME_SCATTER_SQL = f"""
+WITH rx AS {_bins_sql("distance_km", 50, where="distance_km IS NOT NULL AND delivery_time_min IS NOT NULL")},
+ry AS {_bins_sql("delivery_time_min", 50, where="distance_km IS NOT NULL AND delivery_time_min IS NOT NULL")}
+SELECT least(floor((distance_km - rx.lo) / rx.w), 49)::INTEGER AS xbin,
+       least(floor((delivery_time_min - ry.lo) / ry.w), 49)::INTEGER AS ybin,
+       count(*) AS count, avg(distance_km) AS mean_x, avg(delivery_time_min) AS mean_y
+FROM deliveries, rx, ry WHERE distance_km IS NOT NULL AND delivery_time_min IS NOT NULL GROUP BY 1, 2
+"""
+
+DISTANCE_BANDS_SQL = """
+WITH r AS (SELECT min(distance_km) AS lo, (max(distance_km) - min(distance_km)) / 3 AS w FROM deliveries)
+SELECT order_id, distance_km,
+       CASE WHEN distance_km IS NULL THEN NULL WHEN distance_km <= lo + w THEN 0 WHEN distance_km <= lo + 2 * w THEN 1 ELSE 2 END AS bin,
+       CASE WHEN distance_km IS NULL THEN NULL WHEN distance_km <= lo + w THEN 'Low' WHEN distance_km <= lo + 2 * w THEN 'Medium'
+            ELSE 'High' END AS label
+FROM deliveries, r
+"""
+
+WEATHER_DELIVERY_MEANS_SQL = """
+SELECT weather, count(*) AS orders, avg(delivery_time_min) AS mean_delivery_time
+FROM deliveries WHERE weather IS NOT NULL GROUP BY weather
+"""
+
+DELIVERY_GROUP_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT traffic_level, '{c}' AS variable, avg({c}) AS mean, quantile_cont({c}, 0.5) AS median, min({c})::DOUBLE AS min, "
+    f"max({c})::DOUBLE AS max, stddev_samp({c}) AS std FROM deliveries WHERE traffic_level IS NOT NULL GROUP BY traffic_level"
+    for c in NUMERIC)
+
+DELIVERY_DISTINCT_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{c}' AS variable, {c} AS value, (SELECT count(DISTINCT {c}) FROM deliveries) AS n_unique FROM deliveries"
+    for c in CATEGORIES)
+
+DELIVERY_CATEGORY_LEVELS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS variable, v AS level, (row_number() OVER (ORDER BY v) - 1)::INTEGER AS code "
+    f"FROM (SELECT DISTINCT {c} AS v FROM deliveries WHERE {c} IS NOT NULL)"
+    for c in CATEGORIES)
+
+DELIVERY_CORRELATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS row_var, '{b}' AS col_var, "
+    + ("CASE WHEN corr(" + a + ", " + a + ") IS NOT NULL AND NOT isnan(corr(" + a + ", " + a + ")) THEN 1.0 END" if a == b
+       else f"corr({a}, {b})")
+    + " AS r FROM deliveries"
+    for a in NUMERIC for b in NUMERIC)
+
+DELIVERY_TARGET_CORRELATIONS_SQL = "WITH c AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS variable, corr({c}, delivery_time_min) AS r FROM deliveries" for c in PREDICTORS) + """)
+SELECT variable, r, row_number() OVER (ORDER BY r DESC NULLS LAST, variable) AS rank FROM c
+"""

@@ -112,3 +112,24 @@ def delivery_gradient_descent_job(spark: SparkSession, data_dir: str, out_dir: s
     scored = test.select(F.col(TARGET).cast("double").alias("actual"), model.prediction().alias("prediction"))
     m = metrics.regression_metrics(scored, "actual", "prediction")
     return m.select("mse", "rmse", "mae", "r2", F.lit(model.intercept).alias("intercept"))
+
+
+# --- SQL statements of the same results, over a ``deliveries`` view (used as test oracles) ---
+
+_DRAW_SQL = "('0x' || substr(md5('42:' || order_id::VARCHAR), 1, 8))::UBIGINT"
+
+DELIVERY_SPLIT_SQL = f"""
+SELECT order_id, CASE WHEN {_DRAW_SQL} < 0.2 * 4294967296 THEN 'test' ELSE 'train' END AS part FROM deliveries
+"""
+
+_TRAIN_SQL = f"(SELECT * FROM deliveries WHERE {_DRAW_SQL} >= 0.2 * 4294967296)"
+
+DELIVERY_BEST_PREDICTOR_SQL = "SELECT variable, r FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS variable, corr({c}, delivery_time_min) AS r FROM {_TRAIN_SQL}" for c in PREDICTORS
+) + ") ORDER BY abs(r) DESC NULLS LAST, variable LIMIT 1"
+
+DELIVERY_SIMPLE_REGRESSION_SQL = f"""
+SELECT regr_slope(delivery_time_min, distance_km) AS slope, regr_intercept(delivery_time_min, distance_km) AS intercept,
+       regr_count(delivery_time_min, distance_km) AS n
+FROM {_TRAIN_SQL}
+"""

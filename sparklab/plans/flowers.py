@@ -44,3 +44,61 @@ def flower_inches(spark: SparkSession, data_dir: str) -> DataFrame:
 def flower_group_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of each measurement per species."""
     return aggregate.group_describe(flowers(spark, data_dir), ["species"], MEASURES)
+
+
+# --- SQL statements of the same results, over a ``flowers`` view (used as test oracles) ---
+
+PETAL_LENGTH_HISTOGRAMS_SQL = """
+WITH r AS (SELECT lo, hi, (hi - lo) / 20 AS w FROM (
+    SELECT CASE WHEN min(petal_length) = max(petal_length) THEN min(petal_length) - 0.5 ELSE min(petal_length) END AS lo,
+           CASE WHEN min(petal_length) = max(petal_length) THEN max(petal_length) + 0.5 ELSE max(petal_length) END AS hi
+    FROM flowers WHERE petal_length IS NOT NULL)),
+c AS (SELECT species, least(floor((petal_length - lo) / w), 19)::INTEGER AS bin, count(*) AS n
+      FROM flowers, r WHERE petal_length IS NOT NULL AND species IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT s.species, b.i::INTEGER AS bin, coalesce(c.n, 0) AS count
+      FROM (SELECT DISTINCT species FROM flowers WHERE petal_length IS NOT NULL AND species IS NOT NULL) s
+      CROSS JOIN range(20) AS b(i) LEFT JOIN c ON c.species = s.species AND c.bin = b.i)
+SELECT species, bin, lo + bin * w AS lower, lo + (bin + 1) * w AS upper, count,
+       coalesce(sum(count) OVER (PARTITION BY bin ORDER BY species ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+FROM g, r
+"""
+
+PETAL_LENGTH_DENSITY_SQL = """
+WITH v AS (SELECT species, petal_length AS x FROM flowers WHERE petal_length IS NOT NULL AND species IS NOT NULL),
+g AS (SELECT species, count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi FROM v GROUP BY species),
+p AS (SELECT g.*, i AS point, CASE WHEN hi = lo THEN lo ELSE lo + i * (hi - lo) / 199 END AS gx
+      FROM g, range(200) AS t(i) WHERE hi > lo OR i = 0)
+SELECT p.species, p.point::INTEGER AS point, p.gx AS x,
+       CASE WHEN p.h > 0 THEN sum(exp(-0.5 * pow((p.gx - v.x) / p.h, 2))) / (p.n * p.h * sqrt(2 * pi())) END AS density
+FROM p JOIN v ON v.species = p.species
+GROUP BY p.species, p.point, p.gx, p.n, p.h
+"""
+
+SEPAL_WIDTH_BOX_STATS_SQL = """
+WITH q AS (SELECT species, quantile_cont(sepal_width, 0.25) AS q1, quantile_cont(sepal_width, 0.5) AS median,
+                  quantile_cont(sepal_width, 0.75) AS q3 FROM flowers WHERE sepal_width IS NOT NULL GROUP BY species)
+SELECT q.species, q1, median, q3, q3 - q1 AS iqr,
+       min(sepal_width) FILTER (WHERE sepal_width >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(sepal_width) FILTER (WHERE sepal_width <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE sepal_width < q1 - 1.5 * (q3 - q1) OR sepal_width > q3 + 1.5 * (q3 - q1)) AS fliers
+FROM flowers f JOIN q ON f.species = q.species WHERE sepal_width IS NOT NULL
+GROUP BY q.species, q1, median, q3
+"""
+
+FLOWER_PAIR_GRID_SQL = "WITH r AS (SELECT " + ", ".join(
+    f"CASE WHEN min({m}) = max({m}) THEN min({m}) - 0.5 ELSE min({m}) END AS {m}_lo, "
+    f"CASE WHEN min({m}) = max({m}) THEN max({m}) + 0.5 ELSE max({m}) END AS {m}_hi"
+    for m in MEASURES) + " FROM flowers)\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS var_x, '{b}' AS var_y, least(floor(({a} - {a}_lo) / (({a}_hi - {a}_lo) / 20)), 19)::INTEGER AS xbin, "
+    f"least(floor(({b} - {b}_lo) / (({b}_hi - {b}_lo) / 20)), 19)::INTEGER AS ybin, count(*) AS count "
+    f"FROM flowers, r WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY 1, 2, 3, 4"
+    for i, a in enumerate(MEASURES) for b in MEASURES[i + 1:])
+
+FLOWER_INCHES_SQL = "SELECT flower_id, " + ", ".join(
+    f"round_even(100 * {m} / 2.54, 0) / 100 AS {m}_in" for m in MEASURES) + " FROM flowers"
+
+FLOWER_GROUP_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"SELECT species, '{m}' AS variable, count({m}) AS count, avg({m}) AS mean, stddev_samp({m}) AS std, min({m}) AS min, "
+    f"quantile_cont({m}, 0.25) AS q1, quantile_cont({m}, 0.5) AS median, quantile_cont({m}, 0.75) AS q3, max({m}) AS max "
+    f"FROM flowers WHERE species IS NOT NULL GROUP BY species"
+    for m in MEASURES)

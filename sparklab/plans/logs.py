@@ -59,10 +59,8 @@ def log_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _distinct_valid(raw: DataFrame) -> DataFrame:
-    """Valid lines, each identity once. A re-delivery carries the same text, so
-    filtering before de-duplication drops the same lines and shuffles fewer."""
-    parsed = lines.parse_log_lines(raw.select(*IDENTITY, "value"), keep=IDENTITY)
-    return parsed.dropDuplicates(IDENTITY)
+    """Valid lines, each identity once: the text of its first delivery decides."""
+    return lines.parse_log_lines(first_deliveries(raw), keep=IDENTITY)
 
 
 def log_levels_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +78,55 @@ def log_levels_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid lines per (day written in the line, level); lines with an impossible date are left out."""
     d = _distinct_valid(log_lines(spark, data_dir)).where(F.col("ts").isNotNull())
     return d.groupBy(F.to_date("ts").alias("day"), "level").agg(F.count(F.lit(1)).alias("count"))
+
+
+# --- SQL statements of the same results, over a ``log_lines`` view (used as test oracles) ---
+
+_TOKENS_SQL = r"""
+WITH t AS (
+  SELECT *, CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '[ \t\n\r\f\v]+') END AS tok
+  FROM (SELECT *, regexp_replace(value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS s FROM log_lines)),
+v AS (SELECT *, upper(tok[3]) AS level FROM t WHERE len(tok) >= 3 AND upper(tok[3]) IN ('INFO', 'WARN', 'ERROR', 'DEBUG'))
+"""
+
+LOG_LEVEL_COUNTS_SQL = _TOKENS_SQL + """
+SELECT level, count(*) AS count, round_even(100.0 * count(*) / sum(count(*)) OVER (), 1) AS percent FROM v GROUP BY level
+"""
+
+PARSED_LOG_RECORDS_SQL = _TOKENS_SQL + """
+SELECT host, path, line_no,
+       CASE WHEN regexp_full_match(tok[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND regexp_full_match(tok[2], '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(tok[1] || ' ' || tok[2], '%Y-%m-%d %H:%M:%S') END AS ts,
+       level, array_to_string(tok[4:], ' ') AS message, received_at
+FROM v
+"""
+
+LOG_LINE_DEDUP_SQL = """
+SELECT host, path, line_no, arg_min(value, (received_at, value)) AS value, min(received_at) AS received_at
+FROM log_lines GROUP BY host, path, line_no
+"""
+
+_FIRST_TOKENS_SQL = _TOKENS_SQL.replace(
+    "FROM log_lines))", "FROM (SELECT host, path, line_no, arg_min(value, (received_at, value)) AS value "
+    "FROM log_lines GROUP BY ALL)))")
+
+LOG_LEVELS_BY_HOST_SQL = _FIRST_TOKENS_SQL + """
+SELECT host, level, count(*) AS count FROM v GROUP BY host, level
+"""
+
+LOG_LEVELS_BY_DAY_SQL = _FIRST_TOKENS_SQL + """,
+d AS (SELECT host, path, line_no, level,
+             CASE WHEN regexp_full_match(tok[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND regexp_full_match(tok[2], '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                  THEN try_strptime(tok[1] || ' ' || tok[2], '%Y-%m-%d %H:%M:%S') END AS ts FROM v)
+SELECT ts::DATE AS day, level, count(*) AS count FROM d WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+LOG_INGEST_OUTCOMES_SQL = r"""
+WITH t AS (
+  SELECT CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '[ \t\n\r\f\v]+') END AS tok
+  FROM (SELECT regexp_replace(value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS s FROM log_lines))
+SELECT CASE WHEN len(tok) = 0 THEN 'blank' WHEN len(tok) < 3 THEN 'too_few_tokens'
+            WHEN upper(tok[3]) NOT IN ('INFO', 'WARN', 'ERROR', 'DEBUG') THEN 'unknown_level' ELSE 'ok' END AS reason,
+       count(*) AS lines
+FROM t GROUP BY 1
+"""

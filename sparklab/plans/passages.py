@@ -123,3 +123,82 @@ def text_tfidf_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     top_path = os.path.join(out_dir, "top_terms")
     text.top_terms(spark.read.parquet(weights_path), k).write.mode("errorifexists").parquet(top_path)
     return spark.read.parquet(top_path)
+
+
+# --- SQL statements of the same results, over ``passages`` and ``lexicon`` views (used as test oracles) ---
+
+WORD_COUNT_SQL = r"""
+WITH w AS (SELECT regexp_replace(lower(unnest(regexp_split_to_array(coalesce(text, ''), '[ \t\n\r\f\v]+'))), '[^a-z]', '', 'g') AS word
+           FROM passages)
+SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word
+"""
+
+_TOKENS_SQL = r"""
+WITH tk AS (SELECT doc_id, unnest(regexp_extract_all(coalesce(text, ''), '[\p{L}\p{N}]+|[^\s\p{L}\p{N}]')) AS token,
+                   unnest(range(1, len(regexp_extract_all(coalesce(text, ''), '[\p{L}\p{N}]+|[^\s\p{L}\p{N}]')) + 1)) AS pos
+            FROM passages),
+stops AS (SELECT DISTINCT lower(word) AS word FROM lexicon WHERE is_stop)
+"""
+
+PASSAGE_TOKENS_SQL = _TOKENS_SQL + "SELECT doc_id, pos::INTEGER AS pos, token FROM tk"
+
+STOP_WORD_REMOVAL_SQL = _TOKENS_SQL + r"""
+SELECT doc_id, pos::INTEGER AS pos, token FROM tk
+WHERE regexp_full_match(token, '\p{L}+') AND lower(token) NOT IN (SELECT word FROM stops)
+"""
+
+POS_TAGS_SQL = _TOKENS_SQL + r""",
+best AS (SELECT lower(word) AS w, arg_min(tag, (-freq, tag)) AS tag FROM lexicon GROUP BY 1)
+SELECT doc_id, pos::INTEGER AS pos, token,
+       coalesce(best.tag,
+         CASE WHEN regexp_full_match(token, '\p{Nd}+') THEN 'CD'
+              WHEN token IN ('.', '?', '!') THEN '.'
+              WHEN token = ',' THEN ','
+              WHEN regexp_full_match(token, '[^\p{L}\p{N}]') THEN ':'
+              WHEN regexp_matches(token, '^\p{Lu}') THEN 'NNP'
+              WHEN lower(token) LIKE '%ly' THEN 'RB'
+              WHEN lower(token) LIKE '%ing' THEN 'VBG'
+              WHEN lower(token) LIKE '%ed' THEN 'VBD'
+              WHEN lower(token) LIKE '%s' THEN 'NNS'
+              ELSE 'NN' END) AS tag
+FROM tk LEFT JOIN best ON best.w = lower(tk.token)
+"""
+
+TAG_FREQUENCIES_SQL = "WITH pt AS (" + POS_TAGS_SQL.strip() + """)
+SELECT tag, count(*) AS count, row_number() OVER (ORDER BY count(*) DESC, tag)::INTEGER AS rank FROM pt GROUP BY tag
+"""
+
+VERB_LEMMAS_SQL = _TOKENS_SQL + r""",
+vocab AS (SELECT DISTINCT lower(token) AS word FROM tk
+          WHERE regexp_full_match(token, '\p{L}+') AND lower(token) NOT IN (SELECT word FROM stops)),
+direct AS (SELECT lower(word) AS word, arg_min(lemma, (-freq, lemma)) AS lemma FROM lexicon WHERE tag LIKE 'VB%' GROUP BY 1),
+verbs AS (SELECT DISTINCT lower(word) AS w FROM lexicon WHERE tag = 'VB'),
+rules AS (SELECT * FROM (VALUES (0, 's', ''), (1, 'ies', 'y'), (2, 'es', 'e'), (3, 'es', ''), (4, 'ed', 'e'), (5, 'ed', ''),
+                                (6, 'ing', 'e'), (7, 'ing', '')) AS r(i, suf, rep)),
+ruled AS (SELECT v.word, arg_min(left(v.word, length(v.word) - length(suf)) || rep, i) AS lemma
+          FROM vocab v JOIN rules ON v.word LIKE '%' || suf AND length(v.word) > length(suf)
+          JOIN verbs ON verbs.w = left(v.word, length(v.word) - length(suf)) || rep
+          GROUP BY v.word)
+SELECT vocab.word, coalesce(direct.lemma, ruled.lemma, vocab.word) AS lemma
+FROM vocab LEFT JOIN direct USING (word) LEFT JOIN ruled USING (word)
+"""
+
+_TERMS_SQL = r"""
+WITH tm AS (SELECT doc_id, unnest(regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{N}_]{2,}')) AS term FROM passages),
+stops AS (SELECT DISTINCT lower(word) AS word FROM lexicon WHERE is_stop),
+tc AS (SELECT doc_id, term, count(*) AS count FROM tm WHERE term NOT IN (SELECT word FROM stops) GROUP BY doc_id, term),
+idf AS (SELECT term, count(*) AS df, ln((1.0 + (SELECT count(*) FROM passages)) / (1.0 + count(*))) + 1 AS idf FROM tc GROUP BY term),
+tw AS (SELECT doc_id, term, count * idf AS raw FROM tc JOIN idf USING (term)),
+wt AS (SELECT doc_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY doc_id)) AS weight FROM tw)
+"""
+
+TERM_COUNTS_SQL = _TERMS_SQL + "SELECT doc_id, term, count FROM tc"
+
+IDF_TABLE_SQL = _TERMS_SQL + "SELECT term, df, idf FROM idf"
+
+TFIDF_WEIGHTS_SQL = _TERMS_SQL + "SELECT doc_id, term, weight FROM wt"
+
+TOP_TERMS_SQL = _TERMS_SQL + """
+SELECT doc_id, rank::INTEGER AS rank, term, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY weight DESC, term) AS rank FROM wt) WHERE rank <= 5
+"""

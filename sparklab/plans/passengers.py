@@ -100,3 +100,73 @@ def survival_report_job(spark: SparkSession, data_dir: str, out_dir: str | None
 def age_violin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split violin numbers of age by class and sex: density curves and quartiles."""
     return charts.violin_stats(passengers(spark, data_dir), "age", ["pclass", "sex"], grid=100, cut=2.0)
+
+
+# --- SQL statements of the same results, over a ``passengers`` view (used as test oracles) ---
+
+PASSENGER_TEXT_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS variable, (SELECT count({c}) FROM passengers) AS count, "
+    f"(SELECT count(DISTINCT {c}) FROM passengers) AS unique, t.v AS top, t.n AS freq "
+    f"FROM (SELECT 1) AS d LEFT JOIN (SELECT {c} AS v, count(*) AS n FROM passengers WHERE {c} IS NOT NULL "
+    f"GROUP BY {c} ORDER BY n DESC, v LIMIT 1) AS t ON true"
+    for c in TEXT_COLUMNS)
+
+CLASS_SURVIVAL_COUNTS_SQL = "SELECT pclass, survived, count(*) AS count FROM passengers GROUP BY pclass, survived"
+
+_FILLED_PASSENGERS_SQL = """
+WITH f AS (
+  SELECT p.* REPLACE (coalesce(p.age, (SELECT quantile_cont(age, 0.5) FROM passengers)) AS age,
+                      coalesce(p.embarked, (SELECT embarked FROM passengers WHERE embarked IS NOT NULL
+                                            GROUP BY embarked ORDER BY count(*) DESC, embarked LIMIT 1)) AS embarked)
+  FROM passengers p)
+"""
+
+PASSENGER_MINMAX_SQL = _FILLED_PASSENGERS_SQL + """,
+r AS (SELECT min(age) a0, max(age) a1, min(fare) f0, max(fare) f1, min(sibsp) s0, max(sibsp) s1, min(parch) p0, max(parch) p1 FROM f)
+SELECT passenger_id,
+  CASE WHEN a1 = a0 THEN 0.0 ELSE (age - a0) / (a1 - a0) END AS age,
+  CASE WHEN f1 = f0 THEN 0.0 ELSE (fare - f0) / (f1 - f0) END AS fare,
+  CASE WHEN s1 = s0 THEN 0.0 ELSE (sibsp - s0)::DOUBLE / (s1 - s0) END AS sibsp,
+  CASE WHEN p1 = p0 THEN 0.0 ELSE (parch - p0)::DOUBLE / (p1 - p0) END AS parch
+FROM f, r
+"""
+
+PASSENGER_ONE_HOT_SQL = _FILLED_PASSENGERS_SQL + """
+SELECT passenger_id, (sex = 'male')::INTEGER AS sex_male, (embarked = 'Q')::INTEGER AS embarked_Q,
+       (embarked = 'S')::INTEGER AS embarked_S, (pclass = 2)::INTEGER AS pclass_2, (pclass = 3)::INTEGER AS pclass_3
+FROM f
+"""
+
+ENCODED_PASSENGERS_SQL = _FILLED_PASSENGERS_SQL + """
+SELECT passenger_id,
+  (dense_rank() OVER (ORDER BY survived::VARCHAR) - 1)::INTEGER AS survived,
+  (dense_rank() OVER (ORDER BY pclass::VARCHAR) - 1)::INTEGER AS pclass,
+  (dense_rank() OVER (ORDER BY sex) - 1)::INTEGER AS sex,
+  age, sibsp, parch, fare,
+  (dense_rank() OVER (ORDER BY embarked) - 1)::INTEGER AS embarked
+FROM f
+"""
+
+SURVIVAL_REPORT_SQL = """
+WITH d AS (
+  SELECT 'all' AS dimension, 'all' AS level, survived FROM passengers
+  UNION ALL SELECT 'sex', sex, survived FROM passengers WHERE sex IS NOT NULL
+  UNION ALL SELECT 'pclass', pclass::VARCHAR, survived FROM passengers WHERE pclass IS NOT NULL
+  UNION ALL SELECT 'embarked', embarked, survived FROM passengers WHERE embarked IS NOT NULL)
+SELECT dimension, level, count(*) AS passengers, count(*) FILTER (WHERE survived = 1) AS survivors,
+       count(*) FILTER (WHERE survived = 1)::DOUBLE / count(*) AS rate
+FROM d GROUP BY dimension, level
+"""
+
+AGE_VIOLIN_SQL = """
+WITH v AS (SELECT pclass, sex, age FROM passengers WHERE age IS NOT NULL AND pclass IS NOT NULL AND sex IS NOT NULL),
+g AS (SELECT pclass, sex, count(*) AS n, stddev_samp(age) * pow(count(*), -0.2) AS h, min(age) AS lo, max(age) AS hi,
+             quantile_cont(age, 0.25) AS q1, quantile_cont(age, 0.5) AS median, quantile_cont(age, 0.75) AS q3
+      FROM v GROUP BY pclass, sex),
+p AS (SELECT g.*, i AS point, (lo - 2 * h) + i * ((hi + 2 * h) - (lo - 2 * h)) / 99 AS x
+      FROM g, range(100) AS t(i))
+SELECT p.pclass, p.sex, p.point::INTEGER AS point, p.x,
+       sum(exp(-0.5 * pow((p.x - v.age) / p.h, 2))) / (p.n * p.h * sqrt(2 * pi())) AS density, p.q1, p.median, p.q3
+FROM p JOIN v ON v.pclass = p.pclass AND v.sex = p.sex
+GROUP BY p.pclass, p.sex, p.point, p.x, p.n, p.h, p.q1, p.median, p.q3
+"""

@@ -118,3 +118,41 @@ def region_year_series(spark: SparkSession, data_dir: str, first_year: int = 201
     latest = latest_reports(road_deaths(spark, data_dir))
     s = relational.entity_series(latest, "region_id", "year", between=(first_year, last_year))
     return s.select("region_id", "year", "region", "accidents", "deaths", F.col("seq").cast("int"))
+
+
+# --- SQL statements of the same results, over a ``road_deaths`` view (used as test oracles) ---
+
+LATEST_REPORTS_SQL = """
+WITH l AS (SELECT DISTINCT region_id, year, region, accidents, deaths, reported_at FROM road_deaths
+           QUALIFY reported_at = max(reported_at) OVER (PARTITION BY region_id, year))
+"""
+
+ROAD_DEATHS_LATEST_SQL = LATEST_REPORTS_SQL + "SELECT * FROM l"
+
+_TOTALS_SQL = LATEST_REPORTS_SQL + """,
+t AS (SELECT region_id, min(region) AS region, sum(accidents) AS total_accidents, coalesce(sum(deaths), 0) AS total_deaths
+      FROM l GROUP BY region_id)
+"""
+
+ROAD_DEATHS_REPORT_SQL = _TOTALS_SQL + """
+SELECT region_id, region, total_accidents, total_deaths,
+       CASE WHEN total_accidents = 0 THEN NULL ELSE 100.0 * total_deaths / total_accidents END AS deaths_per_100,
+       CASE WHEN sum(total_deaths) OVER () = 0 THEN NULL ELSE 100.0 * total_deaths / sum(total_deaths) OVER () END AS share,
+       row_number() OVER (ORDER BY total_deaths DESC, region, region_id)::INTEGER AS rank
+FROM t
+"""
+
+DEATHS_PIVOT_SQL = LATEST_REPORTS_SQL + "SELECT region_id, min(region) AS region, " + ", ".join(
+    f"max(deaths) FILTER (WHERE year = {y}) AS d{y}" for y in YEARS) + " FROM l GROUP BY region_id"
+
+TOP_REGIONS_SQL = _TOTALS_SQL + """
+SELECT row_number() OVER (ORDER BY total_deaths DESC, region, region_id)::INTEGER AS rank, region_id, region, total_deaths
+FROM t ORDER BY rank LIMIT 5
+"""
+
+WORST_REGION_SQL = _TOTALS_SQL + "SELECT region_id, region, total_deaths FROM t ORDER BY total_deaths DESC, region, region_id LIMIT 1"
+
+REGION_YEAR_SERIES_SQL = LATEST_REPORTS_SQL + """
+SELECT region_id, year, region, accidents, deaths, row_number() OVER (PARTITION BY region_id ORDER BY year)::INTEGER AS seq
+FROM l WHERE year BETWEEN 2017 AND 2021
+"""

@@ -42,3 +42,42 @@ def weather_averages_by_station(spark: SparkSession, data_dir: str) -> DataFrame
     raw = weather_lines(spark, data_dir).dropDuplicates(["station", "line_no"])
     readings = lines.parse_measurements(raw, keep=["station"])
     return lines.measurement_averages(readings, ["station"])
+
+
+# --- SQL statements of the same results, over a ``weather_lines`` view (used as test oracles) ---
+
+_NUM = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+_READINGS_SQL = r"""
+WITH t AS (
+  SELECT *, CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '[ \t\n\r\f\v]+') END AS tok
+  FROM (SELECT *, regexp_replace(value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS s FROM {source})),
+v AS (SELECT *, CASE WHEN regexp_full_match(tok[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(tok[1], '%Y-%m-%d')::DATE END AS day,
+             tok[2]::DOUBLE AS temperature, tok[3]::DOUBLE AS dew_point, tok[4]::DOUBLE AS wind_speed
+      FROM t WHERE len(tok) >= 4 AND regexp_full_match(tok[2], '{num}') AND regexp_full_match(tok[3], '{num}')
+                   AND regexp_full_match(tok[4], '{num}'))
+"""
+
+PARSED_WEATHER_READINGS_SQL = _READINGS_SQL.format(source="weather_lines", num=_NUM) + \
+    "SELECT station, line_no, day, temperature, dew_point, wind_speed FROM v"
+
+WEATHER_AVERAGES_SQL = _READINGS_SQL.format(source="weather_lines", num=_NUM) + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS field, avg({f}) AS mean, count({f}) AS count, min({f}) AS min, max({f}) AS max FROM v"
+    for f in lines.WEATHER_FIELDS)
+
+WEATHER_AVERAGES_BY_STATION_SQL = _READINGS_SQL.format(
+    source="(SELECT DISTINCT ON (station, line_no) * FROM weather_lines)", num=_NUM) + "\nUNION ALL\n".join(
+    f"SELECT station, '{f}' AS field, avg({f}) AS mean, count({f}) AS count, min({f}) AS min, max({f}) AS max "
+    f"FROM v GROUP BY station"
+    for f in lines.WEATHER_FIELDS)
+
+WEATHER_INGEST_OUTCOMES_SQL = (r"""
+WITH t AS (
+  SELECT CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '[ \t\n\r\f\v]+') END AS tok
+  FROM (SELECT regexp_replace(value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS s FROM weather_lines))
+SELECT CASE WHEN len(tok) = 0 THEN 'blank' WHEN len(tok) < 4 THEN 'too_few_tokens'
+            WHEN NOT (regexp_full_match(tok[2], 'NUM') AND regexp_full_match(tok[3], 'NUM')
+                      AND regexp_full_match(tok[4], 'NUM')) THEN 'bad_number' ELSE 'ok' END AS reason,
+       count(*) AS lines
+FROM t GROUP BY 1
+""").replace("NUM", _NUM)

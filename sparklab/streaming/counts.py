@@ -81,3 +81,21 @@ def word_count_streaming(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_output_dir(spark, "word_count_stream")
     counts = word_stream(spark, table_source(data_dir, "passages"))
     return run_counts(counts, out_dir, "word").select("word", "count")
+
+
+# --- SQL statements of the final counts, over ``log_lines`` and ``passages`` views (used as test oracles) ---
+
+LOG_LEVEL_STREAM_SQL = r"""
+WITH t AS (
+  SELECT *, CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '[ \t\n\r\f\v]+') END AS tok
+  FROM (SELECT *, regexp_replace(value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS s FROM log_lines)),
+v AS (SELECT DISTINCT host, path, line_no, upper(tok[3]) AS level FROM t
+      WHERE len(tok) >= 3 AND upper(tok[3]) IN ('INFO', 'WARN', 'ERROR', 'DEBUG'))
+SELECT level, count(*) AS count FROM v GROUP BY level
+"""
+
+WORD_COUNT_STREAM_SQL = r"""
+WITH w AS (SELECT regexp_replace(lower(unnest(regexp_split_to_array(coalesce(text, ''), '[ \t\n\r\f\v]+'))), '[^a-z]', '', 'g') AS word
+           FROM passages)
+SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word
+"""
