@@ -87,17 +87,17 @@ def kde(df: DataFrame, column: str, by: Sequence[str] = (), grid: int = 200, cut
     stats = stats.select(*by, "_n", h.alias("_h"), g_lo.alias("_glo"), g_hi.alias("_ghi"))
     stats = stats.withColumn("_pts", F.when(F.col("_glo") == F.col("_ghi"), F.lit(1)).otherwise(F.lit(grid)))
     stats = stats.withColumn("_step", F.when(F.col("_pts") > 1, (F.col("_ghi") - F.col("_glo")) / F.lit(grid - 1)).otherwise(F.lit(0.0)))
+    # One row per group: brought to the driver, so the broadcast below has a known size.
+    stat_rows = stats.collect()
+    stats = df.sparkSession.createDataFrame(stat_rows, stats.schema)
     values = kept.groupBy(*[col(b).alias(b) for b in by], x.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    # One stats row per group: a small table, broadcast to the value counts.
-    joined = values.join(F.broadcast(stats), by)
+    joined = values.join(small_frame_broadcast(stats, len(stat_rows)), by)
     pts = joined.select(*by, "_v", "_c", "_h", "_glo", "_step", "_n",
                         F.explode(F.sequence(F.lit(0), F.col("_pts") - 1)).alias("point"))
     xg = F.col("_glo") + F.col("point").cast("double") * F.col("_step")
     z = (xg - F.col("_v")) / F.col("_h")
     contrib = F.when(F.col("_h") > 0, F.col("_c") * F.exp(F.lit(-0.5) * z * z))
-    dens = (pts.groupBy(*by, "point").agg(F.sum(contrib).alias("_sum"), F.first("_h").alias("_h"),
-                                           F.first("_n").alias("_n"), F.first("_glo").alias("_glo"),
-                                           F.first("_step").alias("_step")))
+    dens = pts.groupBy(*by, "point", "_h", "_n", "_glo", "_step").agg(F.sum(contrib).alias("_sum"))
     return dens.select(*[col(b) for b in by], F.col("point").cast("int").alias("point"),
                        (F.col("_glo") + F.col("point").cast("double") * F.col("_step")).alias("x"),
                        F.when(F.col("_h") > 0, F.col("_sum") / (F.col("_n") * F.col("_h") * F.lit(_SQRT_2PI))).alias("density"))

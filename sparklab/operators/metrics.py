@@ -70,7 +70,9 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str, labels: Sequenc
     occurring pairs are aggregated first (bounded by labels^2), then laid on
     the full label grid.
     """
-    counts = confusion_counts(df, actual, predicted).collect()
+    counts = confusion_counts(df, actual, predicted).limit(LABEL_LIMIT + 1).collect()
+    if len(counts) > LABEL_LIMIT:
+        raise ValueError(f"more than {LABEL_LIMIT} (actual, predicted) pairs; too many labels for a confusion matrix")
     if labels is None:
         labels = sorted({r["actual"] for r in counts} | {r["predicted"] for r in counts}, key=lambda v: (v is None, v))
     if len(labels) > LABEL_LIMIT:

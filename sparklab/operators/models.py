@@ -193,24 +193,30 @@ def logistic_regression(train: DataFrame, features: Sequence[str], label: str, C
     rows = complete_rows(train, features + [label])
     scaler = StandardScaler.fit(rows, features)
     z = scaler.expressions()
-    data = rows.select(*[z[c].alias(f"_z{i}") for i, c in enumerate(features)],
+    data = rows.select(F.lit(0).alias("_key"), *[z[c].alias(f"_z{i}") for i, c in enumerate(features)],
                        numeric(label).alias("_y")).persist(StorageLevel.MEMORY_AND_DISK)
     k = len(features)
+    spark = train.sparkSession
+    # The current parameters arrive as a one-row broadcast table rather than as
+    # literals, so every iteration runs the same generated code.
+    pschema = T.StructType([T.StructField("_key", T.IntegerType())] +
+                           [T.StructField(f"_t{a}", T.DoubleType()) for a in range(k + 1)])
     xs = [F.lit(1.0)] + [F.col(f"_z{i}") for i in range(k)]
+    m = F.col("_t0")
+    for i in range(k):
+        m = m + F.col(f"_z{i}") * F.col(f"_t{i + 1}")
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+    aggs = [F.sum((F.col("_p") - F.col("_y")) * xs[a]).alias(f"g{a}") for a in range(k + 1)]
+    aggs += [F.sum(F.col("_w") * xs[a] * xs[b]).alias(f"h{a}_{b}") for a in range(k + 1) for b in range(a, k + 1)]
     theta = np.zeros(k + 1)
     reg = np.eye(k + 1) / C
     reg[0, 0] = 0.0
     it = 0
     try:
         for it in range(1, max_iter + 1):
-            m = F.lit(float(theta[0]))
-            for i in range(k):
-                m = m + F.col(f"_z{i}") * F.lit(float(theta[i + 1]))
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-            wgt = p * (F.lit(1.0) - p)
-            aggs = [F.sum((p - F.col("_y")) * xs[a]).alias(f"g{a}") for a in range(k + 1)]
-            aggs += [F.sum(wgt * xs[a] * xs[b]).alias(f"h{a}_{b}") for a in range(k + 1) for b in range(a, k + 1)]
-            r = data.agg(*aggs).first()
+            params = F.broadcast(spark.createDataFrame([(0, *[float(t) for t in theta])], pschema))
+            scored = data.join(params, "_key").withColumn("_p", p).withColumn("_w", F.col("_p") * (F.lit(1.0) - F.col("_p")))
+            r = scored.agg(*aggs).first()
             g = np.array([r[f"g{a}"] or 0.0 for a in range(k + 1)]) + reg @ theta
             h = np.zeros((k + 1, k + 1))
             for a in range(k + 1):

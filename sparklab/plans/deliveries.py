@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparklab.operators import aggregate, charts, features, profile
+from sparklab.operators import aggregate, charts, features, profile, relational
 from sparklab.sources import new_output_dir, read_table
 
 CATEGORIES = ["weather", "traffic_level", "time_of_day", "vehicle_type"]
@@ -58,6 +58,12 @@ def delivery_group_report_job(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(path)
 
 
+def weather_order_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per weather condition and their percent of all orders (pie chart numbers)."""
+    df = deliveries(spark, data_dir).where("weather IS NOT NULL")
+    return relational.share_of_total(df, ["weather"]).withColumnRenamed("total", "orders")
+
+
 def delivery_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of each category column, missing included, with distinct counts."""
     return profile.distinct_values(deliveries(spark, data_dir), CATEGORIES)
@@ -143,3 +149,8 @@ DELIVERY_TARGET_CORRELATIONS_SQL = "WITH c AS (" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS variable, corr({c}, delivery_time_min) AS r FROM deliveries" for c in PREDICTORS) + """)
 SELECT variable, r, row_number() OVER (ORDER BY r DESC NULLS LAST, variable) AS rank FROM c
 """
+
+WEATHER_ORDER_SHARES_SQL = """
+SELECT weather, count(*) AS orders, 100.0 * count(*) / sum(count(*)) OVER () AS percent
+FROM deliveries WHERE weather IS NOT NULL GROUP BY weather
+"""

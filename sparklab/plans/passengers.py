@@ -40,6 +40,14 @@ def _filled(df: DataFrame) -> DataFrame:
     return clean.impute_values(df, {"age": med["age"], "embarked": mode["embarked"]})
 
 
+def passenger_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps of the passenger list: median age, most frequent port, cabin 'Unknown'."""
+    df = passengers(spark, data_dir)
+    filled = clean.impute_values(df, {"age": clean.medians(df, ["age"])["age"],
+                                      "embarked": clean.modes(df, ["embarked"])["embarked"]})
+    return clean.impute_constant(filled, {"cabin": "Unknown"}).select("passenger_id", "age", "embarked", "cabin")
+
+
 def passenger_minmax_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age (median-filled), fare, siblings and parents scaled to [0, 1]."""
     df = passengers(spark, data_dir)
@@ -121,6 +129,10 @@ WITH f AS (
   FROM passengers p)
 """
 
+PASSENGER_GAP_FILL_SQL = _FILLED_PASSENGERS_SQL + """
+SELECT passenger_id, age, embarked, coalesce(cabin, 'Unknown') AS cabin FROM f
+"""
+
 PASSENGER_MINMAX_SQL = _FILLED_PASSENGERS_SQL + """,
 r AS (SELECT min(age) a0, max(age) a1, min(fare) f0, max(fare) f1, min(sibsp) s0, max(sibsp) s1, min(parch) p0, max(parch) p1 FROM f)
 SELECT passenger_id,

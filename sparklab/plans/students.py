@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklab.operators import aggregate, charts, clean, profile, relational
+from sparklab.operators import aggregate, charts, clean, features, profile, relational
 from sparklab.sources import new_output_dir, read_table, write_csv
 
 SCORES = ["math_score", "reading_score", "writing_score", "placement_score"]
@@ -78,6 +78,12 @@ def student_score_approx_quartiles(spark: SparkSession, data_dir: str, accuracy:
     return row.select(F.inline(items))
 
 
+def student_score_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw measure as a z-score, (x - mean) / sample std, beside the roll number."""
+    df = students(spark, data_dir)
+    return features.zscore_scale(df, MEASURES).select("roll_no", *MEASURES)
+
+
 def cleaned_students(df: DataFrame) -> DataFrame:
     """The cleaning flow: canonical gender, invalid values to NULL, medians imputed,
     measures clipped to the fences of the imputed columns, and ln(1 + study_hours)."""
@@ -177,3 +183,7 @@ CLEANED_SCORES_BY_CLASS_SQL = _CLEANED_STUDENTS_SQL + "\nUNION ALL\n".join(
     f"quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q3, max({c}) AS max "
     f"FROM c WHERE class IS NOT NULL GROUP BY class"
     for c in MEASURES)
+
+STUDENT_SCORE_ZSCORES_SQL = "SELECT roll_no, " + ", ".join(
+    f"({c} - (SELECT avg({c}) FROM students)) / (SELECT stddev_samp({c}) FROM students) AS {c}" for c in MEASURES
+) + " FROM students"

@@ -8,7 +8,7 @@ import pytest
 
 from oracle_check import compare
 from sparklab.plans import (
-    classifiers, deliveries, delivery_models, flowers, logs, passages, passengers, patients, road_deaths, students,
+    ads, classifiers, deliveries, delivery_models, flowers, logs, passages, passengers, patients, road_deaths, students,
     weather, wines,
 )
 from sparklab.operators import lines
@@ -28,6 +28,10 @@ CASES = [
     (patients.patient_zscore_outliers, patients.PATIENT_ZSCORE_OUTLIERS_SQL),
     (patients.cholesterol_transform_comparison, patients.CHOLESTEROL_TRANSFORM_COMPARISON_SQL),
     (lambda s, d: patients.cleaned_patients(patients.patients(s, d)), patients.CLEANED_PATIENTS_SQL),
+    (passengers.passenger_gap_fill, passengers.PASSENGER_GAP_FILL_SQL),
+    (deliveries.weather_order_shares, deliveries.WEATHER_ORDER_SHARES_SQL),
+    (students.student_score_zscores, students.STUDENT_SCORE_ZSCORES_SQL),
+    (ads.click_rate_by_gender, ads.CLICK_RATE_BY_GENDER_SQL),
     (passengers.passenger_text_describe, passengers.PASSENGER_TEXT_DESCRIBE_SQL),
     (passengers.class_survival_counts, passengers.CLASS_SURVIVAL_COUNTS_SQL),
     (passengers.passenger_minmax_scaling, passengers.PASSENGER_MINMAX_SQL),
