@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparklab.operators import lines, text
 from sparklab.sources import new_output_dir, read_key_values, read_table, write_key_values
+from sparklab.sources.storage import materialize
 
 
 def passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length TF-IDF weight of each term in each passage."""
     n = passages(spark, data_dir).count()
-    counts = _counts(spark, data_dir)
+    # The counts feed both the document frequencies and the weights: computed once.
+    counts = materialize(_counts(spark, data_dir))
     return text.tfidf(counts, text.idf_table(counts, n))
 
 
@@ -117,7 +119,9 @@ def text_tfidf_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tagged = text.tag_tokens(toks, lex).withColumn("word", F.lower("token"))
     token_table = tagged.join(word_forms, "word", "left").select("doc_id", "pos", "token", "tag", "stem", "lemma")
     token_table.write.mode("errorifexists").parquet(os.path.join(out_dir, "tokens"))
-    counts = text.term_counts(docs, stops)
+    counts_path = os.path.join(out_dir, "term_counts")
+    text.term_counts(docs, stops).write.mode("errorifexists").parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
     weights_path = os.path.join(out_dir, "tfidf")
     text.tfidf(counts, text.idf_table(counts, docs.count())).write.mode("errorifexists").parquet(weights_path)
     top_path = os.path.join(out_dir, "top_terms")
