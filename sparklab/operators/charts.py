@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparklab.functions.bins import edge, left_closed_bin, span
 from sparklab.functions.columns import col, numeric
-from sparklab.functions.stats import exact_quantiles, quantile_frame, small_frame_broadcast, to_long
+from sparklab.functions.stats import column_quantiles, exact_quantiles, quantile_frame, small_frame_broadcast, to_long
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -25,10 +25,33 @@ def _range(df: DataFrame, column: str):
     return span(r["lo"], r["hi"])
 
 
-def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
+def auto_bin_count(df: DataFrame, column: str) -> int:
+    """NumPy's 'auto' bin count: width = min(Sturges, max(Freedman-Diaconis, sqrt rule / 2)).
+
+    Needs n, the range and the interquartile range: one aggregate and one exact
+    quartile selection.
+    """
+    x = numeric(column)
+    r = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+    n, lo, hi = r["n"], r["lo"], r["hi"]
+    if not n or lo == hi:
+        return 1
+    q1, q3 = column_quantiles(df, [column], [0.25, 0.75])[column]
+    span_ = hi - lo
+    sturges = span_ / (math.log2(n) + 1.0)
+    sqrt_w = span_ / math.sqrt(n)
+    fd = 2.0 * (q3 - q1) * n ** (-1.0 / 3.0)
+    width = min(max(fd, sqrt_w / 2.0), sturges)
+    return max(1, int(math.ceil(span_ / width))) if width > 0 else 1
+
+
+def histogram(df: DataFrame, column: str, bins: int | str = 30) -> DataFrame:
     """Equal-width bins over [min, max]; each bin is [lower, upper), the last also
-    closed; empty bins are kept. Counts sum to the number of non-NULL values."""
+    closed; empty bins are kept. Counts sum to the number of non-NULL values.
+    ``bins="auto"`` picks the count by NumPy's automatic rule."""
     spark = df.sparkSession
+    if bins == "auto":
+        bins = auto_bin_count(df, column)
     lo, hi = _range(df, column)
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
@@ -147,23 +170,27 @@ def violin_stats(df: DataFrame, column: str, by: Sequence[str], grid: int = 100,
         *[col(b) for b in by], "point", "x", "density", "q1", "median", "q3")
 
 
-def scatter_grid(df: DataFrame, x: str, y: str, bins: int = 50, log_y: bool = False) -> DataFrame:
-    """Count and centroid of points per cell of a bins x bins grid over each axis's range."""
+def scatter_grid(df: DataFrame, x: str, y: str, bins: int = 50, log_y: bool = False,
+                 hue: str | None = None) -> DataFrame:
+    """Count and centroid of points per cell of a bins x bins grid over each axis's range
+    (per ``hue`` group when given, on shared axes). ``log_y`` bins log10(y), as a
+    log-scaled axis would."""
     xv = numeric(x)
     yv = F.log10(numeric(y)) if log_y else numeric(y)
-    pts = df.select(xv.alias("_x"), yv.alias("_y")).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    keys = [col(hue).alias(hue)] if hue else []
+    pts = df.select(*keys, xv.alias("_x"), yv.alias("_y")).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     r = pts.agg(F.min("_x"), F.max("_x"), F.min("_y"), F.max("_y")).first()
     xlo, xhi = span(r[0], r[1])
     ylo, yhi = span(r[2], r[3])
     if xlo is None:
         return pts.select(F.lit(0).alias("xbin"), F.lit(0).alias("ybin"), F.lit(0).cast("long").alias("count"),
                           F.col("_x").alias("mean_x"), F.col("_y").alias("mean_y")).limit(0)
-    return pts.groupBy(left_closed_bin(F.col("_x"), xlo, xhi, bins).alias("xbin"),
+    return pts.groupBy(*([F.col(hue)] if hue else []), left_closed_bin(F.col("_x"), xlo, xhi, bins).alias("xbin"),
                        left_closed_bin(F.col("_y"), ylo, yhi, bins).alias("ybin")).agg(
         F.count(F.lit(1)).alias("count"), F.avg("_x").alias("mean_x"), F.avg("_y").alias("mean_y"))
 
 
-def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
+def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 20, hue: str | None = None) -> DataFrame:
     """Binned scatter counts for every column pair (x before y), read in one pass.
 
     Each row emits one cell per pair from an array, and one grouped count
@@ -182,8 +209,10 @@ def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
                 F.lit(a).alias("var_x"), F.lit(b).alias("var_y"),
                 left_closed_bin(xa, *spans[a], bins).alias("xbin"),
                 left_closed_bin(xb, *spans[b], bins).alias("ybin"))))
-    exploded = df.select(F.explode(F.filter(F.array(*cells), lambda s: s.isNotNull())).alias("_c"))
-    return exploded.groupBy("_c.var_x", "_c.var_y", "_c.xbin", "_c.ybin").agg(F.count(F.lit(1)).alias("count"))
+    keys = [col(hue).alias(hue)] if hue else []
+    exploded = df.select(*keys, F.explode(F.filter(F.array(*cells), lambda s: s.isNotNull())).alias("_c"))
+    return exploded.groupBy(*([F.col(hue)] if hue else []), "_c.var_x", "_c.var_y", "_c.xbin", "_c.ybin").agg(
+        F.count(F.lit(1)).alias("count"))
 
 
 def missingness_map(df: DataFrame, key: str, buckets: int = 100) -> DataFrame:

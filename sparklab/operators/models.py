@@ -27,9 +27,12 @@ from sparklab.operators.profile import target_correlations
 __all__ = [
     "random_split", "stratified_split", "best_predictor", "simple_regression", "LinearModel", "linear_regression",
     "gradient_descent_regression", "coefficient_table", "LogisticModel", "logistic_regression", "GaussianNB",
-    "gaussian_nb", "complete_rows",
+    "gaussian_nb", "complete_rows", "predict_regression", "predict_logistic", "predict_gaussian_nb", "auto_regression",
+    "train_test_split",
 ]
 
+train_test_split = random_split
+
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cond = F.lit(True)
@@ -141,15 +144,61 @@ def gradient_descent_regression(train: DataFrame, features: Sequence[str], y: st
     return LinearModel(features, [float(v) for v in w], float(b), n), scaler, w
 
 
-def coefficient_table(model: LinearModel, spark) -> DataFrame:
-    """Coefficient per feature ranked by absolute value (ties by name), plus the intercept (rank NULL)."""
-    order = sorted(range(len(model.features)), key=lambda i: (-abs(model.coefficients[i]), model.features[i]))
+def coefficient_table(model, spark, top: int | None = None) -> DataFrame:
+    """Coefficient per feature ranked by absolute value (ties by name), plus the
+    intercept (rank NULL); ``top`` keeps the k largest. Works for linear and
+    logistic models."""
+    if isinstance(model, LogisticModel):
+        names, coefs, intercept = model.scaler.columns, model.weights, model.intercept
+    else:
+        names, coefs, intercept = model.features, model.coefficients, model.intercept
+    order = sorted(range(len(names)), key=lambda i: (-abs(coefs[i]), names[i]))
     rank = {i: r + 1 for r, i in enumerate(order)}
-    rows = [(f, float(c), rank[i]) for i, (f, c) in enumerate(zip(model.features, model.coefficients))]
-    rows.append(("intercept", float(model.intercept), None))
+    rows = [(f, float(c), rank[i]) for i, (f, c) in enumerate(zip(names, coefs)) if top is None or rank[i] <= top]
+    rows.append(("intercept", float(intercept), None))
     return spark.createDataFrame(rows, "feature string, coefficient double, rank int")
 
 
+def predict_regression(model: LinearModel, df: DataFrame, actual: str | None = None) -> DataFrame:
+    """Prediction beside each row, and residual = actual - predicted when ``actual`` is given."""
+    return model.predict(df, actual)
+
+
+def predict_logistic(model: "LogisticModel", df: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``probability`` of class 1 and ``prediction`` (1 when probability > threshold)."""
+    return model.predict(df, threshold)
+
+
+def predict_gaussian_nb(model: "GaussianNB", df: DataFrame) -> DataFrame:
+    """Most probable class and one posterior per class."""
+    return model.predict(df)
+
+
+def auto_regression(df: DataFrame, target: str, key: str, drop_cols: Sequence[str] = (), test_size: float = 0.2,
+                    seed: int = 42, encode: bool = True, max_levels: int = 1000):
+    """Least squares on every usable column: drop the given columns and incomplete rows,
+    one-hot the text columns (first sorted level dropped) or keep numeric columns only,
+    split by hash of the key, fit on train and report held-out MSE, RMSE, MAE and R^2.
+
+    Returns ``(metrics DataFrame, model)``.
+    """
+    from sparklab.functions.columns import numeric_columns, string_columns
+    from sparklab.operators.features import collect_levels, one_hot
+    from sparklab.operators.metrics import regression_metrics
+
+    data = df.drop(*drop_cols).na.drop()
+    texts = [c for c in string_columns(data) if c not in (key, target)]
+    if encode and texts:
+        data = one_hot(data, texts, drop_first=True, levels=collect_levels(data, texts, max_levels))
+    else:
+        data = data.drop(*texts)
+    predictors = [c for c in numeric_columns(data) if c not in (key, target)]
+    data = random_split(data, key, test_size, seed)
+    model = linear_regression(data.where(F.col("part") == "train"), predictors, target)
+    scored = model.predict(data.where(F.col("part") == "test"))
+    return regression_metrics(scored, target, "prediction"), model
+
+
 @dataclass
 class LogisticModel:
     """Binary logistic model on standardized features."""

@@ -145,11 +145,13 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return vals.join(F.broadcast(n), "variable").select("variable", "value", "n_unique")
 
 
-def value_counts(df: DataFrame, column: str, rank_col: str = "rank") -> DataFrame:
-    """Frequency of each non-NULL value, ranked by count (then value, code-point order)."""
+def value_counts(df: DataFrame, column: str, rank_col: str = "rank", order: str = "count") -> DataFrame:
+    """Frequency of each non-NULL value, ranked by count (then value, code-point
+    order), or by value when ``order="value"``; used for class balance."""
     counts = (df.where(col(column).isNotNull()).groupBy(col(column).alias("value"))
               .agg(F.count(F.lit(1)).alias("count")))
-    ranked = global_rank(counts, [F.col("count").desc(), F.col("value").asc()], rank_col)
+    by = [F.col("value").asc()] if order == "value" else [F.col("count").desc(), F.col("value").asc()]
+    ranked = global_rank(counts, by, rank_col)
     return ranked.select("value", "count", rank_col)
 
 

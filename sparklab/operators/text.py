@@ -65,6 +65,20 @@ def stem_words(vocab: DataFrame) -> DataFrame:
     return vocab.select("word", porter_stem_udf(F.col("word")).alias("stem"))
 
 
+def stem_tokens(toks: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Content tokens with their Porter stem: the vocabulary is stemmed once and joined back."""
+    content = remove_stop_words(toks, stop_words).withColumn("word", F.lower("token"))
+    stems = stem_words(content.select("word").distinct())
+    return content.join(stems, "word").drop("word")
+
+
+def lemmatize_tokens(toks: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Content tokens with their verb lemma: the vocabulary is lemmatized once and joined back."""
+    content = remove_stop_words(toks, stop_words).withColumn("word", F.lower("token"))
+    lemmas = verb_lemmas(content.select("word").distinct(), lexicon)
+    return content.join(lemmas, "word").drop("word")
+
+
 def verb_lemmas(vocab: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``(word, lemma)``: the lexicon's verb lemma (highest freq, then smallest lemma);
     else the first suffix rule whose result is a lexicon word tagged VB; else the word."""

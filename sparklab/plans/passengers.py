@@ -48,6 +48,11 @@ def passenger_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.impute_constant(filled, {"cabin": "Unknown"}).select("passenger_id", "age", "embarked", "cabin")
 
 
+def passenger_fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of fares with the bin count chosen by NumPy's automatic rule."""
+    return charts.histogram(passengers(spark, data_dir), "fare", "auto")
+
+
 def passenger_minmax_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age (median-filled), fare, siblings and parents scaled to [0, 1]."""
     df = passengers(spark, data_dir)
@@ -182,3 +187,15 @@ SELECT p.pclass, p.sex, p.point::INTEGER AS point, p.x,
 FROM p JOIN v ON v.pclass = p.pclass AND v.sex = p.sex
 GROUP BY p.pclass, p.sex, p.point, p.x, p.n, p.h, p.q1, p.median, p.q3
 """
+
+PASSENGER_FARE_HISTOGRAM_SQL = """
+WITH s AS (SELECT count(fare) AS n, min(fare) AS lo, max(fare) AS hi, quantile_cont(fare, 0.25) AS q1,
+                  quantile_cont(fare, 0.75) AS q3 FROM passengers),
+w AS (SELECT *, least(greatest(2 * (q3 - q1) * pow(n, -1.0 / 3), (hi - lo) / sqrt(n) / 2), (hi - lo) / (log2(n) + 1)) AS bw FROM s),
+b AS (SELECT CASE WHEN hi = lo THEN lo - 0.5 ELSE lo END AS lo, CASE WHEN hi = lo THEN hi + 0.5 ELSE hi END AS hi,
+             CASE WHEN hi = lo OR bw <= 0 THEN 1 ELSE ceil((hi - lo) / bw)::INTEGER END AS k FROM w),
+c AS (SELECT least(floor((fare - lo) / ((hi - lo) / k)), k - 1)::INTEGER AS bin, count(*) AS n
+      FROM passengers, b WHERE fare IS NOT NULL GROUP BY 1)
+SELECT g.i::INTEGER AS bin, lo + g.i * (hi - lo) / k AS lower, lo + (g.i + 1) * (hi - lo) / k AS upper, coalesce(c.n, 0) AS count
+FROM b, range((SELECT k FROM b)) AS g(i) LEFT JOIN c ON c.bin = g.i
+"""

@@ -99,3 +99,19 @@ def test_regression_metrics_r2_can_be_negative(spark):
     df = spark.createDataFrame([(1.0, 3.0), (2.0, 1.0), (3.0, 2.0)], "a double, p double")
     r = metrics.regression_metrics(df, "a", "p").first()
     assert math.isclose(r["mse"], 2.0) and r["r2"] < 0
+
+
+def test_auto_regression_recovers_category_offsets(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(600):
+        cat = ["a", "b", "c"][i % 3]
+        x = float(rng.uniform(0, 10))
+        y = 2.0 + 3.0 * x + {"a": 0.0, "b": 5.0, "c": -4.0}[cat] + float(rng.normal(scale=0.1))
+        rows.append((i, cat, x, "note", y))
+    df = spark.createDataFrame(rows, "id long, cat string, x double, memo string, y double")
+    m, model = models.auto_regression(df, "y", "id", drop_cols=["memo"])
+    coef = dict(zip(model.features, model.coefficients))
+    assert set(coef) == {"x", "cat_b", "cat_c"}
+    assert abs(coef["x"] - 3.0) < 0.05 and abs(coef["cat_b"] - 5.0) < 0.1 and abs(coef["cat_c"] + 4.0) < 0.1
+    assert m.first()["r2"] > 0.99

@@ -91,3 +91,15 @@ def test_approx_distinct_words_close(spark):
     got = {r["source"]: r["approx_distinct"] for r in text.approx_distinct_words(df, "source").collect()}
     exact_all = len({w for _, _, t in rows for w in t.split()})
     assert abs(got["all"] - exact_all) <= 0.05 * exact_all
+
+
+def test_histogram_auto_bins_match_numpy(spark):
+    import numpy as np
+
+    from sparklab.operators import charts
+    rng = np.random.default_rng(4)
+    vals = np.round(rng.gamma(2.0, 3.0, size=2000), 2)
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    assert charts.auto_bin_count(df, "v") == len(np.histogram_bin_edges(vals, bins="auto")) - 1
+    h = charts.histogram(df, "v", "auto").collect()
+    assert sum(r["count"] for r in h) == len(vals)
