@@ -123,12 +123,14 @@ def entity_series(df: DataFrame, entity: str, period: str, entities: Sequence |
 def latest_by_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep, per key, the row with the latest ``version``; exact copies collapse.
 
-    A grouped ``max_by`` (partial aggregation, no sort of whole key groups);
-    rows equal in key and version must be copies.
+    A grouped ``max_by`` (partial aggregation, no sort of whole key groups).
     """
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[col(c) for c in others])
-    latest = df.groupBy(*[col(k) for k in keys]).agg(F.max_by(packed, col(version)).alias("_r"))
+    # Latest version first; rows tied on it are ordered by their contents, so a
+    # recomputed task always picks the same row.
+    order = F.struct(col(version), *[col(c) for c in others if c != version])
+    latest = df.groupBy(*[col(k) for k in keys]).agg(F.max_by(packed, order).alias("_r"))
     return latest.select(*[col(k) for k in keys], *[F.col(f"_r.`{c}`").alias(c) for c in others])
 
 
