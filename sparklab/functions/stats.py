@@ -41,7 +41,7 @@ def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
     NaN counts as missing. Missing values are dropped unless ``keep_nulls``.
     """
     sel = df.select(*[col(k).alias(k) for k in keys], *[numeric(c).alias(c) for c in cols])
-    long = sel.unpivot(list(keys), list(cols), variable, value)
+    long = sel.unpivot([col(k) for k in keys], [col(c) for c in cols], variable, value)
     if not keep_nulls:
         long = long.where(F.col(value).isNotNull())
     return long
@@ -150,7 +150,7 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
     for p in probs:
         band_p += [min(1.0, max(0.0, p - d)), min(1.0, max(0.0, p + d))]
     v = F.col(value)
-    stats = (long_df.groupBy(*[F.col(k) for k in keys])
+    stats = (long_df.groupBy(*[col(k) for k in keys])
              .agg(F.count(v).alias("_n"), F.percentile_approx(v, band_p, accuracy).alias("_b"),
                   F.min(v).alias("_mn"), F.max(v).alias("_mx"))
              .collect())
@@ -172,16 +172,16 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
         if len(pending) <= BROADCAST_ROW_LIMIT:
             tdf = F.broadcast(tdf)
         j = long_df.join(tdf, on=keys).where(v <= F.col("_hi"))
-        band = (j.groupBy(*[F.col(k) for k in keys], "_q", "_k0", "_k1", "_frac",
+        band = (j.groupBy(*[col(k) for k in keys], "_q", "_k0", "_k1", "_frac",
                           F.when(v >= F.col("_lo"), v).alias("_v"))
                 .agg(F.count(F.lit(1)).alias("_c")))
-        w = (Window.partitionBy(*[F.col(k) for k in keys], "_q")
+        w = (Window.partitionBy(*[col(k) for k in keys], "_q")
              .orderBy(F.col("_v").asc_nulls_first())
              .rowsBetween(Window.unboundedPreceding, -1))
         band = band.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
         hit0 = F.col("_v").isNotNull() & (F.col("_before") <= F.col("_k0")) & (F.col("_k0") < F.col("_before") + F.col("_c"))
         hit1 = F.col("_v").isNotNull() & (F.col("_before") <= F.col("_k1")) & (F.col("_k1") < F.col("_before") + F.col("_c"))
-        picked = (band.groupBy(*[F.col(k) for k in keys], "_q", "_frac")
+        picked = (band.groupBy(*[col(k) for k in keys], "_q", "_frac")
                   .agg(F.max(F.when(hit0, F.col("_v"))).alias("_v0"),
                        F.max(F.when(hit1, F.col("_v"))).alias("_v1"))
                   .collect())

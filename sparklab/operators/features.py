@@ -156,7 +156,7 @@ def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     cols = list(cols)
     long = (df.select(*[col(c).cast("string").alias(c) for c in cols])
-            .unpivot([], cols, "variable", "level")
+            .unpivot([], [col(c) for c in cols], "variable", "level")
             .where(F.col("level").isNotNull()).distinct())
     w = Window.partitionBy("variable").orderBy("level")
     return long.withColumn("code", (F.row_number().over(w) - 1).cast("int"))

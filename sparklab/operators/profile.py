@@ -67,7 +67,7 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     column's hottest value never gathers its rows in one task.
     """
     cols = list(cols)
-    long = df.select(*[col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "variable", "value")
+    long = df.select(*[col(c).cast("string").alias(c) for c in cols]).unpivot([], [col(c) for c in cols], "variable", "value")
     freq = long.where(F.col("value").isNotNull()).groupBy("variable", "value").agg(F.count(F.lit(1)).alias("n"))
     top = freq.groupBy("variable").agg(
         F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
@@ -139,7 +139,7 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Each column's distinct values (NULL included once) with its count of non-NULL distinct values."""
     cols = list(cols)
     long = (df.select(*[col(c).cast("string").alias(c) for c in cols])
-            .unpivot([], cols, "variable", "value"))
+            .unpivot([], [col(c) for c in cols], "variable", "value"))
     vals = long.distinct()
     n = vals.groupBy("variable").agg(F.count("value").alias("n_unique"))
     return vals.join(F.broadcast(n), "variable").select("variable", "value", "n_unique")
