@@ -32,6 +32,7 @@ from sparklab.functions.columns import col, numeric
 
 QUANTILE_ACCURACY = 200_000
 BROADCAST_ROW_LIMIT = 200_000
+MAX_BAND_ROWS = 2_000_000
 
 
 def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
@@ -134,13 +135,19 @@ def _targets(stats_rows, keys, probs, accuracy, widen: set | None = None):
 
 
 def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                    value: str = "value", accuracy: int = QUANTILE_ACCURACY) -> dict:
+                    value: str = "value", accuracy: int = QUANTILE_ACCURACY,
+                    max_band: int = MAX_BAND_ROWS) -> dict:
     """Exact linearly interpolated quantiles per group, without one-task buffers.
 
     ``long_df`` holds non-NULL double ``value`` rows and non-NULL group ``keys``.
     The p-quantile of n sorted values sits at position (n-1)p counting from 0.
     Returns ``{key tuple: Quantiles(n, [q for each p], min, max)}``; groups
     with no values are absent.
+
+    A bracket expected to hold more than ``max_band`` rows (groups of tens of
+    billions of rows) is narrowed first: its rows are counted, and a sketch of
+    the bracket's own rows on a fixed percentage grid gives a bracket about
+    thirty times narrower, which is checked again before it is used.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
@@ -161,17 +168,25 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
         T.StructField("_k1", T.LongType()), T.StructField("_frac", T.DoubleType()),
     ])
     result: dict = {}
+    extremes: dict = {}
     for r in stats:
         if r["_n"]:
-            result[tuple(r[k] for k in keys)] = [r["_n"], [None] * len(probs), r["_mn"], r["_mx"]]
+            kv = tuple(r[k] for k in keys)
+            result[kv] = [r["_n"], [None] * len(probs), r["_mn"], r["_mx"]]
+            extremes[kv] = (float(r["_mn"]), float(r["_mx"]))
+
+    def frame(rows):
+        tdf = spark.createDataFrame(rows, tschema)
+        return F.broadcast(tdf) if len(rows) <= BROADCAST_ROW_LIMIT else tdf
 
     pending = _targets(stats, keys, probs, accuracy)
+    nk = len(keys)
+    if any(result[tuple(t[:nk])][0] * 2 * d > max_band for t in pending):
+        pending = _narrow(long_df, keys, value, pending, extremes, frame, max_band, accuracy)
+
     widened = False
     while pending:
-        tdf = spark.createDataFrame(pending, tschema)
-        if len(pending) <= BROADCAST_ROW_LIMIT:
-            tdf = F.broadcast(tdf)
-        j = long_df.join(tdf, on=keys).where(v <= F.col("_hi"))
+        j = long_df.join(frame(pending), on=keys).where(v <= F.col("_hi"))
         band = (j.groupBy(*[col(k) for k in keys], "_q", "_k0", "_k1", "_frac",
                           F.when(v >= F.col("_lo"), v).alias("_v"))
                 .agg(F.count(F.lit(1)).alias("_c")))
@@ -197,7 +212,7 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
             v0, v1, frac = r["_v0"], r["_v1"], r["_frac"]
             result[kv][1][i] = v0 + (v1 - v0) * frac if frac else v0
         for t in pending:
-            key = (tuple(t[: len(keys)]), t[len(keys)])
+            key = (tuple(t[:nk]), t[nk])
             if key not in found:
                 missed.add(key)
         if not missed or widened:
@@ -207,6 +222,55 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
     return {k: Quantiles(n, qs, lo, hi) for k, (n, qs, lo, hi) in result.items()}
 
 
+_GRID = 64
+
+
+def _narrow(long_df, keys, value, pending, extremes, frame, max_band, accuracy):
+    """Shrink brackets that hold more than ``max_band`` rows; every bracket returned
+    has been checked to contain its target ranks."""
+    nk = len(keys)
+    v = F.col(value)
+    grid = [j / _GRID for j in range(_GRID + 1)]
+    current = list(pending)
+    for _ in range(8):
+        j = long_df.join(frame(current), on=keys).where(v <= F.col("_hi"))
+        sizes = {(tuple(r[k] for k in keys), r["_q"]): (r["_below"], r["_in"]) for r in
+                 j.groupBy(*[col(k) for k in keys], "_q").agg(
+                     F.count_if(v < F.col("_lo")).alias("_below"), F.count_if(v >= F.col("_lo")).alias("_in")).collect()}
+        checked, big = [], []
+        for t in current:
+            kv, i, lo, hi, k0, k1, frac = tuple(t[:nk]), t[nk], t[nk + 1], t[nk + 2], t[nk + 3], t[nk + 4], t[nk + 5]
+            below, inside = sizes.get((kv, i), (0, 0))
+            if not (below <= k0 and k1 < below + inside):
+                mn, mx = extremes[kv]
+                checked.append((*kv, i, mn, mx, k0, k1, frac))
+            elif inside > max_band:
+                big.append((t, below, inside))
+            else:
+                checked.append(t)
+        if not big:
+            return checked
+        sketch = (long_df.join(frame([t for t, _, _ in big]), on=keys)
+                  .where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+                  .groupBy(*[col(k) for k in keys], "_q")
+                  .agg(F.percentile_approx(v, grid, accuracy).alias("_g")).collect())
+        grids = {(tuple(r[k] for k in keys), r["_q"]): r["_g"] for r in sketch}
+        narrowed = []
+        for t, below, inside in big:
+            kv, i = tuple(t[:nk]), t[nk]
+            g = grids.get((kv, i))
+            if g is None:
+                narrowed.append(t)
+                continue
+            r0 = (t[nk + 3] - below) / max(inside - 1, 1)
+            r1 = (t[nk + 4] - below) / max(inside - 1, 1)
+            a = max(0, int(math.floor(r0 * _GRID)) - 1)
+            b = min(_GRID, int(math.ceil(r1 * _GRID)) + 1)
+            narrowed.append((*kv, i, float(g[a]), float(g[b]), t[nk + 3], t[nk + 4], t[nk + 5]))
+        current = checked + narrowed
+    return current
+
+
 def quantile_frame(spark, quantiles: dict, keys: Sequence[str], key_types: Sequence[T.DataType],
                    names: Sequence[str]) -> DataFrame:
     """The result of :func:`exact_quantiles` as a small DataFrame ``(keys..., names...)``."""

@@ -77,7 +77,7 @@ def grouped_histogram(df: DataFrame, column: str, hue: str, bins: int = 20) -> D
     counts = kept.groupBy(col(hue).alias(hue), left_closed_bin(x, lo, hi, bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("count"))
     grid = (kept.select(col(hue).alias(hue)).distinct()
-            .select(F.col(hue), F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")))
+            .select(col(hue), F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")))
     out = grid.join(counts, [hue, "bin"], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
     w = Window.partitionBy("bin").orderBy(col(hue)).rowsBetween(Window.unboundedPreceding, -1)
     return out.select(
@@ -185,7 +185,7 @@ def scatter_grid(df: DataFrame, x: str, y: str, bins: int = 50, log_y: bool = Fa
     if xlo is None:
         return pts.select(F.lit(0).alias("xbin"), F.lit(0).alias("ybin"), F.lit(0).cast("long").alias("count"),
                           F.col("_x").alias("mean_x"), F.col("_y").alias("mean_y")).limit(0)
-    return pts.groupBy(*([F.col(hue)] if hue else []), left_closed_bin(F.col("_x"), xlo, xhi, bins).alias("xbin"),
+    return pts.groupBy(*([col(hue)] if hue else []), left_closed_bin(F.col("_x"), xlo, xhi, bins).alias("xbin"),
                        left_closed_bin(F.col("_y"), ylo, yhi, bins).alias("ybin")).agg(
         F.count(F.lit(1)).alias("count"), F.avg("_x").alias("mean_x"), F.avg("_y").alias("mean_y"))
 
@@ -211,7 +211,7 @@ def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 20, hue: str | Non
                 left_closed_bin(xb, *spans[b], bins).alias("ybin"))))
     keys = [col(hue).alias(hue)] if hue else []
     exploded = df.select(*keys, F.explode(F.filter(F.array(*cells), lambda s: s.isNotNull())).alias("_c"))
-    return exploded.groupBy(*([F.col(hue)] if hue else []), "_c.var_x", "_c.var_y", "_c.xbin", "_c.ybin").agg(
+    return exploded.groupBy(*([col(hue)] if hue else []), "_c.var_x", "_c.var_y", "_c.xbin", "_c.ybin").agg(
         F.count(F.lit(1)).alias("count"))
 
 

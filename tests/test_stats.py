@@ -24,13 +24,13 @@ def _rows(seed=7, n=3000):
     return rows
 
 
-@pytest.mark.parametrize("accuracy", [stats.QUANTILE_ACCURACY, 20])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("accuracy,max_band", [(stats.QUANTILE_ACCURACY, stats.MAX_BAND_ROWS), (20, 10 ** 9), (40, 5)])
+def test_exact_quantiles_match_numpy(spark, accuracy, max_band):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, g string, v double")
     long = stats.to_long(df, ["g"], ["v"])
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = stats.exact_quantiles(long, ["g", "variable"], probs, accuracy=accuracy)
+    got = stats.exact_quantiles(long, ["g", "variable"], probs, accuracy=accuracy, max_band=max_band)
     for g in {r[1] for r in rows}:
         vals = np.array([r[2] for r in rows if r[1] == g and r[2] is not None])
         if len(vals) == 0:
