@@ -15,9 +15,15 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def numeric(name: str) -> Column:
-    """The column as a double, with NaN turned into NULL so statistics skip it."""
+def numeric(name: str, df: DataFrame | None = None) -> Column:
+    """The column as a double, with NaN turned into NULL so statistics skip it.
+
+    Given the DataFrame, integer and decimal columns skip the NaN test (they
+    cannot hold NaN), which keeps simple filters on them pushable to the scan.
+    """
     c = col(name).cast("double")
+    if df is not None and name in df.columns and not isinstance(df.schema[name].dataType, (FloatType, DoubleType)):
+        return c
     return F.when(~F.isnan(c), c)
 
 

@@ -41,7 +41,7 @@ def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
 
     NaN counts as missing. Missing values are dropped unless ``keep_nulls``.
     """
-    sel = df.select(*[col(k).alias(k) for k in keys], *[numeric(c).alias(c) for c in cols])
+    sel = df.select(*[col(k).alias(k) for k in keys], *[numeric(c, df).alias(c) for c in cols])
     long = sel.unpivot([col(k) for k in keys], [col(c) for c in cols], variable, value)
     if not keep_nulls:
         long = long.where(F.col(value).isNotNull())
@@ -60,7 +60,7 @@ def moments(df: DataFrame, by: Sequence[str], cols: Sequence[str], shifts: dict
     shifts = shifts or {}
     aggs = []
     for i, c in enumerate(cols):
-        x = numeric(c)
+        x = numeric(c, df)
         sh = float(shifts.get(c) or 0.0)
         xs = x - F.lit(sh) if sh else x
         aggs += [

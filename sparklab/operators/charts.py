@@ -21,7 +21,7 @@ _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
 def _range(df: DataFrame, column: str):
-    r = df.agg(F.min(numeric(column)).alias("lo"), F.max(numeric(column)).alias("hi")).first()
+    r = df.agg(F.min(numeric(column, df)).alias("lo"), F.max(numeric(column, df)).alias("hi")).first()
     return span(r["lo"], r["hi"])
 
 
@@ -57,7 +57,7 @@ def histogram(df: DataFrame, column: str, bins: int | str = 30) -> DataFrame:
     if lo is None:
         return grid.select("bin", F.lit(None).cast("double").alias("lower"),
                            F.lit(None).cast("double").alias("upper"), F.lit(0).cast("long").alias("count"))
-    x = numeric(column)
+    x = numeric(column, df)
     counts = (df.where(x.isNotNull()).groupBy(left_closed_bin(x, lo, hi, bins).alias("bin"))
               .agg(F.count(F.lit(1)).alias("count")))
     out = grid.join(F.broadcast(counts), "bin", "left")
@@ -175,8 +175,8 @@ def scatter_grid(df: DataFrame, x: str, y: str, bins: int = 50, log_y: bool = Fa
     """Count and centroid of points per cell of a bins x bins grid over each axis's range
     (per ``hue`` group when given, on shared axes). ``log_y`` bins log10(y), as a
     log-scaled axis would."""
-    xv = numeric(x)
-    yv = F.log10(numeric(y)) if log_y else numeric(y)
+    xv = numeric(x, df)
+    yv = F.log10(numeric(y, df)) if log_y else numeric(y, df)
     keys = [col(hue).alias(hue)] if hue else []
     pts = df.select(*keys, xv.alias("_x"), yv.alias("_y")).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     r = pts.agg(F.min("_x"), F.max("_x"), F.min("_y"), F.max("_y")).first()
@@ -197,14 +197,14 @@ def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 20, hue: str | Non
     covers all pairs.
     """
     cols = list(cols)
-    r = df.agg(*[x for c in cols for x in (F.min(numeric(c)), F.max(numeric(c)))]).first()
+    r = df.agg(*[x for c in cols for x in (F.min(numeric(c, df)), F.max(numeric(c, df)))]).first()
     spans = {c: span(r[2 * i], r[2 * i + 1]) for i, c in enumerate(cols)}
     cells = []
     for i, a in enumerate(cols):
         for b in cols[i + 1:]:
             if spans[a][0] is None or spans[b][0] is None:
                 continue
-            xa, xb = numeric(a), numeric(b)
+            xa, xb = numeric(a, df), numeric(b, df)
             cells.append(F.when(xa.isNotNull() & xb.isNotNull(), F.struct(
                 F.lit(a).alias("var_x"), F.lit(b).alias("var_y"),
                 left_closed_bin(xa, *spans[a], bins).alias("xbin"),

@@ -159,7 +159,7 @@ def skewness(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Bias-adjusted sample skewness per column: ``g * sqrt(n(n-1)) / (n-2)``."""
     aggs = []
     for i, c in enumerate(cols):
-        aggs += skewness_aggs(numeric(c), f"_s{i}")
+        aggs += skewness_aggs(numeric(c, df), f"_s{i}")
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(c).alias("variable"), F.col(f"_s{i}_n").alias("n"), skewness_from(f"_s{i}").alias("skewness"))
@@ -178,7 +178,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     for i, j in pairs:
-        x, y = numeric(cols[i]), numeric(cols[j])
+        x, y = numeric(cols[i], df), numeric(cols[j], df)
         aggs += [F.regr_count(y, x).alias(f"_n{i}_{j}"), F.regr_sxy(y, x).alias(f"_xy{i}_{j}"),
                  F.regr_sxx(y, x).alias(f"_xx{i}_{j}"), F.regr_syy(y, x).alias(f"_yy{i}_{j}")]
     wide = df.agg(*aggs)
@@ -197,7 +197,7 @@ def target_correlations(df: DataFrame, target: str, cols: Sequence[str]) -> Data
     """r of each predictor with the target, ranked from the largest (ties by name)."""
     aggs = []
     for i, c in enumerate(cols):
-        x, y = numeric(c), numeric(target)
+        x, y = numeric(c, df), numeric(target, df)
         aggs += [F.regr_count(y, x).alias(f"_n{i}"), F.regr_sxy(y, x).alias(f"_xy{i}"),
                  F.regr_sxx(y, x).alias(f"_xx{i}"), F.regr_syy(y, x).alias(f"_yy{i}")]
     wide = df.agg(*aggs)
