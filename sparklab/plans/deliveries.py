@@ -154,3 +154,9 @@ WEATHER_ORDER_SHARES_SQL = """
 SELECT weather, count(*) AS orders, 100.0 * count(*) / sum(count(*)) OVER () AS percent
 FROM deliveries WHERE weather IS NOT NULL GROUP BY weather
 """
+
+TRAFFIC_DELIVERY_MEANS_SQL = """
+WITH m AS (SELECT traffic_level AS k, avg(delivery_time_min)::DOUBLE AS v FROM deliveries
+           WHERE traffic_level IS NOT NULL GROUP BY traffic_level)
+SELECT list(k ORDER BY k) AS levels, list(v ORDER BY k) AS means, map(list(k ORDER BY k), list(v ORDER BY k)) AS mapping FROM m
+"""

@@ -199,3 +199,17 @@ c AS (SELECT least(floor((fare - lo) / ((hi - lo) / k)), k - 1)::INTEGER AS bin,
 SELECT g.i::INTEGER AS bin, lo + g.i * (hi - lo) / k AS lower, lo + (g.i + 1) * (hi - lo) / k AS upper, coalesce(c.n, 0) AS count
 FROM b, range((SELECT k FROM b)) AS g(i) LEFT JOIN c ON c.bin = g.i
 """
+
+_NUMERIC_PASSENGER = ["passenger_id", "survived", "pclass", "age", "sibsp", "parch", "fare"]
+
+PASSENGER_DESCRIBE_ALL_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS variable, count({c}) AS count, NULL::BIGINT AS unique, NULL::VARCHAR AS top, NULL::BIGINT AS freq, "
+     f"avg({c} - mn) + any_value(mn) AS mean, stddev_samp({c} - mn) AS std, min({c})::DOUBLE AS min, "
+     f"quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, quantile_cont({c}, 0.75) AS q3, "
+     f"max({c})::DOUBLE AS max FROM passengers, (SELECT min({c})::DOUBLE AS mn FROM passengers)"
+     for c in _NUMERIC_PASSENGER]
+    + [f"SELECT '{c}', (SELECT count({c}) FROM passengers), (SELECT count(DISTINCT {c}) FROM passengers), t.v, t.n, "
+       f"NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE "
+       f"FROM (SELECT 1) AS d LEFT JOIN (SELECT {c} AS v, count(*) AS n FROM passengers WHERE {c} IS NOT NULL "
+       f"GROUP BY {c} ORDER BY n DESC, v LIMIT 1) AS t ON true"
+       for c in TEXT_COLUMNS])

@@ -187,3 +187,11 @@ CLEANED_SCORES_BY_CLASS_SQL = _CLEANED_STUDENTS_SQL + "\nUNION ALL\n".join(
 STUDENT_SCORE_ZSCORES_SQL = "SELECT roll_no, " + ", ".join(
     f"({c} - (SELECT avg({c}) FROM students)) / (SELECT stddev_samp({c}) FROM students) AS {c}" for c in MEASURES
 ) + " FROM students"
+
+_SQL_TYPES = {"roll_no": "bigint", "name": "string", "gender": "string", "class": "string"}
+
+STUDENT_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS variable, '{_SQL_TYPES.get(c, 'double')}' AS type, count(*) AS rows, count(\"{c}\") AS non_null, "
+    f"count(*) - count(\"{c}\") AS nulls, count(DISTINCT \"{c}\") AS distinct, "
+    f"'{'categorical' if _SQL_TYPES.get(c) == 'string' else 'numeric'}' AS kind FROM students"
+    for c in ["roll_no", "name", "gender", "class", "age"] + MEASURES)

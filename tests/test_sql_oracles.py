@@ -29,6 +29,9 @@ CASES = [
     (patients.cholesterol_transform_comparison, patients.CHOLESTEROL_TRANSFORM_COMPARISON_SQL),
     (lambda s, d: patients.cleaned_patients(patients.patients(s, d)), patients.CLEANED_PATIENTS_SQL),
     (passengers.passenger_gap_fill, passengers.PASSENGER_GAP_FILL_SQL),
+    (deliveries.traffic_delivery_means, deliveries.TRAFFIC_DELIVERY_MEANS_SQL),
+    (students.student_table_profile, students.STUDENT_TABLE_PROFILE_SQL),
+    (passengers.passenger_describe_all, passengers.PASSENGER_DESCRIBE_ALL_SQL),
     (passengers.passenger_fare_histogram, passengers.PASSENGER_FARE_HISTOGRAM_SQL),
     (deliveries.weather_order_shares, deliveries.WEATHER_ORDER_SHARES_SQL),
     (students.student_score_zscores, students.STUDENT_SCORE_ZSCORES_SQL),
