@@ -33,6 +33,7 @@ from sparklab.functions.columns import col, numeric
 QUANTILE_ACCURACY = 200_000
 BROADCAST_ROW_LIMIT = 200_000
 MAX_BAND_ROWS = 2_000_000
+MAX_GROUPS = 1_000_000
 
 
 def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
@@ -167,6 +168,8 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
         T.StructField("_hi", T.DoubleType()), T.StructField("_k0", T.LongType()),
         T.StructField("_k1", T.LongType()), T.StructField("_frac", T.DoubleType()),
     ])
+    if len(stats) > MAX_GROUPS:
+        raise ValueError(f"{len(stats)} groups: exact grouped quantiles are meant for at most {MAX_GROUPS} groups")
     result: dict = {}
     extremes: dict = {}
     for r in stats:

@@ -80,7 +80,8 @@ def tag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_lemma_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content words whose Porter stem differs from their verb lemma."""
-    vocab = _vocabulary(spark, data_dir)
+    # The vocabulary feeds both the stems and the lemmas: computed once.
+    vocab = materialize(_vocabulary(spark, data_dir))
     return text.stem_lemma_diff(text.stem_words(vocab), text.verb_lemmas(vocab, lexicon(spark, data_dir)))
 
 
@@ -113,8 +114,13 @@ def text_tfidf_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or new_output_dir(spark, "text_tfidf")
     docs, lex = passages(spark, data_dir), lexicon(spark, data_dir)
     stops = text.stop_list(lex)
-    toks = text.tokenize(docs)
-    vocab = text.vocabulary(toks, stops)
+    # Tokenise the corpus once; the tags, the vocabulary, stems and lemmas all read the written tokens.
+    base_path = os.path.join(out_dir, "raw_tokens")
+    text.tokenize(docs).write.mode("errorifexists").parquet(base_path)
+    toks = spark.read.parquet(base_path)
+    vocab_path = os.path.join(out_dir, "vocabulary")
+    text.vocabulary(toks, stops).write.mode("errorifexists").parquet(vocab_path)
+    vocab = spark.read.parquet(vocab_path)
     word_forms = text.stem_words(vocab).join(text.verb_lemmas(vocab, lex), "word")
     tagged = text.tag_tokens(toks, lex).withColumn("word", F.lower("token"))
     token_table = tagged.join(word_forms, "word", "left").select("doc_id", "pos", "token", "tag", "stem", "lemma")
