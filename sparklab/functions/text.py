@@ -26,9 +26,12 @@ def strip_ws(c: Column) -> Column:
 
 
 def ws_tokens(c: Column) -> Column:
-    """Whitespace-separated tokens after stripping; an empty or blank line has none."""
-    s = strip_ws(c)
-    return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, r"\s+"))
+    """Whitespace-separated tokens; an empty or blank line has none.
+
+    Splitting on runs of whitespace and dropping the empty pieces (which only
+    leading or trailing whitespace makes) equals stripping first, in one pass.
+    """
+    return F.filter(F.split(F.coalesce(c, F.lit("")), r"\s+"), lambda t: t != "")
 
 
 def word_count_words(c: Column) -> Column:

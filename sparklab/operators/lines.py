@@ -25,23 +25,28 @@ _DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 _TIME = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
-def _date_parts(token: Column):
-    return [F.regexp_extract(token, _DATE, i).try_cast("int") for i in (1, 2, 3)]
+def _fixed(token: Column, start: int, length: int) -> Column:
+    return F.substring(token, start, length).try_cast("int")
 
 
 def parse_date(token: Column) -> Column:
-    """``yyyy-MM-dd`` text as a date; NULL when malformed or not a real calendar date."""
-    y, m, d = _date_parts(token)
+    """``yyyy-MM-dd`` text as a date; NULL when malformed or not a real calendar date.
+
+    The shape is checked once by a regular expression; the fields are then
+    fixed-width substrings.
+    """
     ok = token.rlike(_DATE)
-    return F.when(ok, F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date"))
+    ts = F.try_make_timestamp_ntz(_fixed(token, 1, 4), _fixed(token, 6, 2), _fixed(token, 9, 2),
+                                  F.lit(0), F.lit(0), F.lit(0))
+    return F.when(ok, ts.cast("date"))
 
 
 def parse_datetime(date_token: Column, time_token: Column) -> Column:
     """``yyyy-MM-dd`` and ``HH:mm:ss`` as a timestamp without time zone; NULL when not a real date-time."""
-    y, m, d = _date_parts(date_token)
-    hh, mm, ss = [F.regexp_extract(time_token, _TIME, i).try_cast("int") for i in (1, 2, 3)]
     ok = date_token.rlike(_DATE) & time_token.rlike(_TIME)
-    return F.when(ok, F.try_make_timestamp_ntz(y, m, d, hh, mm, ss))
+    ts = F.try_make_timestamp_ntz(_fixed(date_token, 1, 4), _fixed(date_token, 6, 2), _fixed(date_token, 9, 2),
+                                  _fixed(time_token, 1, 2), _fixed(time_token, 4, 2), _fixed(time_token, 7, 2))
+    return F.when(ok, ts)
 
 
 # --- word count -----------------------------------------------------------------
@@ -58,16 +63,13 @@ def word_count(df: DataFrame, text: str = "value") -> DataFrame:
 
 # --- log lines --------------------------------------------------------------------
 
-def log_fields(value: Column) -> dict[str, Column]:
-    toks = ws_tokens(value)
-    n = F.size(toks)
-    level = F.upper(F.get(toks, 2))
-    return {"_toks": toks, "_n": n, "_level": level}
+def log_reason(value: Column, toks: Column | None = None) -> Column:
+    """'blank', 'too_few_tokens', 'unknown_level' or 'ok': the first that applies.
 
-
-def log_reason(value: Column) -> Column:
-    """'blank', 'too_few_tokens', 'unknown_level' or 'ok': the first that applies."""
-    toks = ws_tokens(value)
+    Pass the line's tokens (from an earlier projection of :func:`ws_tokens`)
+    to split each line only once.
+    """
+    toks = ws_tokens(value) if toks is None else toks
     level = F.upper(F.get(toks, 2))
     return (F.when(F.size(toks) == 0, "blank")
             .when(F.size(toks) < 3, "too_few_tokens")
@@ -128,9 +130,9 @@ def first_arrivals(df: DataFrame, keys: Sequence[str], arrival: str) -> DataFram
 
 # --- weather lines ----------------------------------------------------------------
 
-def weather_reason(value: Column) -> Column:
-    """'blank', 'too_few_tokens', 'bad_number' or 'ok': the first that applies."""
-    toks = ws_tokens(value)
+def weather_reason(value: Column, toks: Column | None = None) -> Column:
+    """'blank', 'too_few_tokens', 'bad_number' or 'ok': the first that applies (tokens as in :func:`log_reason`)."""
+    toks = ws_tokens(value) if toks is None else toks
     nums = [F.get(toks, i) for i in (1, 2, 3)]
     good = F.coalesce(is_number(nums[0]) & is_number(nums[1]) & is_number(nums[2]), F.lit(False))
     return (F.when(F.size(toks) == 0, "blank")

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklab.functions.text import ws_tokens
 from sparklab.operators import lines
 from sparklab.sources import new_output_dir
 
@@ -42,7 +43,8 @@ def ingest(spark: SparkSession, source: str, schema: str, reason_of, parse, out_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source)
-    labelled = raw.withColumn("reason", reason_of(F.col("value")))
+    labelled = (raw.withColumn("_t", ws_tokens(F.col("value")))
+                .withColumn("reason", reason_of(F.col("value"), F.col("_t"))).drop("_t"))
     records, quarantine = os.path.join(out_dir, "records"), os.path.join(out_dir, "quarantine")
     _run(parse(labelled.where(F.col("reason") == "ok").drop("reason")), records,
          os.path.join(out_dir, "_checkpoints", "records"))
