@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparklab.functions.columns import col, rint_digits
-from sparklab.functions.text import is_number, strip_ws, word_count_words, ws_tokens
+from sparklab.functions.text import is_number, word_count_words, ws_tokens
 
 # The standard log levels a line may carry in its third field.
 LOG_LEVELS = ["INFO", "WARN", "ERROR", "DEBUG"]

@@ -9,10 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparklab.operators import lines
-from sparklab.sources import new_output_dir, read_key_values, read_table, write_key_values
+from sparklab.sources import new_output_dir, read_table, write_key_values
 
 
 def weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ repeated rows and repeated keys."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle_check import compare
 from sparklab.plans import (
@@ -75,13 +76,13 @@ CASES = [
     (lambda s, d: logs.first_deliveries(logs.log_lines(s, d)), logs.LOG_LINE_DEDUP_SQL),
     (logs.log_levels_by_host, logs.LOG_LEVELS_BY_HOST_SQL),
     (logs.log_levels_by_day, logs.LOG_LEVELS_BY_DAY_SQL),
-    (lambda s, d: logs.log_lines(s, d).groupBy(lines.log_reason(logs.F.col("value")).alias("reason")).count()
+    (lambda s, d: logs.log_lines(s, d).groupBy(lines.log_reason(F.col("value")).alias("reason")).count()
      .withColumnRenamed("count", "lines"), logs.LOG_INGEST_OUTCOMES_SQL),
     (weather.parsed_weather_readings, weather.PARSED_WEATHER_READINGS_SQL),
     (lambda s, d: lines.measurement_averages(lines.parse_measurements(weather.weather_lines(s, d))),
      weather.WEATHER_AVERAGES_SQL),
     (weather.weather_averages_by_station, weather.WEATHER_AVERAGES_BY_STATION_SQL),
-    (lambda s, d: weather.weather_lines(s, d).groupBy(lines.weather_reason(weather.F.col("value")).alias("reason"))
+    (lambda s, d: weather.weather_lines(s, d).groupBy(lines.weather_reason(F.col("value")).alias("reason"))
      .count().withColumnRenamed("count", "lines"), weather.WEATHER_INGEST_OUTCOMES_SQL),
     (lambda s, d: lines.word_count(passages.passages(s, d), "text"), passages.WORD_COUNT_SQL),
     (passages.passage_tokens, passages.PASSAGE_TOKENS_SQL),
