@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparklab.functions.bins import span
 from sparklab.operators import aggregate, charts, features, profile, relational
 from sparklab.sources import new_output_dir, read_table
 
@@ -24,6 +26,19 @@ def delivery_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.histogram(deliveries(spark, data_dir), "delivery_time_min", 30)
 
 
+def delivery_time_density(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Density curve of delivery time over all orders (200 points, min to max), with the
+    curve scaled to counts per bin of a histogram with ``bins`` bins for overlaying."""
+    df = deliveries(spark, data_dir)
+    stats = df.agg(F.count("delivery_time_min").alias("n"), F.min("delivery_time_min").alias("lo"),
+                   F.max("delivery_time_min").alias("hi")).first()
+    lo, hi = span(stats["lo"], stats["hi"])
+    width = (hi - lo) / bins if lo is not None else 0.0
+    dens = charts.kde(df, "delivery_time_min", [], grid=200, cut=0.0)
+    return dens.select("point", "x", "density",
+                       (F.col("density") * F.lit(float(stats["n"] or 0)) * F.lit(width)).alias("overlay_count"))
+
+
 def distance_time_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and centroid of orders per cell of a 50 x 50 distance-by-time grid."""
     return charts.scatter_grid(deliveries(spark, data_dir), "distance_km", "delivery_time_min", 50)
@@ -160,3 +175,15 @@ WITH m AS (SELECT traffic_level AS k, avg(delivery_time_min)::DOUBLE AS v FROM d
            WHERE traffic_level IS NOT NULL GROUP BY traffic_level)
 SELECT list(k ORDER BY k) AS levels, list(v ORDER BY k) AS means, map(list(k ORDER BY k), list(v ORDER BY k)) AS mapping FROM m
 """
+
+DELIVERY_TIME_DENSITY_SQL = """
+WITH v AS (SELECT delivery_time_min::DOUBLE AS x FROM deliveries WHERE delivery_time_min IS NOT NULL),
+g AS (SELECT count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi FROM v),
+p AS (SELECT g.*, i AS point, CASE WHEN hi = lo THEN lo ELSE lo + i * (hi - lo) / 199 END AS gx
+      FROM g, range(200) AS t(i) WHERE hi > lo OR i = 0),
+d AS (SELECT p.point, p.gx AS x, p.n, p.lo, p.hi,
+             CASE WHEN p.h > 0 THEN sum(exp(-0.5 * pow((p.gx - v.x) / p.h, 2))) / (p.n * p.h * sqrt(2 * pi())) END AS density
+      FROM p, v GROUP BY p.point, p.gx, p.n, p.h, p.lo, p.hi)
+SELECT point::INTEGER AS point, x, density,
+       density * n * (CASE WHEN hi = lo THEN 1.0 ELSE (hi - lo) END / 30) AS overlay_count FROM d
+"""

@@ -31,6 +31,7 @@ CASES = [
     (lambda s, d: patients.cleaned_patients(patients.patients(s, d)), patients.CLEANED_PATIENTS_SQL),
     (passengers.passenger_gap_fill, passengers.PASSENGER_GAP_FILL_SQL),
     (deliveries.traffic_delivery_means, deliveries.TRAFFIC_DELIVERY_MEANS_SQL),
+    (deliveries.delivery_time_density, deliveries.DELIVERY_TIME_DENSITY_SQL),
     (students.student_table_profile, students.STUDENT_TABLE_PROFILE_SQL),
     (passengers.passenger_describe_all, passengers.PASSENGER_DESCRIBE_ALL_SQL),
     (passengers.passenger_fare_histogram, passengers.PASSENGER_FARE_HISTOGRAM_SQL),
