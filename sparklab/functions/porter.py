@@ -1,8 +1,8 @@
 """The suffix-stripping stemmer of M. F. Porter (1980), steps 1a to 5b.
 
 Letters other than a, e, i, o, u count as consonants, and so do non-ASCII
-letters; ``y`` is a vowel when it follows a consonant. Words of one or two
-letters are left as they are. The stemmer runs as a vectorised pandas UDF and
+letters; ``y`` is a vowel when it follows a consonant. The rules apply to words
+of any length, as the 1980 paper states them. The stemmer runs as a vectorised pandas UDF and
 is applied to a distinct vocabulary, never to every token occurrence.
 """
 
@@ -94,8 +94,6 @@ def porter_stem(word: str | None) -> str | None:
     if word is None:
         return None
     w = word
-    if len(w) <= 2:
-        return w
     # Step 1a
     if w.endswith("sses"):
         w = w[:-2]
