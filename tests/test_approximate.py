@@ -4,6 +4,7 @@ import os
 
 import duckdb
 import numpy as np
+import pytest
 
 from sparklab.plans import passages, students
 
@@ -56,3 +57,42 @@ def test_table_profile_counts(spark, data_root):
         assert (r["rows"], r["non_null"], r["nulls"], r["distinct"]) == (rows, nn, rows - nn, d)
     assert got["roll_no"]["type"] == "bigint" and got["name"]["type"] == "string"
     assert got["age"]["kind"] == "numeric" and got["gender"]["kind"] == "categorical"
+
+
+_WS = " \t\n\r\f\v"
+_ABBREVIATIONS = ("dr", "mr", "mrs", "e.g", "i.e")
+
+
+def _sentences(text):
+    """Brute-force sentence rule: cut after a run of . ? ! followed by whitespace or the end,
+    unless the run is the single '.' closing an abbreviation."""
+    if text is None:
+        return []
+    out, start, i, n = [], 0, 0, len(text)
+    while i < n:
+        if text[i] in ".?!":
+            j = i
+            while j < n and text[j] in ".?!":
+                j += 1
+            if j == n or text[j] in _WS:
+                before = text[start:i].lower()
+                closing_abbrev = text[i:j] == "." and any(
+                    before.endswith(a) and (len(before) == len(a) or not (before[-len(a) - 1].isalpha() or before[-len(a) - 1] == "."))
+                    for a in _ABBREVIATIONS)
+                if not closing_abbrev:
+                    out.append(text[start:j])
+                    start = j
+            i = j
+        else:
+            i += 1
+    out.append(text[start:])
+    return [s.strip(_WS) for s in out if s.strip(_WS)]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_sentence_split_matches_brute_force(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    rows = duckdb.connect().execute(f"SELECT doc_id, text FROM read_parquet('{folder}/passages.parquet')").fetchall()
+    want = sorted((d, i + 1, s) for d, t in rows for i, s in enumerate(_sentences(t)))
+    got = sorted((r["doc_id"], r["seq"], r["sentence"]) for r in passages.sentence_split(spark, folder).collect())
+    assert got == want
