@@ -137,3 +137,34 @@ def test_flower_naive_bayes_job(spark, folder):
         want[(a, p)] = want.get((a, p), 0) + 1
     got = {(r["actual"], r["predicted"]): r["count"] for r in classifiers.flower_naive_bayes_job(spark, folder).collect()}
     assert {k: v for k, v in got.items() if v} == want
+
+
+def _stratified_test(keys, labels, seed=42, share=0.2):
+    test = np.zeros(len(keys), dtype=bool)
+    for c in set(labels):
+        idx = [i for i in range(len(keys)) if labels[i] == c]
+        idx.sort(key=lambda i: (_u(seed, keys[i]), keys[i]))
+        test[idx[: math.floor(share * len(idx) + 0.5)]] = True
+    return test
+
+
+@pytest.mark.parametrize("job,table,key,label,features", [
+    (classifiers.click_logistic_job, "ad_users", "user_id", "clicked_on_ad",
+     ["daily_time_spent_on_site", "age", "area_income", "daily_internet_usage", "male"]),
+    (classifiers.wine_quality_logistic_job, "wines", "wine_id", "good", classifiers.WINE_FEATURES),
+])
+def test_stratified_logistic_jobs(spark, folder, job, table, key, label, features):
+    t = _table(folder, f"SELECT *, (gender = 'Male')::INTEGER AS male FROM {table}" if table == "ad_users"
+               else f"SELECT *, (quality >= 6)::INTEGER AS good FROM {table}")
+    y = np.array(t[label], dtype=float)
+    test = _stratified_test(t[key], list(y))
+    x = np.column_stack([np.array(t[c], dtype=float) for c in features])
+    mu, sd = x[~test].mean(0), x[~test].std(0)
+    sd[sd == 0] = 1
+    th = _newton((x[~test] - mu) / sd, y[~test])
+    p = 1 / (1 + np.exp(-(th[0] + ((x[test] - mu) / sd) @ th[1:])))
+    pred, act = (p > 0.5).astype(int), y[test].astype(int)
+    want = (int(((act == 0) & (pred == 0)).sum()), int(((act == 0) & (pred == 1)).sum()),
+            int(((act == 1) & (pred == 0)).sum()), int(((act == 1) & (pred == 1)).sum()))
+    got = job(spark, folder).first()
+    assert (got["tn"], got["fp"], got["fn"], got["tp"]) == want
