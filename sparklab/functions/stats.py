@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from sparklab.functions.columns import col, numeric
 
-QUANTILE_ACCURACY = 200_000
+QUANTILE_ACCURACY = 50_000
 BROADCAST_ROW_LIMIT = 200_000
 MAX_BAND_ROWS = 2_000_000
 MAX_GROUPS = 1_000_000
