@@ -71,3 +71,18 @@ def test_upsert_is_idempotent_and_order_free(spark):
     key = lambda df: sorted(tuple(r) for r in df.collect())
     assert key(all_at_once) == key(second) == key(again)
     assert (1, 2020, "A", 12, None, t(5)) in key(all_at_once)
+
+
+def test_command_line_resolves_jobs():
+    from sparklab.__main__ import resolve
+    from sparklab.plans import students
+    from sparklab.streaming import counts
+    assert resolve("students.cleaned_scores_by_class") is students.cleaned_scores_by_class
+    assert resolve("streaming.counts.word_count_streaming") is counts.word_count_streaming
+
+
+def test_recommended_conf_names_the_shared_folder():
+    from sparklab.config import recommended_conf
+    conf = recommended_conf(64, "s3a://bucket/checkpoints")
+    assert conf["spark.checkpoint.dir"] == "s3a://bucket/checkpoints"
+    assert conf["spark.sql.shuffle.partitions"] == "128" and conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
