@@ -83,6 +83,6 @@ def test_command_line_resolves_jobs():
 
 def test_recommended_conf_names_the_shared_folder():
     from sparklab.config import recommended_conf
-    conf = recommended_conf(64, "s3a://bucket/checkpoints")
-    assert conf["spark.checkpoint.dir"] == "s3a://bucket/checkpoints"
+    conf = recommended_conf(64, "hdfs:///shared/checkpoints")
+    assert conf["spark.checkpoint.dir"] == "hdfs:///shared/checkpoints"
     assert conf["spark.sql.shuffle.partitions"] == "128" and conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
