@@ -86,12 +86,18 @@ def grouped_histogram(df: DataFrame, column: str, hue: str, bins: int = 20) -> D
         F.coalesce(F.sum("count").over(w), F.lit(0)).cast("long").alias("below"))
 
 
-def kde(df: DataFrame, column: str, by: Sequence[str] = (), grid: int = 200, cut: float = 0.0) -> DataFrame:
+def kde(df: DataFrame, column: str, by: Sequence[str] = (), grid: int = 200, cut: float = 0.0,
+        prebin: int | None = None) -> DataFrame:
     """Gaussian kernel density per group on ``grid`` points from min - cut*h to max + cut*h.
 
     Bandwidth ``h = s * n^(-1/5)`` with s the sample std (Scott's rule). Equal
     values are counted first, so the kernel work is distinct values x grid
     points; each (group, point) sum is a partial aggregate.
+
+    ``prebin`` (optional) snaps values to the centres of that many equal bins of
+    the group's range before counting, which bounds the kernel work by
+    ``prebin x grid`` per group for continuous data; each value moves by at most
+    half a bin, so choose bins much narrower than the bandwidth. The default is exact.
     Returns ``(by..., point, x, density)``.
     """
     by = list(by)
@@ -100,7 +106,7 @@ def kde(df: DataFrame, column: str, by: Sequence[str] = (), grid: int = 200, cut
     for b in by:
         kept = kept.where(col(b).isNotNull())
     if not by:
-        dens = kde(kept.withColumn("_all", F.lit(0)), column, ["_all"], grid, cut)
+        dens = kde(kept.withColumn("_all", F.lit(0)), column, ["_all"], grid, cut, prebin)
         return dens.drop("_all")
     stats = (kept.groupBy(*[col(b).alias(b) for b in by])
              .agg(F.count(x).alias("_n"), F.stddev_samp(x).alias("_s"), F.min(x).alias("_lo"), F.max(x).alias("_hi")))
@@ -113,7 +119,17 @@ def kde(df: DataFrame, column: str, by: Sequence[str] = (), grid: int = 200, cut
     # One row per group: brought to the driver, so the broadcast below has a known size.
     stat_rows = stats.collect()
     stats = df.sparkSession.createDataFrame(stat_rows, stats.schema)
-    values = kept.groupBy(*[col(b).alias(b) for b in by], x.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    if prebin:
+        ranges = small_frame_broadcast(
+            kept.groupBy(*[col(b).alias(b) for b in by]).agg(F.min(x).alias("_mn"), F.max(x).alias("_mx")), len(stat_rows))
+        w = (F.col("_mx") - F.col("_mn")) / F.lit(float(prebin))
+        idx = F.least(F.floor((F.col("_x") - F.col("_mn")) / w), F.lit(prebin - 1))
+        snapped = F.when(w > 0, F.col("_mn") + (idx + F.lit(0.5)) * w).otherwise(F.col("_x"))
+        points = (kept.select(*[col(b).alias(b) for b in by], x.alias("_x")).join(ranges, by)
+                  .select(*by, snapped.alias("_v")))
+        values = points.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    else:
+        values = kept.groupBy(*[col(b).alias(b) for b in by], x.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     joined = values.join(small_frame_broadcast(stats, len(stat_rows)), by)
     pts = joined.select(*by, "_v", "_c", "_h", "_glo", "_step", "_n",
                         F.explode(F.sequence(F.lit(0), F.col("_pts") - 1)).alias("point"))
@@ -243,3 +259,11 @@ def missingness_map(df: DataFrame, key: str, buckets: int = 100) -> DataFrame:
         for i, f in enumerate(others)
     ])
     return wide.select("bucket", F.inline(rows))
+
+
+def pair_diagonals(df: DataFrame, cols: Sequence[str], grid: int = 200, hue: str | None = None) -> DataFrame:
+    """The diagonal panels of a pair plot: one density curve per column (per ``hue``
+    group when given), from a single stacked pass over the columns."""
+    keys = [hue] if hue else []
+    long = to_long(df, keys, cols)
+    return kde(long, "value", keys + ["variable"], grid=grid)

@@ -67,3 +67,22 @@ def test_capping_keeps_nulls_and_respects_fences(spark):
     assert capped[-1] is None
     assert all(fences[3] <= v <= fences[4] for v in capped[:-1])
     assert math.isclose(max(capped[:-1]), fences[4])
+
+
+def test_prebinned_density_is_close_to_exact(spark):
+    import numpy as np
+    rng = np.random.default_rng(1)
+    vals = rng.normal(10, 2, size=3000)
+    df = spark.createDataFrame([("g", float(v)) for v in vals], "g string, x double")
+    exact = {r["point"]: r["density"] for r in charts.kde(df, "x", ["g"], grid=50).collect()}
+    approx = {r["point"]: r["density"] for r in charts.kde(df, "x", ["g"], grid=50, prebin=2000).collect()}
+    assert exact.keys() == approx.keys()
+    assert max(abs(exact[k] - approx[k]) for k in exact) < 1e-3 * max(exact.values())
+
+
+def test_pair_diagonals_equal_single_column_densities(spark):
+    df = spark.createDataFrame([(float(i % 7), float(i % 11) * 0.5) for i in range(200)], "a double, b double")
+    diag = {(r["variable"], r["point"]): r["density"] for r in charts.pair_diagonals(df, ["a", "b"], grid=20).collect()}
+    for c in ["a", "b"]:
+        single = {r["point"]: r["density"] for r in charts.kde(df, c, [], grid=20).collect()}
+        assert all(math.isclose(diag[(c, p)], d, rel_tol=1e-12) for p, d in single.items())
