@@ -77,7 +77,8 @@ def log_reason(value: Column, toks: Column | None = None) -> Column:
             .otherwise("ok"))
 
 
-def parse_log_lines(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None) -> DataFrame:
+def parse_log_lines(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None,
+                    levels: Sequence[str] = tuple(LOG_LEVELS)) -> DataFrame:
     """Valid lines as records: ``keep`` columns, ts, level and message.
 
     A line is valid when it has at least three tokens and the third,
@@ -89,7 +90,7 @@ def parse_log_lines(df: DataFrame, value: str = "value", keep: Sequence[str] | N
     toks = ws_tokens(col(value))
     staged = df.select(*[col(c) for c in keep], toks.alias("_t"))
     level = F.upper(F.get(F.col("_t"), 2))
-    valid = staged.where((F.size("_t") >= 3) & level.isin(LOG_LEVELS))
+    valid = staged.where((F.size("_t") >= 3) & level.isin(list(levels)))
     return valid.select(
         *[col(c) for c in keep],
         parse_datetime(F.get(F.col("_t"), 0), F.get(F.col("_t"), 1)).alias("ts"),
@@ -141,7 +142,8 @@ def weather_reason(value: Column, toks: Column | None = None) -> Column:
             .otherwise("ok"))
 
 
-def parse_measurements(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None) -> DataFrame:
+def parse_measurements(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None,
+                       fields: Sequence[str] = tuple(WEATHER_FIELDS)) -> DataFrame:
     """Valid lines as typed readings: ``keep`` columns, day and the three fields.
 
     A line needs at least four tokens and tokens two to four must all be
@@ -150,11 +152,14 @@ def parse_measurements(df: DataFrame, value: str = "value", keep: Sequence[str]
     keep = list(keep) if keep is not None else [c for c in df.columns if c != value]
     toks = ws_tokens(col(value))
     staged = df.select(*[col(c) for c in keep], toks.alias("_t"))
-    nums = [F.get(F.col("_t"), i) for i in (1, 2, 3)]
-    valid = staged.where((F.size("_t") >= 4) & is_number(nums[0]) & is_number(nums[1]) & is_number(nums[2]))
+    nums = [F.get(F.col("_t"), i + 1) for i in range(len(fields))]
+    good = F.lit(True)
+    for n in nums:
+        good = good & is_number(n)
+    valid = staged.where((F.size("_t") >= len(fields) + 1) & good)
     return valid.select(
         *[col(c) for c in keep], parse_date(F.get(F.col("_t"), 0)).alias("day"),
-        *[n.cast("double").alias(f) for n, f in zip(nums, WEATHER_FIELDS)])
+        *[n.cast("double").alias(f) for n, f in zip(nums, fields)])
 
 
 def measurement_averages(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:

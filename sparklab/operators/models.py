@@ -35,6 +35,7 @@ train_test_split = random_split
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows where every one of ``cols`` is present (NaN counts as missing)."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & numeric(c).isNotNull()

@@ -43,13 +43,23 @@ def tokenize(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> Dat
     return out.select(id_col, (F.col("_i") + 1).cast("int").alias("pos"), "token")
 
 
+def default_stop_words(spark) -> DataFrame:
+    """Spark's built-in English stop list as a ``(word)`` table."""
+    from pyspark.ml.feature import StopWordsRemover
+    words = sorted({w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")})
+    return spark.createDataFrame([(w,) for w in words], "word string")
+
+
 def stop_list(lexicon: DataFrame) -> DataFrame:
     """Lower-case stop words ``(word)`` from a lexicon table with an ``is_stop`` flag."""
     return lexicon.where(F.col("is_stop")).select(F.lower("word").alias("word")).distinct()
 
 
-def remove_stop_words(toks: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Keep tokens made only of letters whose lower-cased form is not a stop word."""
+def remove_stop_words(toks: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
+    """Keep tokens made only of letters whose lower-cased form is not a stop word
+    (Spark's English list when none is given)."""
+    if stop_words is None:
+        stop_words = default_stop_words(toks.sparkSession)
     alpha = toks.where(F.col("token").rlike(ALPHA_PATTERN)).withColumn("_w", F.lower("token"))
     stops = broadcast_if_small(stop_words.select(F.col("word").alias("_w")))
     return alpha.join(stops, "_w", "left_anti").drop("_w")
@@ -145,8 +155,11 @@ def stem_lemma_diff(stems: DataFrame, lemmas: DataFrame, only_different: bool =
     return j.select("word", "stem", "lemma")
 
 
-def term_counts(docs: DataFrame, stop_words: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Raw count per (document, term) of lower-cased terms of 2+ word characters, minus stop words."""
+def term_counts(docs: DataFrame, stop_words: DataFrame | None = None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """Raw count per (document, term) of lower-cased terms of 2+ word characters, minus stop words
+    (Spark's English list when none is given)."""
+    if stop_words is None:
+        stop_words = default_stop_words(docs.sparkSession)
     t = docs.select(col(id_col).alias(id_col), F.explode(terms(col(text))).alias("term"))
     stops = broadcast_if_small(stop_words.select(F.col("word").alias("term")))
     t = t.join(stops, "term", "left_anti")

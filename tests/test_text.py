@@ -103,3 +103,8 @@ def test_histogram_auto_bins_match_numpy(spark):
     assert charts.auto_bin_count(df, "v") == len(np.histogram_bin_edges(vals, bins="auto")) - 1
     h = charts.histogram(df, "v", "auto").collect()
     assert sum(r["count"] for r in h) == len(vals)
+
+
+def test_default_stop_list_is_sparks(spark):
+    toks = spark.createDataFrame([(1, 1, "The"), (1, 2, "cats"), (1, 3, "and"), (1, 4, "dogs")], "doc_id long, pos int, token string")
+    assert [r["token"] for r in text.remove_stop_words(toks).orderBy("pos").collect()] == ["cats", "dogs"]
