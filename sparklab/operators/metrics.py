@@ -130,12 +130,18 @@ def averaged_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
                       "macro_recall", "weighted_precision", "weighted_recall")
 
 
-def classification_report(df: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """Precision, recall, F1 and support per label, then 'accuracy', 'macro avg' and 'weighted avg' rows."""
+def classification_report(df: DataFrame, actual: str, predicted: str, names: Mapping | None = None) -> DataFrame:
+    """Precision, recall, F1 and support per label, then 'accuracy', 'macro avg' and 'weighted avg' rows.
+
+    ``names`` optionally maps labels to display names (e.g. 0/1 to 'stayed'/'left')."""
     f1 = F.when(F.col("precision") + F.col("recall") == 0, F.lit(0.0)).otherwise(
         F.lit(2.0) * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
     pc = per_class_metrics(df, actual, predicted).withColumn("f1", f1)
-    per = pc.select(F.col("label").cast("string").alias("label"), "precision", "recall", "f1", "support")
+    label = F.col("label").cast("string")
+    if names:
+        mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(str(k)), F.lit(str(v)))])
+        label = F.coalesce(F.try_element_at(mapping, label), label)
+    per = pc.select(label.alias("label"), "precision", "recall", "f1", "support")
     total = F.sum("support")
     summary = pc.agg(
         F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),

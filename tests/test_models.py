@@ -114,3 +114,10 @@ def test_auto_regression_recovers_category_offsets(spark):
     assert set(coef) == {"x", "cat_b", "cat_c"}
     assert abs(coef["x"] - 3.0) < 0.05 and abs(coef["cat_b"] - 5.0) < 0.1 and abs(coef["cat_c"] + 4.0) < 0.1
     assert m.first()["r2"] > 0.99
+
+
+def test_classification_report_display_names(spark):
+    df = spark.createDataFrame([(0, 0), (1, 1), (1, 0)], "a long, p long")
+    rows = {r["label"]: r for r in metrics.classification_report(df, "a", "p", names={0: "stayed", 1: "left"}).collect()}
+    assert set(rows) == {"stayed", "left", "accuracy", "macro avg", "weighted avg"}
+    assert math.isclose(rows["left"]["recall"], 0.5) and rows["accuracy"]["support"] == 3
