@@ -148,6 +148,26 @@ def bin_equal_width(df: DataFrame, column: str, bins: int = 3, labels: Sequence[
     return out
 
 
+def bin_by_edges(df: DataFrame, column: str, edges: Sequence[float], labels: Sequence[str] | None = None,
+                 include_lowest: bool = False, bin_col: str = "bin", label_col: str = "label") -> DataFrame:
+    """Bins of caller-given edges, closed on the right: bin i is (e_i, e_{i+1}].
+
+    ``include_lowest`` also closes the first bin on the left. Values outside the
+    edges, and missing values, get NULL.
+    """
+    x = numeric(column, df)
+    edges = [float(e) for e in edges]
+    idx = F.lit(0)
+    for e in edges[1:-1]:
+        idx = idx + F.when(x > F.lit(e), 1).otherwise(0)
+    lower_ok = (x >= F.lit(edges[0])) if include_lowest else (x > F.lit(edges[0]))
+    inside = lower_ok & (x <= F.lit(edges[-1]))
+    out = df.withColumn(bin_col, F.when(inside, idx.cast("int")))
+    if labels is not None:
+        out = out.withColumn(label_col, F.element_at(F.array(*[F.lit(l) for l in labels]), F.col(bin_col) + 1))
+    return out
+
+
 def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sorted levels (as text, code-point order) with 0-based codes, per column.
 

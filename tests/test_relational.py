@@ -64,3 +64,11 @@ def test_canonical_labels_and_scaler(spark):
     train = spark.createDataFrame([(1.0,), (3.0,), (3.0,)], "x double")
     sc = features.standard_scaler(train, ["x"])
     assert math.isclose(sc.stds[0], math.sqrt(8 / 9)) and sc.means[0] == 7 / 3
+
+
+def test_bin_by_edges_is_right_closed(spark):
+    df = spark.createDataFrame([(0.0,), (5.0,), (5.5,), (18.0,), (60.0,), (61.0,), (None,)], "age double")
+    got = [(r["bin"], r["label"]) for r in features.bin_by_edges(df, "age", [0, 5, 18, 60], ["child", "teen", "adult"]).collect()]
+    assert got == [(None, None), (0, "child"), (1, "teen"), (1, "teen"), (2, "adult"), (None, None), (None, None)]
+    low = [r["bin"] for r in features.bin_by_edges(df, "age", [0, 5, 18, 60], include_lowest=True).collect()]
+    assert low[0] == 0
