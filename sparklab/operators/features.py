@@ -144,7 +144,7 @@ def bin_equal_width(df: DataFrame, column: str, bins: int = 3, labels: Sequence[
         idx = right_closed_bin(x, float(lo), float(hi), bins)
     out = df.withColumn(bin_col, idx)
     if labels is not None:
-        out = out.withColumn(label_col, F.element_at(F.array(*[F.lit(l) for l in labels]), F.col(bin_col) + 1))
+        out = out.withColumn(label_col, F.when(F.col(bin_col).isNotNull(), F.element_at(F.array(*[F.lit(l) for l in labels]), F.col(bin_col) + 1)))
     return out
 
 
@@ -164,7 +164,7 @@ def bin_by_edges(df: DataFrame, column: str, edges: Sequence[float], labels: Seq
     inside = lower_ok & (x <= F.lit(edges[-1]))
     out = df.withColumn(bin_col, F.when(inside, idx.cast("int")))
     if labels is not None:
-        out = out.withColumn(label_col, F.element_at(F.array(*[F.lit(l) for l in labels]), F.col(bin_col) + 1))
+        out = out.withColumn(label_col, F.when(F.col(bin_col).isNotNull(), F.element_at(F.array(*[F.lit(l) for l in labels]), F.col(bin_col) + 1)))
     return out
 
 

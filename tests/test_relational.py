@@ -72,3 +72,9 @@ def test_bin_by_edges_is_right_closed(spark):
     assert got == [(None, None), (0, "child"), (1, "teen"), (1, "teen"), (2, "adult"), (None, None), (None, None)]
     low = [r["bin"] for r in features.bin_by_edges(df, "age", [0, 5, 18, 60], include_lowest=True).collect()]
     assert low[0] == 0
+
+
+def test_equal_width_labels_stay_null_for_missing_values(spark):
+    df = spark.createDataFrame([(1, 0.0), (2, 3.0), (3, None), (4, 9.0)], "k long, d double")
+    got = [(r["bin"], r["label"]) for r in features.bin_equal_width(df, "d", 3, ["Low", "Medium", "High"]).orderBy("k").collect()]
+    assert got == [(0, "Low"), (0, "Low"), (None, None), (2, "High")]
