@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from sparklab.plans import deliveries, logs, passages, road_deaths, students
 
@@ -50,3 +51,29 @@ def test_no_row_at_a_time_python(spark, folder, job):
 def test_stemmer_runs_vectorised_on_the_vocabulary(spark, folder):
     plan = _plan(passages.porter_stems(spark, folder))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def _query_functions():
+    import importlib
+    import inspect
+    import pkgutil
+
+    import sparklab.plans as plans
+    out = []
+    for info in pkgutil.iter_modules(plans.__path__):
+        mod = importlib.import_module(f"sparklab.plans.{info.name}")
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            returns = inspect.signature(fn).return_annotation
+            if (fn.__module__ == mod.__name__ and params[:2] == ["spark", "data_dir"] and len(params) == 2
+                    and returns in ("DataFrame", DataFrame)):
+                out.append((f"{info.name}.{name}", fn))
+    return out
+
+
+@pytest.mark.parametrize("name,fn", _query_functions(), ids=[n for n, _ in _query_functions()])
+def test_no_row_at_a_time_python_anywhere(spark, folder, name, fn):
+    plan = _plan(fn(spark, folder))
+    assert "BatchEvalPython" not in plan
+    if "ArrowEvalPython" in plan:
+        assert name.startswith("passages.") and ("stem" in name)
