@@ -22,7 +22,8 @@ from sparklab.streaming.ingest import LOG_SCHEMA, table_source
 PASSAGE_SCHEMA = "doc_id long, source string, text string"
 
 
-def _append_updates(path: str):
+def append_updates(path: str):
+    """A ``foreachBatch`` writer that appends each batch's changed counts, tagged with its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
     return write
@@ -32,7 +33,7 @@ def run_counts(counts: DataFrame, out_dir: str, key: str) -> DataFrame:
     """Drive ``counts`` (a streaming aggregate) over all available input and return
     the current count per key from the update log."""
     updates = os.path.join(out_dir, "updates")
-    q = (counts.writeStream.outputMode("update").foreachBatch(_append_updates(updates))
+    q = (counts.writeStream.outputMode("update").foreachBatch(append_updates(updates))
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
          .trigger(availableNow=True).start())
     q.awaitTermination()

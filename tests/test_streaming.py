@@ -67,3 +67,25 @@ def test_word_stream_equals_batch(spark):
     streamed = {r["word"]: r["count"] for r in counts.run_counts(counts.word_stream(spark, src + "/*", 1), out, "word").collect()}
     batch = {r["word"]: r["count"] for r in lines.word_count(spark.createDataFrame(rows, "doc_id long, source string, text string"), "text").collect()}
     assert streamed == batch == {"dont": 1, "stop": 3, "usstyle": 1, "the": 1, "caf": 1}
+
+
+def test_word_stream_stopped_after_one_batch_resumes_exactly(spark):
+    import time
+
+    root = tempfile.mkdtemp(prefix="words-stop-")
+    src, out = os.path.join(root, "in"), os.path.join(root, "out")
+    rows = [(i, "s", f"w{i % 5} common line {i}") for i in range(60)]
+    for i in range(4):
+        spark.createDataFrame(rows[i * 15:(i + 1) * 15], "doc_id long, source string, text string").coalesce(1) \
+            .write.parquet(os.path.join(src, f"part-{i}"))
+    stream = counts.word_stream(spark, src + "/*", max_files_per_trigger=1)
+    q = (stream.writeStream.outputMode("update").foreachBatch(counts.append_updates(os.path.join(out, "updates")))
+         .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(processingTime="1 second").start())
+    deadline = time.time() + 60
+    while (q.lastProgress is None or q.lastProgress["batchId"] < 0) and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    final = {r["word"]: r["count"] for r in counts.run_counts(counts.word_stream(spark, src + "/*", 1), out, "word").collect()}
+    batch = {r["word"]: r["count"] for r in lines.word_count(
+        spark.createDataFrame(rows, "doc_id long, source string, text string"), "text").collect()}
+    assert final == batch
