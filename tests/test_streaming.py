@@ -89,3 +89,17 @@ def test_word_stream_stopped_after_one_batch_resumes_exactly(spark):
     batch = {r["word"]: r["count"] for r in lines.word_count(
         spark.createDataFrame(rows, "doc_id long, source string, text string"), "text").collect()}
     assert final == batch
+
+
+def test_ingest_picks_up_new_files_only(spark):
+    root = tempfile.mkdtemp(prefix="ingest-new-")
+    src, out = os.path.join(root, "in"), os.path.join(root, "out")
+    rows = _log_rows()
+    _write_batches(spark, rows, src, [(0, 3)])
+    first = {r["reason"]: r["lines"] for r in ingest.log_ingest(spark, src + "/*", out).collect()}
+    assert first == {"ok": 2, "too_few_tokens": 1}
+    schema = "host string, path string, line_no long, value string, received_at string"
+    spark.createDataFrame(rows[3:], schema).withColumn("received_at", F.to_timestamp_ntz("received_at")) \
+        .coalesce(1).write.parquet(os.path.join(src, "batch-1"))
+    second = {r["reason"]: r["lines"] for r in ingest.log_ingest(spark, src + "/*", out).collect()}
+    assert second == {"ok": 4, "too_few_tokens": 1, "blank": 1}
