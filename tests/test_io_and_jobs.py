@@ -86,3 +86,12 @@ def test_recommended_conf_names_the_shared_folder():
     conf = recommended_conf(64, "hdfs:///shared/checkpoints")
     assert conf["spark.checkpoint.dir"] == "hdfs:///shared/checkpoints"
     assert conf["spark.sql.shuffle.partitions"] == "128" and conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_log_dedup_rerun_adds_nothing(spark, data_root):
+    from sparklab.plans import logs
+    once = logs.first_deliveries(logs.log_lines(spark, os.path.join(data_root, "odd")))
+    twice = logs.first_deliveries(once)
+    key = lambda df: sorted(tuple(r) for r in df.collect())
+    assert key(once) == key(twice)
+    assert once.count() == once.select("host", "path", "line_no").distinct().count()
