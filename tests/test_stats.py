@@ -98,3 +98,11 @@ def test_moments_keep_precision_for_large_ids(spark):
     row = profile.describe_numeric(df, ["id"]).first()
     assert math.isclose(row["std"], float(np.std(np.array(vals) - base, ddof=1)), rel_tol=1e-9)
     assert row["mean"] == base + 1498.5
+
+
+def test_global_rank_with_fewer_rows_than_partitions(spark):
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k long, v string")
+    ranked = sorted((r["rank"], r["v"]) for r in global_rank(df, [F.col("k").asc()]).collect())
+    assert ranked == [(1, "a"), (2, "b"), (3, "c")]
+    empty = spark.createDataFrame([], "k long, v string")
+    assert global_rank(empty, [F.col("k").asc()]).count() == 0
