@@ -110,7 +110,11 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_tfidf_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
     """The whole preprocessing job: writes the token table (tag, stem, lemma), the
-    TF-IDF table and each passage's k heaviest terms, and returns the latter."""
+    TF-IDF table and each passage's k heaviest terms, and returns the latter.
+
+    The raw tokens, the vocabulary and the term counts are written first as
+    intermediate tables in the same output folder, so the corpus is tokenised
+    once and each later step restarts from a written table."""
     out_dir = out_dir or new_output_dir(spark, "text_tfidf")
     docs, lex = passages(spark, data_dir), lexicon(spark, data_dir)
     stops = text.stop_list(lex)
