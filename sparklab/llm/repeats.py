@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklab.llm.stages import stage
 from sparklab.llm.winnow import sequence_hashes, window_anchors, word_hashes
-from sparklab.sources.storage import materialize
 from sparklab.sources.tables import read_table
 
 LENGTH = 13
@@ -90,10 +90,9 @@ def _seeds(texts: DataFrame, length: int, k: int) -> DataFrame:
     digests = texts.select("doc", F.unhex(F.md5("text")).alias("digest"))
     copies = digests.join(_shared(digests, "digest"), "digest").where("doc > first_doc").select("doc", "digest")
     shared = anchors.join(_shared(anchors, "anchor"), "anchor", "left_semi")
-    return materialize(
-        shared.select("doc", "anchor", F.lit(None).cast("binary").alias("digest"))
-        .unionByName(copies.select("doc", F.lit(None).cast("bigint").alias("anchor"), "digest"))
-        .groupBy("doc").agg(F.collect_list("anchor").alias("seeds"), F.collect_set("digest").alias("copies")))
+    return (shared.select("doc", "anchor", F.lit(None).cast("binary").alias("digest"))
+            .unionByName(copies.select("doc", F.lit(None).cast("bigint").alias("anchor"), "digest"))
+            .groupBy("doc").agg(F.collect_list("anchor").alias("seeds"), F.collect_set("digest").alias("copies")))
 
 
 def _without_repeats(marked: DataFrame, length: int, id_type: str) -> DataFrame:
@@ -139,8 +138,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("doc"), "doc_id",
                         F.col("text").cast("binary").alias("text"))
-    seeds = _seeds(texts, length, anchor)
-    windows = _seeded_windows(texts.join(seeds, "doc"), length, anchor)
+    spark = docs.sparkSession
+    seeds = stage(spark, "repeat-seeds", lambda: _seeds(texts, length, anchor))
+    windows = stage(spark, "repeat-windows", lambda: _seeded_windows(texts.join(seeds, "doc"), length, anchor))
     repeats = (windows.join(_shared(windows, "window"), "window").where("doc > first_doc")
                .groupBy("doc").agg(F.collect_list("window").alias("repeats")))
     marked = texts.join(seeds.select("doc", "copies"), "doc", "left").join(repeats, "doc", "left")
