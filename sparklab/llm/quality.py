@@ -65,22 +65,30 @@ class QualityModel:
 
 def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Per feature the logarithm of its share among good texts' n-grams over that among poor ones'."""
-    good, poor = (np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y == k]), minlength=FEATURES) + 1.0 for k in (1, 0))
+    good, poor = np.ones(FEATURES), np.ones(FEATURES)
+    for found, label in zip(rows, labels):
+        (good if label else poor)[found] += 1
     return np.log(good / good.sum()) - np.log(poor / poor.sum())
 
 
-def dual_coordinate_descent(rows: list[np.ndarray], values: list[np.ndarray], labels: np.ndarray, cost: float = 1.0,
+def dual_coordinate_descent(rows: list[np.ndarray], ratios: np.ndarray, labels: np.ndarray, cost: float = 1.0,
                             rounds: int = 10) -> np.ndarray:
-    """Weights of the linear model with least hinge loss on unit rows; both classes weigh the same."""
+    """Weights of the linear model with least hinge loss on the scaled indicators; both classes weigh the same.
+
+    Each row's values are its features' ``ratios``, brought to length 1; they are made anew
+    at each visit, so memory holds the feature numbers alone.
+    """
     signs = np.where(labels == 1, 1.0, -1.0)
     costs = cost * np.where(labels == 1, 0.5 / max(1e-9, labels.mean()), 0.5 / max(1e-9, 1 - labels.mean()))
     weights, duals, rng = np.zeros(FEATURES), np.zeros(len(rows)), np.random.default_rng(3)
     for _ in range(rounds):
         for i in rng.permutation(len(rows)):
-            gradient = signs[i] * (weights[rows[i]] @ values[i]) - 1
+            values = ratios[rows[i]]
+            values /= max(1e-9, np.sqrt(values @ values))
+            gradient = signs[i] * (weights[rows[i]] @ values) - 1
             dual = min(max(duals[i] - gradient, 0.0), costs[i])
             if dual != duals[i]:
-                weights[rows[i]] += (dual - duals[i]) * signs[i] * values[i]
+                weights[rows[i]] += (dual - duals[i]) * signs[i] * values
                 duals[i] = dual
     return weights
 
@@ -114,14 +122,13 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityMo
     sample = with_labels(docs.select("doc_id", "text"), labels, label, SAMPLE).select(
         "doc_id", indices(F.col("text").cast("binary")).alias("found"), "label", "fold").toPandas().sort_values("doc_id")
     y, kept = sample["label"].to_numpy(), (sample["fold"] == 4).to_numpy()
-    rows = [np.asarray(r, np.int64) for r in sample["found"]]
+    rows = sample["found"].tolist()
     if len(set(y[~kept])) < 2:
         share = np.clip(y.mean(), 0.001, 0.999) if len(y) else 0.5
         return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), 0.0, float(np.log(share / (1 - share))))
     fitted = [r for r, k in zip(rows, kept) if not k]
     ratios = log_count_ratios(fitted, y[~kept])
-    values = [ratios[r] / max(1e-9, np.linalg.norm(ratios[r])) for r in fitted]
-    model = QualityModel(ratios, dual_coordinate_descent(fitted, values, y[~kept]), 1.0, 0.0)
+    model = QualityModel(ratios, dual_coordinate_descent(fitted, ratios, y[~kept]), 1.0, 0.0)
     curve_rows = kept if kept.any() else ~kept
     margins = np.array([model.margin(r) for r, k in zip(rows, curve_rows) if k])
     return QualityModel(ratios, model.weights, *logistic_curve(margins, y[curve_rows]))
