@@ -48,7 +48,7 @@ class _Page(HTMLParser):
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self._text: list[str] = []
-        self._linked = self._links = 0
+        self._linked = self._links = self._unread = 0
         unclosed = html.find("<!--", html.rfind("-->") + 1)
         self.feed(html if unclosed < 0 else html[:unclosed])
         self.close()
@@ -71,11 +71,14 @@ class _Page(HTMLParser):
         self.marked.append(_is_marked(tag, dict(attrs)))
         self.open.append(len(self.tags) - 1)
         self._links += tag == "a"
+        self._unread += tag in DROPPED
 
     def handle_endtag(self, tag: str) -> None:
         self._close(tag, frozenset() if tag in SCOPES else SCOPES - {tag})
 
     def handle_data(self, data: str) -> None:
+        if self._unread:
+            return
         self._text.append(data)
         if self._links:
             self._linked += len(data)
@@ -85,9 +88,11 @@ class _Page(HTMLParser):
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[depth]]
             if name == tag:
-                if any(self.tags[i] in BLOCKS or self.tags[i] in DROPPED for i in self.open[depth:]):
+                closed = [self.tags[i] for i in self.open[depth:]]
+                if not BLOCKS.isdisjoint(closed):
                     self._end_block()
-                self._links -= sum(self.tags[i] == "a" for i in self.open[depth:])
+                self._links -= closed.count("a")
+                self._unread -= sum(t in DROPPED for t in closed)
                 del self.open[depth:]
                 return
             if name in within:

@@ -114,15 +114,15 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityMo
     With fewer than two classes to learn from, every text gets their share of 1 (0.5 without labels).
     """
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def indices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([ngram_indices(t).astype(np.int32) for t in texts], dtype=object)
+            yield pd.Series([ngram_indices(t).astype(np.int32).tobytes() for t in texts], dtype=object)
 
     sample = with_labels(docs.select("doc_id", "text"), labels, label, SAMPLE).select(
         "doc_id", indices(F.col("text").cast("binary")).alias("found"), "label", "fold").toPandas().sort_values("doc_id")
     y, kept = sample["label"].to_numpy(), (sample["fold"] == 4).to_numpy()
-    rows = sample["found"].tolist()
+    rows = [np.frombuffer(r, np.int32) for r in sample["found"]]
     if len(set(y[~kept])) < 2:
         share = np.clip(y.mean(), 0.001, 0.999) if len(y) else 0.5
         return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), 0.0, float(np.log(share / (1 - share))))
