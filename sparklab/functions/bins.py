@@ -18,10 +18,13 @@ def span(lo, hi):
 def left_closed_bin(x: Column, lo: float, hi: float, bins: int) -> Column:
     """Bin of ``x`` among ``bins`` equal bins of [lo, hi]: [lower, upper), the last also closed.
 
-    Index ``min(floor((x - lo) / w), bins - 1)`` with ``w = (hi - lo) / bins``.
+    The quotient ``(x - lo) / w`` may round across an edge, so the bin it gives is
+    moved to the one whose edges (see ``edge``) do hold ``x``.
     """
     w = (hi - lo) / bins
-    return F.least(F.floor((x - F.lit(lo)) / F.lit(w)), F.lit(bins - 1)).cast("int")
+    i = F.least(F.floor((x - F.lit(lo)) / F.lit(w)), F.lit(bins - 1)).cast("int")
+    return (F.when(x < edge(lo, hi, bins, i), i - 1)
+            .when((i < bins - 1) & (x >= edge(lo, hi, bins, i + 1)), i + 1).otherwise(i))
 
 
 def edge(lo: float, hi: float, bins: int, i: Column) -> Column:

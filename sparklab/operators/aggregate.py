@@ -31,14 +31,21 @@ def _keyed(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def group_aggregate(df: DataFrame, by: Sequence[str], aggs: dict[str, tuple[str, str | None]]) -> DataFrame:
     """Named statistics per group: ``{out: (stat, column)}`` with stat in sum, mean,
-    min, max, std, count (column None counts rows)."""
+    min, max, std, median, count (column None counts rows)."""
     exprs = []
+    middles = {out: c for out, (stat, c) in aggs.items() if stat == "median"}
     for out, (stat, c) in aggs.items():
+        if stat == "median":
+            continue
         if stat == "count" and c is None:
             exprs.append(F.count(F.lit(1)).alias(out))
         else:
             exprs.append(_STATS[stat](numeric(c)).alias(out))
-    return _keyed(df, by).groupBy(*[col(b) for b in by]).agg(*exprs)
+    out = _keyed(df, by).groupBy(*[col(b) for b in by]).agg(*exprs or [F.count(F.lit(1)).alias("_rows")])
+    for name, c in middles.items():
+        median, n, _ = grouped_quantiles(df, by, [c], [0.5], [name])
+        out = out.join(small_frame_broadcast(median.drop("variable"), n), list(by), "left")
+    return out.select(*[col(b) for b in by], *[col(name) for name in aggs])
 
 
 def grouped_quantiles(df: DataFrame, by: Sequence[str], cols: Sequence[str], probs: Sequence[float],
@@ -93,9 +100,9 @@ def event_rate(df: DataFrame, outcome: str, by: Sequence[str] = ()) -> DataFrame
 
 
 def cross_counts(df: DataFrame, x: str, hue: str | None = None) -> DataFrame:
-    """Row counts per (x, hue) combination that occurs."""
-    keys = [col(x)] + ([col(hue)] if hue else [])
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    """Row counts per (x, hue) combination that occurs; rows without one of them are left out."""
+    keys = [x] + ([hue] if hue else [])
+    return _keyed(df, keys).groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("count"))
 
 
 def pivot_wide(df: DataFrame, index: Sequence[str], columns: str, values: str, levels: Sequence,

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from sparklab.functions.columns import col, numeric
+from sparklab.functions.columns import col, is_integral_type, numeric, numeric_columns
 from sparklab.functions.stats import column_quantiles
 
 
@@ -74,26 +75,33 @@ def medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
 
 
 def impute_values(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Fill NULLs (and NaN) of each column with a literal, keeping the column's type."""
+    """Fill NULLs (and NaN) of each column with a literal, keeping the column's type.
+
+    An integer column becomes double if its fill value is a float, so no fraction is lost.
+    """
     out = {}
     for c, v in values.items():
         if v is None:
             continue
         dt = df.schema[c].dataType
         x = col(c)
-        if dt.typeName() in ("double", "float"):
+        if isinstance(v, float) and is_integral_type(dt):
+            x, dt = x.cast("double"), DoubleType()
+        elif dt.typeName() in ("double", "float"):
             x = F.when(~F.isnan(x), x)
         out[c] = F.coalesce(x, F.lit(v).cast(dt))
     return df.withColumns(out) if out else df
 
 
-def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill each column's NULLs with its interpolated median."""
+def impute_median(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Fill each column's NULLs with its interpolated median; all numeric columns by default."""
+    cols = numeric_columns(df) if cols is None else cols
     return impute_values(df, medians(df, cols))
 
 
-def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill each column's NULLs with its mean."""
+def impute_mean(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Fill each column's NULLs with its mean; all numeric columns by default."""
+    cols = numeric_columns(df) if cols is None else cols
     row = df.agg(*[F.avg(numeric(c)).alias(c) for c in cols]).first()
     return impute_values(df, {c: row[c] for c in cols})
 

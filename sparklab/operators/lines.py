@@ -22,7 +22,7 @@ LOG_LEVELS = ["INFO", "WARN", "ERROR", "DEBUG"]
 WEATHER_FIELDS = ["temperature", "dew_point", "wind_speed"]
 
 _DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_TIME = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TIME = r"^([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 
 def _fixed(token: Column, start: int, length: int) -> Column:

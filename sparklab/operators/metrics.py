@@ -14,8 +14,6 @@ from pyspark.sql import types as T
 
 from sparklab.functions.columns import col
 
-LABEL_LIMIT = 10_000
-
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den, 0 when the denominator is 0."""
@@ -66,23 +64,20 @@ def confusion_counts(df: DataFrame, actual: str, predicted: str) -> DataFrame:
 def confusion_matrix(df: DataFrame, actual: str, predicted: str, labels: Sequence | None = None) -> DataFrame:
     """Counts of actual x predicted over all label pairs, zero cells included.
 
-    Labels default to the union of the actual and predicted values; the
-    occurring pairs are aggregated first (bounded by labels^2), then laid on
-    the full label grid.
+    Labels default to the union of the actual and predicted values. The occurring pairs are
+    counted first, then laid on the grid of labels, which is the size of the result.
     """
-    counts = confusion_counts(df, actual, predicted).limit(LABEL_LIMIT + 1).collect()
-    if len(counts) > LABEL_LIMIT:
-        raise ValueError(f"more than {LABEL_LIMIT} (actual, predicted) pairs; too many labels for a confusion matrix")
-    if labels is None:
-        labels = sorted({r["actual"] for r in counts} | {r["predicted"] for r in counts}, key=lambda v: (v is None, v))
-    if len(labels) > LABEL_LIMIT:
-        raise ValueError(f"{len(labels)} labels exceed the limit of {LABEL_LIMIT}")
-    cells = {(r["actual"], r["predicted"]): r["count"] for r in counts}
     dtype = df.schema[actual].dataType
-    schema = T.StructType([T.StructField("actual", dtype), T.StructField("predicted", dtype),
-                           T.StructField("count", T.LongType(), False)])
-    rows = [(a, p, int(cells.get((a, p), 0))) for a in labels for p in labels]
-    return df.sparkSession.createDataFrame(rows, schema)
+    counts = confusion_counts(df, actual, predicted).withColumn("predicted", F.col("predicted").cast(dtype))
+    if labels is None:
+        known = counts.select(F.col("actual").alias("label")).union(counts.select("predicted")).distinct()
+    else:
+        known = df.sparkSession.createDataFrame([(v,) for v in labels], T.StructType([T.StructField("label", dtype)]))
+    grid = known.select(F.col("label").alias("a")).crossJoin(known.select(F.col("label").alias("p")))
+    same = F.col("a").eqNullSafe(F.col("actual")) & F.col("p").eqNullSafe(F.col("predicted"))
+    return (grid.join(counts, same, "left")
+            .select(F.col("a").alias("actual"), F.col("p").alias("predicted"), F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+            .orderBy(F.asc_nulls_last("actual"), F.asc_nulls_last("predicted")))
 
 
 def binary_metrics(df: DataFrame, actual: str, predicted: str, positive=1) -> DataFrame:

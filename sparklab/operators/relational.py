@@ -82,14 +82,14 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 
 
 def top_groups(df: DataFrame, by: str, value: str, k: int) -> DataFrame:
-    """The ``k`` groups with the largest total, ties by key."""
-    totals = df.groupBy(col(by)).agg(F.sum(col(value)).alias("total"))
+    """The ``k`` groups with the largest total, ties by key; rows without a group are left out."""
+    totals = df.where(col(by).isNotNull()).groupBy(col(by)).agg(F.sum(col(value)).alias("total"))
     return top_k(totals, [F.col("total").desc_nulls_last(), col(by).asc()], k)
 
 
 def argmax_group(df: DataFrame, by: str, value: str) -> DataFrame:
-    """The group with the largest total and that total; the smallest key wins a tie."""
-    totals = df.groupBy(col(by)).agg(F.sum(col(value)).alias("total"))
+    """The group with the largest total and that total; the smallest key wins a tie, no key is no group."""
+    totals = df.where(col(by).isNotNull()).groupBy(col(by)).agg(F.sum(col(value)).alias("total"))
     return totals.orderBy(F.col("total").desc_nulls_last(), col(by).asc()).limit(1)
 
 

@@ -110,7 +110,7 @@ def _bins_sql(x: str, bins: int, table: str = "deliveries", where: str = "TRUE")
 
 DELIVERY_TIME_HISTOGRAM_SQL = f"""
 WITH r AS {_bins_sql("delivery_time_min", 30)},
-c AS (SELECT least(floor((delivery_time_min - lo) / w), 29)::INTEGER AS bin, count(*) AS n
+c AS (SELECT len(list_filter(range(1, 30), lambda j: lo + j * w <= delivery_time_min))::INTEGER AS bin, count(*) AS n
       FROM deliveries, r WHERE delivery_time_min IS NOT NULL GROUP BY 1)
 SELECT b.i::INTEGER AS bin, lo + b.i * w AS lower, lo + (b.i + 1) * w AS upper, coalesce(c.n, 0) AS count
 FROM range(30) AS b(i) CROSS JOIN r LEFT JOIN c ON c.bin = b.i
@@ -119,8 +119,8 @@ FROM range(30) AS b(i) CROSS JOIN r LEFT JOIN c ON c.bin = b.i
 DISTANCE_TIME_SCATTER_SQL = f"""
 WITH rx AS {_bins_sql("distance_km", 50, where="distance_km IS NOT NULL AND delivery_time_min IS NOT NULL")},
 ry AS {_bins_sql("delivery_time_min", 50, where="distance_km IS NOT NULL AND delivery_time_min IS NOT NULL")}
-SELECT least(floor((distance_km - rx.lo) / rx.w), 49)::INTEGER AS xbin,
-       least(floor((delivery_time_min - ry.lo) / ry.w), 49)::INTEGER AS ybin,
+SELECT len(list_filter(range(1, 50), lambda j: rx.lo + j * rx.w <= distance_km))::INTEGER AS xbin,
+       len(list_filter(range(1, 50), lambda j: ry.lo + j * ry.w <= delivery_time_min))::INTEGER AS ybin,
        count(*) AS count, avg(distance_km) AS mean_x, avg(delivery_time_min) AS mean_y
 FROM deliveries, rx, ry WHERE distance_km IS NOT NULL AND delivery_time_min IS NOT NULL GROUP BY 1, 2
 """

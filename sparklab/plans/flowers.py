@@ -53,7 +53,7 @@ WITH r AS (SELECT lo, hi, (hi - lo) / 20 AS w FROM (
     SELECT CASE WHEN min(petal_length) = max(petal_length) THEN min(petal_length) - 0.5 ELSE min(petal_length) END AS lo,
            CASE WHEN min(petal_length) = max(petal_length) THEN max(petal_length) + 0.5 ELSE max(petal_length) END AS hi
     FROM flowers WHERE petal_length IS NOT NULL)),
-c AS (SELECT species, least(floor((petal_length - lo) / w), 19)::INTEGER AS bin, count(*) AS n
+c AS (SELECT species, len(list_filter(range(1, 20), lambda j: lo + j * w <= petal_length))::INTEGER AS bin, count(*) AS n
       FROM flowers, r WHERE petal_length IS NOT NULL AND species IS NOT NULL GROUP BY 1, 2),
 g AS (SELECT s.species, b.i::INTEGER AS bin, coalesce(c.n, 0) AS count
       FROM (SELECT DISTINCT species FROM flowers WHERE petal_length IS NOT NULL AND species IS NOT NULL) s
@@ -89,8 +89,8 @@ FLOWER_PAIR_GRID_SQL = "WITH r AS (SELECT " + ", ".join(
     f"CASE WHEN min({m}) = max({m}) THEN min({m}) - 0.5 ELSE min({m}) END AS {m}_lo, "
     f"CASE WHEN min({m}) = max({m}) THEN max({m}) + 0.5 ELSE max({m}) END AS {m}_hi"
     for m in MEASURES) + " FROM flowers)\n" + "\nUNION ALL\n".join(
-    f"SELECT '{a}' AS var_x, '{b}' AS var_y, least(floor(({a} - {a}_lo) / (({a}_hi - {a}_lo) / 20)), 19)::INTEGER AS xbin, "
-    f"least(floor(({b} - {b}_lo) / (({b}_hi - {b}_lo) / 20)), 19)::INTEGER AS ybin, count(*) AS count "
+    f"SELECT '{a}' AS var_x, '{b}' AS var_y, len(list_filter(range(1, 20), lambda j: {a}_lo + j * (({a}_hi - {a}_lo) / 20) <= {a}))::INTEGER AS xbin, "
+    f"len(list_filter(range(1, 20), lambda j: {b}_lo + j * (({b}_hi - {b}_lo) / 20) <= {b}))::INTEGER AS ybin, count(*) AS count "
     f"FROM flowers, r WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY 1, 2, 3, 4"
     for i, a in enumerate(MEASURES) for b in MEASURES[i + 1:])
 

@@ -194,7 +194,7 @@ WITH s AS (SELECT count(fare) AS n, min(fare) AS lo, max(fare) AS hi, quantile_c
 w AS (SELECT *, least(greatest(2 * (q3 - q1) * pow(n, -1.0 / 3), (hi - lo) / sqrt(n) / 2), (hi - lo) / (log2(n) + 1)) AS bw FROM s),
 b AS (SELECT CASE WHEN hi = lo THEN lo - 0.5 ELSE lo END AS lo, CASE WHEN hi = lo THEN hi + 0.5 ELSE hi END AS hi,
              CASE WHEN hi = lo OR bw <= 0 THEN 1 ELSE ceil((hi - lo) / bw)::INTEGER END AS k FROM w),
-c AS (SELECT least(floor((fare - lo) / ((hi - lo) / k)), k - 1)::INTEGER AS bin, count(*) AS n
+c AS (SELECT len(list_filter(range(1, k), lambda j: lo + j * ((hi - lo) / k) <= fare))::INTEGER AS bin, count(*) AS n
       FROM passengers, b WHERE fare IS NOT NULL GROUP BY 1)
 SELECT g.i::INTEGER AS bin, lo + g.i * (hi - lo) / k AS lower, lo + (g.i + 1) * (hi - lo) / k AS upper, coalesce(c.n, 0) AS count
 FROM b, range((SELECT k FROM b)) AS g(i) LEFT JOIN c ON c.bin = g.i

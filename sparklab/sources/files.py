@@ -17,14 +17,17 @@ def _nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a comma-separated file with a header row; an empty field is missing.
 
+    Quoted fields may hold line breaks, for which each file is read by one task; with
+    ``line_breaks=False`` large files are split, but every line must be a record.
+
     Without a schema the types are inferred (one extra pass over the file);
     production jobs should pass one. NaN readings become NULL so that
     statistics skip them.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -33,9 +36,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write ``df`` as CSV part files with a header; text is written as is."""
+    """Write ``df`` as CSV part files with a header; quotes in text are doubled, as ``read_csv`` expects."""
     (df.write.mode(mode)
-     .option("header", True)
+     .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
