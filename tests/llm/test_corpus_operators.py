@@ -171,3 +171,28 @@ def test_classifiers_hold_out_accuracy(spark, classify, label):
     assert len(got) == 402 and all(0 <= r["score"] <= 1 for r in got)
     assert sum(r["predicted"] == value[r["doc_id"]] for r in held) >= 0.95 * len(held)
     assert classify(docs, labels.limit(0), 0.5).count() == 402
+
+
+CLASHING = ["row", "key", "text_key", "digest", "hash", "fp", "id", "doc", "anchor", "window", "prefix", "depth", "score",
+            "features", "label", "fold", "value", "factor", "draw", "group_fp", "root", "node", "Total.x"]
+
+
+@pytest.mark.parametrize("n_rows", [0, 12])
+def test_documents_with_clashing_columns_or_without_rows(spark, n_rows):
+    # Made-up rows; the extra columns are called like those that operators work with.
+    rows = [(i, "one two three four five six seven eight nine ten eleven" if i % 3 else None, "en", None, i, *["x"] * len(CLASHING))
+            for i in range(n_rows)]
+    docs = spark.createDataFrame(rows, DOCS + "".join(f", `{c}` string" for c in CLASHING))
+    items = spark.createDataFrame([(1, "some other words")], "item_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(12)], "doc_id long, quality int, toxic int")
+    for out in (simhash.document_groups(docs), repeats.remove_repeats(docs), contamination.contamination_report(docs, items),
+                contamination.contamination_report(docs, items.limit(0)), pii.find_personal_data(docs),
+                toxicity.scores(docs, labels), quality.scores(docs, labels, 0.3), sharding.assign_shards(docs, 50)):
+        assert out.count() == n_rows
+    assert contamination.without_contaminated(docs, items).columns == docs.columns
+    assert contamination.without_contaminated(docs, items).count() == n_rows
+    assert toxicity.without_toxic(docs, labels.limit(0)).columns == docs.columns
+    assert simhash.one_per_group(docs).count() == min(n_rows, 2)
+    assert set(docs.columns) <= set(mixing.sample_to_targets(docs).columns)
+    assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>, key string")).count() == 0
+    assert html_text.page_texts(spark.createDataFrame([], "page_id long, url string, html string, text string")).count() == 0
