@@ -87,16 +87,17 @@ def parse_log_lines(df: DataFrame, value: str = "value", keep: Sequence[str] | N
     joined by single spaces.
     """
     keep = list(keep) if keep is not None else [c for c in df.columns if c != value]
-    toks = ws_tokens(col(value))
-    staged = df.select(*[col(c) for c in keep], toks.alias("_t"))
-    level = F.upper(F.get(F.col("_t"), 2))
-    valid = staged.where((F.size("_t") >= 3) & level.isin(list(levels)))
-    return valid.select(
-        *[col(c) for c in keep],
-        parse_datetime(F.get(F.col("_t"), 0), F.get(F.col("_t"), 1)).alias("ts"),
-        level.alias("level"),
-        F.array_join(F.slice(F.col("_t"), 4, F.greatest(F.size("_t") - 3, F.lit(1))), " ").alias("message"),
-    ).withColumn("message", F.coalesce(F.col("message"), F.lit("")))
+    staged = df.select(*[col(c) for c in keep], ws_tokens(col(value)).alias("_t"))
+    fields = log_fields(F.col("_t"))
+    valid = staged.where((F.size("_t") >= 3) & fields["level"].isin(list(levels)))
+    return valid.select(*[col(c) for c in keep], *[x.alias(name) for name, x in fields.items()])
+
+
+def log_fields(toks: Column) -> dict[str, Column]:
+    """ts, level and message of a valid line's tokens."""
+    message = F.array_join(F.slice(toks, 4, F.greatest(F.size(toks) - 3, F.lit(1))), " ")
+    return {"ts": parse_datetime(F.get(toks, 0), F.get(toks, 1)), "level": F.upper(F.get(toks, 2)),
+            "message": F.coalesce(message, F.lit(""))}
 
 
 def log_level_counts(records: DataFrame, digits: int = 1) -> DataFrame:
@@ -157,9 +158,12 @@ def parse_measurements(df: DataFrame, value: str = "value", keep: Sequence[str]
     for n in nums:
         good = good & is_number(n)
     valid = staged.where((F.size("_t") >= len(fields) + 1) & good)
-    return valid.select(
-        *[col(c) for c in keep], parse_date(F.get(F.col("_t"), 0)).alias("day"),
-        *[n.cast("double").alias(f) for n, f in zip(nums, fields)])
+    return valid.select(*[col(c) for c in keep], *[x.alias(name) for name, x in weather_fields(F.col("_t"), fields).items()])
+
+
+def weather_fields(toks: Column, fields: Sequence[str] = tuple(WEATHER_FIELDS)) -> dict[str, Column]:
+    """The day and the measured fields of a valid line's tokens."""
+    return {"day": parse_date(F.get(toks, 0)), **{f: F.get(toks, i + 1).try_cast("double") for i, f in enumerate(fields)}}
 
 
 def measurement_averages(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparklab.operators import lines
 from sparklab.sources import new_output_dir, read_key_values, read_table, write_key_values
+from sparklab.sources.storage import write_next_version
 
 IDENTITY = ["host", "path", "line_no"]
 
@@ -48,14 +49,16 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
 
 
 def log_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each line of each host file once, with its first arrival; written as a table.
+    """Store each line of each host file once, with its first arrival.
 
-    Re-running over the stored table adds nothing: it already holds one row per identity.
+    A further run with the same ``out_dir`` merges its lines with those stored there, so running
+    again over the same lines adds nothing.
     """
     out_dir = out_dir or new_output_dir(spark, "log_line_dedup")
-    path = os.path.join(out_dir, "log_lines_once")
-    first_deliveries(log_lines(spark, data_dir)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*IDENTITY, "value", "received_at")
+    columns = [*IDENTITY, "value", "received_at"]
+    raw = log_lines(spark, data_dir).select(*columns)
+    merged = lambda stored: first_deliveries(raw if stored is None else stored.unionByName(raw))
+    return write_next_version(spark, os.path.join(out_dir, "log_lines_once"), merged).select(*columns)
 
 
 def _distinct_valid(raw: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparklab.operators import aggregate, relational
 from sparklab.sources import new_output_dir, read_table
+from sparklab.sources.storage import write_next_version
 
 KEYS = ["region_id", "year"]
 YEARS = list(range(2015, 2024))
@@ -38,19 +39,15 @@ def upsert_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_reports(rows)
 
 
-def road_deaths_latest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             current: str | None = None) -> DataFrame:
-    """Upsert the reports table into the current panel and write the new version.
+def road_deaths_latest_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the reports table into the panel kept in ``out_dir`` and write its new version.
 
-    ``current`` is the folder of the previous version (none for a first run).
     Merging is idempotent and order-free: a rerun of the same reports, or the
     reports split into batches and merged one by one, yields the same panel.
     """
     out_dir = out_dir or new_output_dir(spark, "road_deaths_merge")
-    previous = spark.read.parquet(current) if current else None
-    path = os.path.join(out_dir, "panel")
-    upsert_latest(previous, road_deaths(spark, data_dir)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    reports = road_deaths(spark, data_dir)
+    return write_next_version(spark, os.path.join(out_dir, "panel"), lambda panel: upsert_latest(panel, reports))
 
 
 def region_totals(latest: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ job never overwrites or deletes anything it did not make in the same run.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,6 +39,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_root(spark)
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what lies in ``folder``, in any store that Spark can reach; empty if there is no such folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+
+def write_next_version(spark: SparkSession, folder: str, merged: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Maintain a table as numbered versions in ``folder``: pass the newest complete one to ``merged``
+    (None on the first run), write its result as the next version and return that.
+
+    Earlier versions stay as they are, so readers aren't disturbed and a run that
+    stops half way leaves the newest complete version in force.
+    """
+    versions = [name for name in entries(spark, folder) if name.startswith("version-")]
+    complete = [v for v in versions if "_SUCCESS" in entries(spark, f"{folder}/{v}")]
+    number = int(versions[-1].removeprefix("version-")) + 1 if versions else 1
+    path = f"{folder}/version-{number:09d}"
+    merged(spark.read.parquet(f"{folder}/{complete[-1]}") if complete else None).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 

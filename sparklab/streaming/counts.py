@@ -1,6 +1,6 @@
 """Running counts over lines arriving as a stream.
 
-The counts are a stateful streaming aggregate in update mode. Each
+Word counts are a stateful streaming aggregate in update mode. Each
 micro-batch appends its changed counts, tagged with the batch id, to the
 output table; a word's current count is the one from its latest batch. A
 batch replayed after a failure appends the same rows again, so the result is
@@ -14,14 +14,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklab.functions.text import word_count_words
+from sparklab.functions.text import word_count_words, ws_tokens
 from sparklab.operators import lines
 from sparklab.sources import new_output_dir
-from sparklab.streaming.ingest import LOG_SCHEMA, table_source
+from sparklab.sources.storage import write_next_version
 
+LOG_SCHEMA = "host string, path string, line_no long, value string, received_at timestamp_ntz"
+#: What identifies a log line.
+LINE = ["host", "path", "line_no"]
 PASSAGE_SCHEMA = "doc_id long, source string, text string"
 
 
+def table_source(data_dir: str, name: str) -> str:
+    """Stream source path for the table file ``<name>.parquet`` of a data folder.
+
+    A file source watches a folder or a glob pattern; a one-file table is
+    named as a one-element glob so that new files can join it later.
+    """
+    return os.path.join(data_dir, "{" + name + ".parquet}")
+
+
 def append_updates(path: str):
     """A ``foreachBatch`` writer that appends each batch's changed counts, tagged with its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -46,18 +58,35 @@ def current_counts(spark: SparkSession, updates: str, key: str) -> DataFrame:
     return latest
 
 
-def log_level_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct valid lines per level as a streaming aggregate.
+def append_first_deliveries(path: str):
+    """A ``foreachBatch`` writer that appends each batch's earliest delivery of every line, with its level."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        toks = ws_tokens(F.col("value"))
+        first = lines.first_arrivals(batch.select(*LINE, "value", "received_at"), LINE, "received_at")
+        first.withColumn("level", F.when(lines.log_reason(F.col("value"), toks) == "ok", F.upper(F.get(toks, 2)))) \
+            .write.mode("append").parquet(path)
+    return write
+
+
+def count_log_levels(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid lines per level over all log files that have arrived at ``source`` so far.
 
-    A line's identity (host, path, line_no) is kept in the de-duplication
-    state, so a re-delivered line, however late, is not counted again.
+    A line may be delivered several times, in any order and with different texts; its
+    earliest delivery (then the smallest text) decides. Deliveries are stored as they come, and
+    the smallest one of a line doesn't depend on their order or on a batch being stored
+    again after a stop. So the stream itself needs no state, however late lines are.
     """
+    stored = os.path.join(out_dir, "deliveries")
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source)
-    valid = lines.parse_log_lines(raw.select("host", "path", "line_no", "value"), keep=["host", "path", "line_no"])
-    return valid.dropDuplicates(["host", "path", "line_no"]).groupBy("level").agg(F.count(F.lit(1)).alias("count"))
+    q = (reader.parquet(source).writeStream.foreachBatch(append_first_deliveries(stored))
+         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    first = lines.first_arrivals(spark.read.schema(f"{LOG_SCHEMA}, level string").parquet(stored), LINE, "received_at")
+    counts = first.where("level IS NOT NULL").groupBy("level").agg(F.count(F.lit(1)).alias("count"))
+    return write_next_version(spark, os.path.join(out_dir, "level_counts"), lambda _: counts)
 
 
 def word_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,8 +102,7 @@ def word_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 def log_level_counts_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Level counts maintained over the log lines read as a stream."""
     out_dir = out_dir or new_output_dir(spark, "log_level_stream")
-    counts = log_level_stream(spark, table_source(data_dir, "log_lines"))
-    return run_counts(counts, out_dir, "level").select("level", "count")
+    return count_log_levels(spark, table_source(data_dir, "log_lines"), out_dir).select("level", "count")
 
 
 def word_count_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,12 +115,11 @@ def word_count_streaming(spark: SparkSession, data_dir: str, out_dir: str | None
 # --- SQL statements of the final counts, over ``log_lines`` and ``passages`` views (used as test oracles) ---
 
 LOG_LEVEL_STREAM_SQL = r"""
-WITH t AS (
-  SELECT *, CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '[ \t\n\r\f\v]+') END AS tok
-  FROM (SELECT *, regexp_replace(value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS s FROM log_lines)),
-v AS (SELECT DISTINCT host, path, line_no, upper(tok[3]) AS level FROM t
-      WHERE len(tok) >= 3 AND upper(tok[3]) IN ('INFO', 'WARN', 'ERROR', 'DEBUG'))
-SELECT level, count(*) AS count FROM v GROUP BY level
+WITH f AS (SELECT arg_min(value, (received_at, value)) AS value FROM log_lines GROUP BY host, path, line_no),
+t AS (SELECT CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '[ \t\n\r\f\v]+') END AS tok
+      FROM (SELECT regexp_replace(value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS s FROM f))
+SELECT upper(tok[3]) AS level, count(*) AS count FROM t
+WHERE len(tok) >= 3 AND upper(tok[3]) IN ('INFO', 'WARN', 'ERROR', 'DEBUG') GROUP BY 1
 """
 
 WORD_COUNT_STREAM_SQL = r"""

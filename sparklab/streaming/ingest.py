@@ -1,84 +1,90 @@
 """Restartable ingest of raw lines into a typed table and a quarantine table.
 
-Two streaming queries read the same source folder: one appends parsed 'ok'
-lines to the typed table, the other appends rejected lines with their reason
-to the quarantine table. Both use Spark's file sink, whose commit log makes
-each micro-batch land exactly once; the file source remembers which input
-files were taken, so a rerun ingests only new files.
+Each run takes the rows of the source that aren't stored yet, parses them once and appends
+them in one write: valid lines as typed records, the others with the reason for which they
+were rejected. What is new is decided row by row, by a digest of the whole row, not by file
+name. Rows added to a file that was read before are therefore found, and a run after a stop
+completes what is missing and stores nothing twice. Rows that occur several times in the
+source are stored as often.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklab.functions.joins import broadcast_if_small
 from sparklab.functions.text import ws_tokens
 from sparklab.operators import lines
 from sparklab.sources import new_output_dir
+from sparklab.sources.storage import entries, materialize
+from sparklab.sources.tables import read_table
 
+RECORDS, QUARANTINE = "records", "quarantine"
+_DIGEST = "row_digest"
 
-def table_source(data_dir: str, name: str) -> str:
-    """Stream source path for the table file ``<name>.parquet`` of a data folder.
 
-    A file source watches a folder or a glob pattern; a one-file table is
-    named as a one-element glob so that new files can join it later.
-    """
-    return os.path.join(data_dir, "{" + name + ".parquet}")
+def _with_digest(raw: DataFrame) -> DataFrame:
+    whole_row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return raw.withColumn(_DIGEST, F.unhex(F.md5(whole_row)))
+
 
+def not_stored(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``raw`` beyond those in ``stored``, each as often as it is missing there.
 
-def _run(stream: DataFrame, path: str, checkpoint: str) -> None:
-    q = (stream.writeStream.format("parquet").option("path", path)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    Only digests are shuffled to find them, and the rows themselves just for what is new.
+    """
+    missing = materialize(
+        raw.select(_DIGEST, F.lit(1).alias("n")).unionByName(stored.select(_DIGEST, F.lit(-1).alias("n")))
+        .groupBy(_DIGEST).agg(F.sum("n").alias("missing")).where("missing > 0"))
+    return (raw.join(broadcast_if_small(missing), _DIGEST).dropDuplicates([_DIGEST])
+            .withColumn("missing", F.explode(F.sequence(F.lit(1), F.col("missing")))).drop("missing"))
 
 
-def ingest(spark: SparkSession, source: str, schema: str, reason_of, parse, out_dir: str,
-           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the files under ``source`` into ``out_dir``/records and ``out_dir``/quarantine;
-    return the line count per reason over everything ingested so far."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source)
-    labelled = (raw.withColumn("_t", ws_tokens(F.col("value")))
-                .withColumn("reason", reason_of(F.col("value"), F.col("_t"))).drop("_t"))
-    records, quarantine = os.path.join(out_dir, "records"), os.path.join(out_dir, "quarantine")
-    _run(parse(labelled.where(F.col("reason") == "ok").drop("reason")), records,
-         os.path.join(out_dir, "_checkpoints", "records"))
-    _run(labelled.where(F.col("reason") != "ok"), quarantine, os.path.join(out_dir, "_checkpoints", "quarantine"))
-    return outcome_counts(spark, out_dir)
+def ingest(raw: DataFrame, reason_of: Callable[[Column, Column], Column], fields_of: Callable[[Column], dict[str, Column]],
+           out_dir: str) -> DataFrame:
+    """Add the new rows of ``raw``, whose lines are in ``value``, to the tables in ``out_dir``; return
+    the line count per reason over everything ingested so far."""
+    spark = raw.sparkSession
+    new = _with_digest(raw)
+    if any(name.startswith("table=") for name in entries(spark, out_dir)):
+        new = not_stored(new, spark.read.parquet(out_dir))
+    split = new.withColumn("tokens", ws_tokens(F.col("value"))).withColumn("reason", reason_of(F.col("value"), F.col("tokens")))
+    ok = F.col("reason") == "ok"
+    fields = {name: F.when(ok, x) for name, x in fields_of(F.col("tokens")).items()}
+    tables = split.withColumns({**fields, "value": F.when(~ok, F.col("value")),
+                                "table": F.when(ok, RECORDS).otherwise(QUARANTINE)}).drop("tokens")
+    tables.write.mode("append").partitionBy("table").parquet(out_dir)
+    return spark.read.schema(tables.schema).parquet(out_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def outcome_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    ok = spark.read.parquet(os.path.join(out_dir, "records")).select(F.lit("ok").alias("reason"))
-    bad = spark.read.parquet(os.path.join(out_dir, "quarantine")).select("reason")
-    return ok.unionByName(bad).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+def records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed table: one row per valid line, without the raw text."""
+    return spark.read.parquet(out_dir).where(F.col("table") == RECORDS).drop("table", "reason", "value", _DIGEST)
 
 
-LOG_SCHEMA = "host string, path string, line_no long, value string, received_at timestamp_ntz"
-WEATHER_SCHEMA = "station string, line_no long, value string"
+def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected lines as they came, with their reason; the typed columns are NULL."""
+    return spark.read.parquet(out_dir).where(F.col("table") == QUARANTINE).drop("table", _DIGEST)
 
 
-def log_ingest(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    parse = lambda df: lines.parse_log_lines(df, keep=["host", "path", "line_no", "received_at"])
-    return ingest(spark, source, LOG_SCHEMA, lines.log_reason, parse, out_dir, max_files_per_trigger)
+def log_ingest(raw: DataFrame, out_dir: str) -> DataFrame:
+    columns = raw.select("host", "path", "line_no", "value", "received_at")
+    return ingest(columns, lines.log_reason, lines.log_fields, out_dir)
 
 
-def weather_ingest(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    parse = lambda df: lines.parse_measurements(df, keep=["station", "line_no"])
-    return ingest(spark, source, WEATHER_SCHEMA, lines.weather_reason, parse, out_dir, max_files_per_trigger)
+def weather_ingest(raw: DataFrame, out_dir: str) -> DataFrame:
+    return ingest(raw.select("station", "line_no", "value"), lines.weather_reason, lines.weather_fields, out_dir)
 
 
 def log_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the raw log lines table into typed records and a quarantine; counts per outcome."""
-    out_dir = out_dir or new_output_dir(spark, "log_ingest")
-    return log_ingest(spark, table_source(data_dir, "log_lines"), out_dir)
+    return log_ingest(read_table(spark, data_dir, "log_lines"), out_dir or new_output_dir(spark, "log_ingest"))
 
 
 def weather_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the raw weather lines table into typed readings and a quarantine; counts per outcome."""
-    out_dir = out_dir or new_output_dir(spark, "weather_ingest")
-    return weather_ingest(spark, table_source(data_dir, "weather_lines"), out_dir)
+    return weather_ingest(read_table(spark, data_dir, "weather_lines"), out_dir or new_output_dir(spark, "weather_ingest"))

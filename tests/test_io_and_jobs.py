@@ -95,3 +95,23 @@ def test_log_dedup_rerun_adds_nothing(spark, data_root):
     key = lambda df: sorted(tuple(r) for r in df.collect())
     assert key(once) == key(twice)
     assert once.count() == once.select("host", "path", "line_no").distinct().count()
+
+
+def test_merge_jobs_run_again_into_the_same_folder(spark, data_root):
+    from sparklab.plans import logs
+    key = lambda df: sorted(map(str, df.collect()))
+    for job in (logs.log_line_dedup, road_deaths.road_deaths_latest_merge):
+        out = tempfile.mkdtemp(prefix="merge-")
+        first, second = (key(job(spark, os.path.join(data_root, "sf0.001"), out)) for _ in range(2))
+        assert first and first == second
+
+
+def test_a_late_revision_replaces_the_stored_row(spark):
+    import datetime as dt
+    schema = "region_id long, year long, region string, accidents long, deaths long, reported_at timestamp_ntz"
+    out = tempfile.mkdtemp(prefix="panel-")
+    for deaths, day in ((5, 2), (9, 7), (4, 1)):
+        folder = tempfile.mkdtemp(prefix="reports-")
+        spark.createDataFrame([(1, 2020, "A", 10, deaths, dt.datetime(2024, 1, day))], schema).write.parquet(folder + "/road_deaths.parquet")
+        panel = road_deaths.road_deaths_latest_merge(spark, folder, out).collect()
+    assert [r["deaths"] for r in panel] == [9]

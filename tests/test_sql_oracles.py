@@ -13,6 +13,7 @@ from sparklab.plans import (
     weather, wines,
 )
 from sparklab.operators import lines
+from sparklab.streaming import counts, ingest
 
 CASES = [
     (students.student_numeric_describe, students.STUDENT_NUMERIC_DESCRIBE_SQL),
@@ -85,6 +86,10 @@ CASES = [
     (weather.weather_averages_by_station, weather.WEATHER_AVERAGES_BY_STATION_SQL),
     (lambda s, d: weather.weather_lines(s, d).groupBy(lines.weather_reason(F.col("value")).alias("reason"))
      .count().withColumnRenamed("count", "lines"), weather.WEATHER_INGEST_OUTCOMES_SQL),
+    (counts.log_level_counts_streaming, counts.LOG_LEVEL_STREAM_SQL),
+    (ingest.log_ingest_job, logs.LOG_INGEST_OUTCOMES_SQL),
+    (ingest.weather_ingest_job, weather.WEATHER_INGEST_OUTCOMES_SQL),
+    (logs.log_line_dedup, logs.LOG_LINE_DEDUP_SQL),
     (lambda s, d: lines.word_count(passages.passages(s, d), "text"), passages.WORD_COUNT_SQL),
     (passages.passage_tokens, passages.PASSAGE_TOKENS_SQL),
     (passages.stop_word_removal, passages.STOP_WORD_REMOVAL_SQL),

@@ -33,14 +33,14 @@ def test_log_level_stream_restarts_without_double_counting(spark):
     src, out = os.path.join(root, "in"), os.path.join(root, "out")
     rows = _log_rows()
     _write_batches(spark, rows, src, [(0, 3)])
-    first = {r["level"]: r["count"] for r in counts.run_counts(counts.log_level_stream(spark, src + "/*"), out, "level").collect()}
+    first = {r["level"]: r["count"] for r in counts.count_log_levels(spark, src + "/*", out).collect()}
     assert first == {"INFO": 1, "WARN": 1}
     schema = "host string, path string, line_no long, value string, received_at string"
     spark.createDataFrame(rows[3:], schema).withColumn("received_at", F.to_timestamp_ntz("received_at")) \
         .coalesce(1).write.parquet(os.path.join(src, "batch-1"))
-    final = {r["level"]: r["count"] for r in counts.run_counts(counts.log_level_stream(spark, src + "/*"), out, "level").collect()}
+    final = {r["level"]: r["count"] for r in counts.count_log_levels(spark, src + "/*", out).collect()}
     assert final == {"INFO": 1, "WARN": 1, "ERROR": 1}
-    rerun = {r["level"]: r["count"] for r in counts.run_counts(counts.log_level_stream(spark, src + "/*"), out, "level").collect()}
+    rerun = {r["level"]: r["count"] for r in counts.count_log_levels(spark, src + "/*", out).collect()}
     assert rerun == final
 
 
@@ -49,11 +49,11 @@ def test_ingest_is_incremental(spark):
     src, out = os.path.join(root, "in"), os.path.join(root, "out")
     rows = _log_rows()
     _write_batches(spark, rows, src, [(0, 4), (4, 6)])
-    got = {r["reason"]: r["lines"] for r in ingest.log_ingest(spark, src + "/*", out).collect()}
+    got = {r["reason"]: r["lines"] for r in ingest.log_ingest(spark.read.parquet(src + "/*"), out).collect()}
     assert got == {"ok": 4, "too_few_tokens": 1, "blank": 1}
-    again = {r["reason"]: r["lines"] for r in ingest.log_ingest(spark, src + "/*", out).collect()}
+    again = {r["reason"]: r["lines"] for r in ingest.log_ingest(spark.read.parquet(src + "/*"), out).collect()}
     assert again == got
-    records = spark.read.parquet(os.path.join(out, "records"))
+    records = ingest.records(spark, out)
     assert records.count() == 4 and set(records.columns) >= {"ts", "level", "message"}
 
 
@@ -91,15 +91,43 @@ def test_word_stream_stopped_after_one_batch_resumes_exactly(spark):
     assert final == batch
 
 
-def test_ingest_picks_up_new_files_only(spark):
+def test_ingest_takes_new_files(spark):
     root = tempfile.mkdtemp(prefix="ingest-new-")
     src, out = os.path.join(root, "in"), os.path.join(root, "out")
     rows = _log_rows()
     _write_batches(spark, rows, src, [(0, 3)])
-    first = {r["reason"]: r["lines"] for r in ingest.log_ingest(spark, src + "/*", out).collect()}
+    first = {r["reason"]: r["lines"] for r in ingest.log_ingest(spark.read.parquet(src + "/*"), out).collect()}
     assert first == {"ok": 2, "too_few_tokens": 1}
     schema = "host string, path string, line_no long, value string, received_at string"
     spark.createDataFrame(rows[3:], schema).withColumn("received_at", F.to_timestamp_ntz("received_at")) \
         .coalesce(1).write.parquet(os.path.join(src, "batch-1"))
-    second = {r["reason"]: r["lines"] for r in ingest.log_ingest(spark, src + "/*", out).collect()}
+    second = {r["reason"]: r["lines"] for r in ingest.log_ingest(spark.read.parquet(src + "/*"), out).collect()}
     assert second == {"ok": 4, "too_few_tokens": 1, "blank": 1}
+
+
+def test_ingest_takes_rows_added_to_a_known_file(spark):
+    # Made-up log lines; every tenth one is blank and the first one comes three times.
+    out = tempfile.mkdtemp(prefix="ingest-rows-")
+    rows = [("h", "a", i, "" if i % 10 == 0 else f"2024-01-01 00:00:01 INFO line {i}", None) for i in range(1, 149)]
+    table = lambda r: spark.createDataFrame(r, counts.LOG_SCHEMA)
+    totals = []
+    for part in (rows[:100], [*rows, rows[0], rows[0]], [*rows, rows[0], rows[0]]):
+        totals.append({r["reason"]: r["lines"] for r in ingest.log_ingest(table(part), out).collect()})
+    assert totals == [{"ok": 90, "blank": 10}, {"ok": 136, "blank": 14}, {"ok": 136, "blank": 14}]
+    stored = ingest.records(spark, out)
+    assert stored.where("line_no = 1").count() == 3 and stored.distinct().count() == 134
+    assert {r["reason"] for r in ingest.quarantine(spark, out).collect()} == {"blank"}
+    assert ingest.log_ingest(table([]), tempfile.mkdtemp(prefix="ingest-none-")).count() == 0
+
+
+def test_level_counts_do_not_depend_on_arrival_order(spark):
+    # Made-up deliveries of the same lines with different texts.
+    at = lambda day: f"2024-01-0{day} 00:00:00"
+    rows = [("h", "a", 1, "d t INFO x", at(2)), ("h", "a", 1, "d t WARN x", at(1)), ("h", "a", 2, "broken", at(1)),
+            ("h", "a", 2, "d t INFO x", at(2)), ("h", "a", 3, "d t ERROR b", at(1)), ("h", "a", 3, "d t DEBUG a", at(1))]
+    for order in (rows, rows[::-1]):
+        src, out = tempfile.mkdtemp(prefix="levels-"), tempfile.mkdtemp(prefix="levels-out-")
+        for i, end in enumerate((3, 6)):
+            _write_batches(spark, order, os.path.join(src, str(i)), [(end - 3, end)])
+            got = {r["level"]: r["count"] for r in counts.count_log_levels(spark, src + "/*/*", out).collect()}
+        assert got == {"WARN": 1, "DEBUG": 1}
