@@ -3,8 +3,9 @@
 Exact quantiles at scale
 ------------------------
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer on one task, which does not survive a column of billions of rows.
-``exact_quantiles`` selects the exact order statistics in two passes instead:
+buffer on one task. That suits groups of up to ``SMALL_GROUP`` rows, however many
+there are, but not a column of billions of rows. For larger groups the exact order
+statistics are selected in two passes instead:
 
 1. one aggregate computes each group's row count and a narrow value band
    around every requested rank with ``percentile_approx`` (a mergeable
@@ -15,7 +16,7 @@ buffer on one task, which does not survive a column of billions of rows.
    interpolated linearly.
 
 If a band ever misses its rank (the sketch's bound is checked, not trusted),
-that target is recomputed with the band widened to the whole group.
+the search starts again from the whole group, narrowed until it is small.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparklab.functions.columns import col, numeric
+from sparklab.sources.storage import materialize
 
 QUANTILE_ACCURACY = 50_000
 BROADCAST_ROW_LIMIT = 200_000
 MAX_BAND_ROWS = 2_000_000
-MAX_GROUPS = 1_000_000
+SMALL_GROUP = 1_000_000
 
 
 def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
@@ -112,82 +114,67 @@ class Quantiles(NamedTuple):
     high: float
 
 
-def _targets(stats_rows, keys, probs, accuracy, widen: set | None = None):
-    d = 4.0 / accuracy
-    out = []
-    for r in stats_rows:
-        n = r["_n"]
-        if not n:
-            continue
-        kv = tuple(r[k] for k in keys)
-        for i, p in enumerate(probs):
-            pos = (n - 1) * p
-            k0 = int(math.floor(pos))
-            k1 = min(k0 + 1, n - 1)
-            if widen is None:
-                lo = r["_mn"] if p - d <= 0 else r["_b"][2 * i]
-                hi = r["_mx"] if p + d >= 1 else r["_b"][2 * i + 1]
-            elif (kv, i) in widen:
-                lo, hi = r["_mn"], r["_mx"]
-            else:
-                continue
-            out.append((*kv, i, float(lo), float(hi), k0, k1, pos - k0))
-    return out
-
-
-def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                    value: str = "value", accuracy: int = QUANTILE_ACCURACY,
-                    max_band: int = MAX_BAND_ROWS) -> dict:
-    """Exact linearly interpolated quantiles per group, without one-task buffers.
+def quantile_table(long_df: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str],
+                   value: str = "value", accuracy: int = QUANTILE_ACCURACY, max_band: int = MAX_BAND_ROWS,
+                   small_group: int = SMALL_GROUP) -> DataFrame:
+    """Exact linearly interpolated quantiles per group: ``(keys..., n, low, high, names...)``.
 
     ``long_df`` holds non-NULL double ``value`` rows and non-NULL group ``keys``.
-    The p-quantile of n sorted values sits at position (n-1)p counting from 0.
-    Returns ``{key tuple: Quantiles(n, [q for each p], min, max)}``; groups
-    with no values are absent.
-
-    A bracket expected to hold more than ``max_band`` rows (groups of tens of
-    billions of rows) is narrowed first: its rows are counted, and a sketch of
-    the bracket's own rows on a fixed percentage grid gives a bracket about
-    thirty times narrower, which is checked again before it is used.
+    The p-quantile of n sorted values sits at position (n-1)p counting from 0;
+    ``low`` and ``high`` are the group's extremes. Groups without values are absent.
+
+    Groups may be as many as they like: only those of more than ``small_group`` rows, of which
+    there can't be many, are looked after one by one.
     """
-    keys = list(keys)
-    probs = [float(p) for p in probs]
-    spark = long_df.sparkSession
-    d = 4.0 / accuracy
-    band_p = []
-    for p in probs:
-        band_p += [min(1.0, max(0.0, p - d)), min(1.0, max(0.0, p + d))]
+    keys, probs = list(keys), [float(p) for p in probs]
     v = F.col(value)
-    stats = (long_df.groupBy(*[col(k) for k in keys])
-             .agg(F.count(v).alias("_n"), F.percentile_approx(v, band_p, accuracy).alias("_b"),
+    by = [col(k) for k in keys]
+    band = [min(1.0, max(0.0, p + d)) for p in probs for d in (-4.0 / accuracy, 4.0 / accuracy)]
+    large = (long_df.groupBy(*by)
+             .agg(F.count(v).alias("_n"), F.percentile_approx(v, band, accuracy).alias("_b"),
                   F.min(v).alias("_mn"), F.max(v).alias("_mx"))
-             .collect())
-    key_fields = [long_df.schema[k] for k in keys]
-    tschema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields] + [
+             .where(F.col("_n") > small_group).collect())
+    key_fields = [T.StructField(k, long_df.schema[k].dataType) for k in keys]
+    rest = long_df
+    if large:
+        large_keys = long_df.sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in large], T.StructType(key_fields))
+        rest = long_df.join(small_frame_broadcast(large_keys, len(large)), keys, "left_anti")
+    found = rest.groupBy(*by).agg(F.count(v).alias("n"), F.min(v).alias("low"), F.max(v).alias("high"),
+                                  F.percentile(v, probs).alias("_q")).where("n > 0")
+    table = found.select(*by, "n", "low", "high", *[F.get("_q", F.lit(i)).alias(name) for i, name in enumerate(names)])
+    if large:
+        values = _select_ranks(long_df, keys, key_fields, probs, value, large, accuracy, max_band)
+        rows = [(*kv, r["_n"], r["_mn"], r["_mx"], *values[kv]) for r in large for kv in [tuple(r[k] for k in keys)]]
+        table = table.unionByName(long_df.sparkSession.createDataFrame(rows, table.schema))
+    return materialize(table)
+
+
+def _select_ranks(long_df, keys, key_fields, probs, value, stats, accuracy, max_band) -> dict:
+    """The quantiles of the groups in ``stats``: ``{key tuple: [q for each p]}``."""
+    spark, nk, v, d = long_df.sparkSession, len(keys), F.col(value), 4.0 / accuracy
+    tschema = T.StructType(key_fields + [
         T.StructField("_q", T.IntegerType()), T.StructField("_lo", T.DoubleType()),
         T.StructField("_hi", T.DoubleType()), T.StructField("_k0", T.LongType()),
         T.StructField("_k1", T.LongType()), T.StructField("_frac", T.DoubleType()),
     ])
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"{len(stats)} groups: exact grouped quantiles are meant for at most {MAX_GROUPS} groups")
-    result: dict = {}
-    extremes: dict = {}
+    result, extremes, pending = {}, {}, []
     for r in stats:
-        if r["_n"]:
-            kv = tuple(r[k] for k in keys)
-            result[kv] = [r["_n"], [None] * len(probs), r["_mn"], r["_mx"]]
-            extremes[kv] = (float(r["_mn"]), float(r["_mx"]))
+        kv, n = tuple(r[k] for k in keys), r["_n"]
+        result[kv] = [None] * len(probs)
+        extremes[kv] = (float(r["_mn"]), float(r["_mx"]))
+        for i, p in enumerate(probs):
+            k0 = math.floor((n - 1) * p)
+            lo = r["_mn"] if p - d <= 0 else r["_b"][2 * i]
+            hi = r["_mx"] if p + d >= 1 else r["_b"][2 * i + 1]
+            pending.append((*kv, i, float(lo), float(hi), k0, min(k0 + 1, n - 1), (n - 1) * p - k0))
 
     def frame(rows):
-        tdf = spark.createDataFrame(rows, tschema)
-        return F.broadcast(tdf) if len(rows) <= BROADCAST_ROW_LIMIT else tdf
+        return small_frame_broadcast(spark.createDataFrame(rows, tschema), len(rows))
 
-    pending = _targets(stats, keys, probs, accuracy)
-    nk = len(keys)
-    if any(result[tuple(t[:nk])][0] * 2 * d > max_band for t in pending):
+    # A band of one value is a single row once it is grouped by value, however many rows hold it.
+    sizes = {tuple(r[k] for k in keys): r["_n"] for r in stats}
+    if any(t[nk + 1] < t[nk + 2] and sizes[t[:nk]] * 2 * d > max_band for t in pending):
         pending = _narrow(long_df, keys, value, pending, extremes, frame, max_band, accuracy)
-
-    widened = False
     while pending:
         j = long_df.join(frame(pending), on=keys).where(v <= F.col("_hi"))
         band = (j.groupBy(*[col(k) for k in keys], "_q", "_k0", "_k1", "_frac",
@@ -197,92 +184,73 @@ def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[flo
              .orderBy(F.col("_v").asc_nulls_first())
              .rowsBetween(Window.unboundedPreceding, -1))
         band = band.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-        hit0 = F.col("_v").isNotNull() & (F.col("_before") <= F.col("_k0")) & (F.col("_k0") < F.col("_before") + F.col("_c"))
-        hit1 = F.col("_v").isNotNull() & (F.col("_before") <= F.col("_k1")) & (F.col("_k1") < F.col("_before") + F.col("_c"))
+        hit = lambda k: F.col("_v").isNotNull() & (F.col("_before") <= F.col(k)) & (F.col(k) < F.col("_before") + F.col("_c"))
         picked = (band.groupBy(*[col(k) for k in keys], "_q", "_frac")
-                  .agg(F.max(F.when(hit0, F.col("_v"))).alias("_v0"),
-                       F.max(F.when(hit1, F.col("_v"))).alias("_v1"))
-                  .collect())
-        missed = set()
-        found = set()
+                  .agg(F.max(F.when(hit("_k0"), F.col("_v"))).alias("_v0"),
+                       F.max(F.when(hit("_k1"), F.col("_v"))).alias("_v1"))
+                  .where("_v0 IS NOT NULL AND _v1 IS NOT NULL").collect())
         for r in picked:
-            kv = tuple(r[k] for k in keys)
-            i = r["_q"]
-            if r["_v0"] is None or r["_v1"] is None:
-                missed.add((kv, i))
-                continue
-            found.add((kv, i))
             v0, v1, frac = r["_v0"], r["_v1"], r["_frac"]
-            result[kv][1][i] = v0 + (v1 - v0) * frac if frac else v0
-        for t in pending:
-            key = (tuple(t[:nk]), t[nk])
-            if key not in found:
-                missed.add(key)
-        if not missed or widened:
-            break
-        pending = _targets(stats, keys, probs, accuracy, widen=missed)
-        widened = True
-    return {k: Quantiles(n, qs, lo, hi) for k, (n, qs, lo, hi) in result.items()}
+            result[tuple(r[k] for k in keys)][r["_q"]] = v0 + (v1 - v0) * frac if frac else v0
+        missed = [(*t[:nk + 1], *extremes[t[:nk]], *t[nk + 3:]) for t in pending if result[t[:nk]][t[nk]] is None]
+        pending = _narrow(long_df, keys, value, missed, extremes, frame, max_band, accuracy) if missed else []
+    return result
 
 
 _GRID = 64
 
 
 def _narrow(long_df, keys, value, pending, extremes, frame, max_band, accuracy):
-    """Shrink brackets that hold more than ``max_band`` rows; every bracket returned
-    has been checked to contain its target ranks."""
+    """Shrink brackets that hold more than ``max_band`` rows of different values; every bracket
+    returned has been checked to contain its target ranks.
+
+    The rows of a bracket are counted, and a sketch of them on a fixed percentage grid gives a
+    bracket about thirty times narrower. One that misses its ranks starts from the whole group.
+    """
     nk = len(keys)
     v = F.col(value)
     grid = [j / _GRID for j in range(_GRID + 1)]
-    current = list(pending)
-    for _ in range(8):
+    checked, current = [], list(pending)
+    while current:
         j = long_df.join(frame(current), on=keys).where(v <= F.col("_hi"))
         sizes = {(tuple(r[k] for k in keys), r["_q"]): (r["_below"], r["_in"]) for r in
                  j.groupBy(*[col(k) for k in keys], "_q").agg(
                      F.count_if(v < F.col("_lo")).alias("_below"), F.count_if(v >= F.col("_lo")).alias("_in")).collect()}
-        checked, big = [], []
+        again, large = [], []
         for t in current:
-            kv, i, lo, hi, k0, k1, frac = tuple(t[:nk]), t[nk], t[nk + 1], t[nk + 2], t[nk + 3], t[nk + 4], t[nk + 5]
-            below, inside = sizes.get((kv, i), (0, 0))
+            below, inside = sizes.get((t[:nk], t[nk]), (0, 0))
+            lo, hi, k0, k1 = t[nk + 1:nk + 5]
             if not (below <= k0 and k1 < below + inside):
-                mn, mx = extremes[kv]
-                checked.append((*kv, i, mn, mx, k0, k1, frac))
-            elif inside > max_band:
-                big.append((t, below, inside))
+                again.append((*t[:nk + 1], *extremes[t[:nk]], *t[nk + 3:]))
+            elif inside > max_band and lo < hi:
+                large.append((t, below, inside))
             else:
                 checked.append(t)
-        if not big:
-            return checked
-        sketch = (long_df.join(frame([t for t, _, _ in big]), on=keys)
-                  .where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-                  .groupBy(*[col(k) for k in keys], "_q")
-                  .agg(F.percentile_approx(v, grid, accuracy).alias("_g")).collect())
-        grids = {(tuple(r[k] for k in keys), r["_q"]): r["_g"] for r in sketch}
-        narrowed = []
-        for t, below, inside in big:
-            kv, i = tuple(t[:nk]), t[nk]
-            g = grids.get((kv, i))
-            if g is None:
-                narrowed.append(t)
-                continue
-            r0 = (t[nk + 3] - below) / max(inside - 1, 1)
-            r1 = (t[nk + 4] - below) / max(inside - 1, 1)
-            a = max(0, int(math.floor(r0 * _GRID)) - 1)
-            b = min(_GRID, int(math.ceil(r1 * _GRID)) + 1)
-            narrowed.append((*kv, i, float(g[a]), float(g[b]), t[nk + 3], t[nk + 4], t[nk + 5]))
-        current = checked + narrowed
-    return current
-
-
-def quantile_frame(spark, quantiles: dict, keys: Sequence[str], key_types: Sequence[T.DataType],
-                   names: Sequence[str]) -> DataFrame:
-    """The result of :func:`exact_quantiles` as a small DataFrame ``(keys..., names...)``."""
-    schema = T.StructType(
-        [T.StructField(k, t, True) for k, t in zip(keys, key_types)]
-        + [T.StructField(n, T.DoubleType(), True) for n in names]
-    )
-    rows = [(*k, *[None if q is None else float(q) for q in r.values]) for k, r in quantiles.items()]
-    return spark.createDataFrame(rows, schema)
+        grids = {}
+        if large:
+            sketch = (long_df.join(frame([t for t, _, _ in large]), on=keys)
+                      .where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+                      .groupBy(*[col(k) for k in keys], "_q")
+                      .agg(F.percentile_approx(v, grid, max(accuracy, 16 * _GRID)).alias("_g")).collect())
+            grids = {(tuple(r[k] for k in keys), r["_q"]): r["_g"] for r in sketch}
+        for t, below, inside in large:
+            g = grids[t[:nk], t[nk]]
+            # One grid cell and two rows on either side cover the sketch's error and rounding.
+            a = max(0, math.floor((t[nk + 3] - below - 2) / (inside - 1) * _GRID) - 1)
+            b = min(_GRID, math.ceil((t[nk + 4] - below + 2) / (inside - 1) * _GRID) + 1)
+            narrower = (*t[:nk + 1], float(g[a]), float(g[b]), *t[nk + 3:])
+            # A few values that repeat very often can't be told apart any further, and needn't be.
+            (checked if narrower == t else again).append(narrower)
+        current = again
+    return checked
+
+
+def exact_quantiles(long_df: DataFrame, keys: Sequence[str], probs: Sequence[float], **options) -> dict:
+    """:func:`quantile_table` for a few groups, such as the columns of a table, brought to the driver:
+    ``{key tuple: Quantiles(n, [q for each p], low, high)}``."""
+    names = [f"_p{i}" for i in range(len(probs))]
+    return {tuple(r[k] for k in keys): Quantiles(r["n"], [r[name] for name in names], r["low"], r["high"])
+            for r in quantile_table(long_df, keys, probs, names, **options).collect()}
 
 
 def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], minima: dict | None = None) -> dict[str, list]:
@@ -298,15 +266,6 @@ def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     return {c: (q[(c,)].values if (c,) in q else [None] * len(probs)) for c in cols}
 
 
-def variable_minima(quantiles: dict, position: int = -1) -> dict:
-    """Smallest value per variable over all groups of an :func:`exact_quantiles` result."""
-    out: dict = {}
-    for k, r in quantiles.items():
-        v = k[position]
-        out[v] = r.low if v not in out else min(out[v], r.low)
-    return out
-
-
 def small_frame_broadcast(df: DataFrame, rows: int) -> DataFrame:
     """Broadcast hint for a DataFrame whose row count was checked on the driver."""
     return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df

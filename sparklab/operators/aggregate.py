@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklab.functions.columns import col, numeric
-from sparklab.functions.stats import (
-    exact_quantiles, moments, quantile_frame, small_frame_broadcast, to_long, variable_minima,
-)
+from sparklab.functions.joins import broadcast_if_small
+from sparklab.functions.stats import moments, quantile_table, to_long
 
 _STATS = {
     "sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp, "count": F.count,
@@ -43,37 +42,35 @@ def group_aggregate(df: DataFrame, by: Sequence[str], aggs: dict[str, tuple[str,
             exprs.append(_STATS[stat](numeric(c)).alias(out))
     out = _keyed(df, by).groupBy(*[col(b) for b in by]).agg(*exprs or [F.count(F.lit(1)).alias("_rows")])
     for name, c in middles.items():
-        median, n, _ = grouped_quantiles(df, by, [c], [0.5], [name])
-        out = out.join(small_frame_broadcast(median.drop("variable"), n), list(by), "left")
+        median = grouped_quantiles(df, by, [c], [0.5], [name]).select(*[col(b) for b in by], col(name))
+        out = out.join(broadcast_if_small(median), list(by), "left")
     return out.select(*[col(b) for b in by], *[col(name) for name in aggs])
 
 
 def grouped_quantiles(df: DataFrame, by: Sequence[str], cols: Sequence[str], probs: Sequence[float],
                       names: Sequence[str]) -> DataFrame:
-    """Exact quantiles per (group, variable) as a small DataFrame."""
-    by = list(by)
-    kept = _keyed(df, by)
-    long = to_long(kept, by, cols)
-    q = exact_quantiles(long, by + ["variable"], probs)
-    types = [long.schema[b].dataType for b in by] + [long.schema["variable"].dataType]
-    return quantile_frame(df.sparkSession, q, by + ["variable"], types, names), len(q), variable_minima(q)
+    """Exact quantiles per (group, variable), with the group's ``n``, ``low`` and ``high``."""
+    return quantile_table(to_long(_keyed(df, by), by, cols), [*by, "variable"], probs, names)
+
+
+def _with_moments(df: DataFrame, by: list[str], cols: Sequence[str], quantiles: DataFrame) -> DataFrame:
+    """Moments per (group, variable), taken about each variable's minimum, beside its quantiles."""
+    minima = {r["variable"]: r["low"] for r in quantiles.groupBy("variable").agg(F.min("low").alias("low")).collect()}
+    beside = quantiles.drop("n", "low", "high")
+    return moments(_keyed(df, by), by, cols, minima).join(broadcast_if_small(beside), by + ["variable"], "left")
 
 
 def group_describe(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, q1, median, q3, max per (group, variable)."""
     by = list(by)
-    q, nq, minima = grouped_quantiles(df, by, cols, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    m = moments(_keyed(df, by), by, cols, minima)
-    out = m.join(small_frame_broadcast(q, nq), by + ["variable"], "left")
+    out = _with_moments(df, by, cols, grouped_quantiles(df, by, cols, [0.25, 0.5, 0.75], ["q1", "median", "q3"]))
     return out.select(*[col(b) for b in by], "variable", "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def group_summary(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """mean, median, min, max and sample std per (group, variable)."""
     by = list(by)
-    q, nq, minima = grouped_quantiles(df, by, cols, [0.5], ["median"])
-    m = moments(_keyed(df, by), by, cols, minima)
-    out = m.join(small_frame_broadcast(q, nq), by + ["variable"], "left")
+    out = _with_moments(df, by, cols, grouped_quantiles(df, by, cols, [0.5], ["median"]))
     return out.select(*[col(b) for b in by], "variable", "mean", "median", "min", "max", "std")
 
 

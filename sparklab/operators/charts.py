@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from sparklab.functions.bins import edge, left_closed_bin, span
 from sparklab.functions.columns import col, numeric
-from sparklab.functions.stats import column_quantiles, exact_quantiles, quantile_frame, small_frame_broadcast, to_long
+from sparklab.functions.joins import broadcast_if_small
+from sparklab.functions.stats import column_quantiles, quantile_table, small_frame_broadcast, to_long
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -145,7 +146,6 @@ def kde(df: DataFrame, column: str, by: Sequence[str] = (), grid: int = 200, cut
 def box_stats(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
     """Quartiles, IQR, whiskers at the furthest values inside the fences, and flier counts per group."""
     by = list(by)
-    spark = df.sparkSession
     x = numeric(column)
     kept = df.where(x.isNotNull())
     for b in by:
@@ -153,13 +153,10 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5
     if not by:
         return box_stats(kept.withColumn("_all", F.lit(0)), column, ["_all"], k).drop("_all")
     long = to_long(kept, by, [column])
-    q = exact_quantiles(long, by + ["variable"], [0.25, 0.5, 0.75])
-    qdf = quantile_frame(spark, q, by + ["variable"],
-                         [long.schema[b].dataType for b in by] + [long.schema["variable"].dataType],
-                         ["q1", "median", "q3"]).drop("variable")
+    qdf = quantile_table(long, by + ["variable"], [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("variable", "n", "low", "high")
     qdf = qdf.withColumn("iqr", F.col("q3") - F.col("q1"))
     qdf = qdf.withColumn("_lf", F.col("q1") - F.lit(k) * F.col("iqr")).withColumn("_uf", F.col("q3") + F.lit(k) * F.col("iqr"))
-    qb = small_frame_broadcast(qdf, len(q))
+    qb = broadcast_if_small(qdf)
     j = kept.select(*[col(b).alias(b) for b in by], x.alias("_x"))
     j = j.join(qb, by)
     out = j.groupBy(*by, "q1", "median", "q3", "iqr").agg(
@@ -172,17 +169,13 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5
 def violin_stats(df: DataFrame, column: str, by: Sequence[str], grid: int = 100, cut: float = 2.0) -> DataFrame:
     """Density curves reaching ``cut`` bandwidths past the data, with each group's quartiles."""
     by = list(by)
-    spark = df.sparkSession
     dens = kde(df, column, by, grid=grid, cut=cut)
     kept = df.where(numeric(column).isNotNull())
     for b in by:
         kept = kept.where(col(b).isNotNull())
     long = to_long(kept, by, [column])
-    q = exact_quantiles(long, by + ["variable"], [0.25, 0.5, 0.75])
-    qdf = quantile_frame(spark, q, by + ["variable"],
-                         [long.schema[b].dataType for b in by] + [long.schema["variable"].dataType],
-                         ["q1", "median", "q3"]).drop("variable")
-    return dens.join(small_frame_broadcast(qdf, len(q)), by, "left").select(
+    qdf = quantile_table(long, by + ["variable"], [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("variable", "n", "low", "high")
+    return dens.join(broadcast_if_small(qdf), by, "left").select(
         *[col(b) for b in by], "point", "x", "density", "q1", "median", "q3")
 
 

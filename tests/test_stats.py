@@ -24,13 +24,16 @@ def _rows(seed=7, n=3000):
     return rows
 
 
-@pytest.mark.parametrize("accuracy,max_band", [(stats.QUANTILE_ACCURACY, stats.MAX_BAND_ROWS), (20, 10 ** 9), (40, 5)])
-def test_exact_quantiles_match_numpy(spark, accuracy, max_band):
+@pytest.mark.parametrize("accuracy,max_band,small_group", [
+    (stats.QUANTILE_ACCURACY, stats.MAX_BAND_ROWS, stats.SMALL_GROUP), (stats.QUANTILE_ACCURACY, stats.MAX_BAND_ROWS, 0),
+    (20, 10 ** 9, 0), (40, 5, 0), (40, 5, 700)])
+def test_exact_quantiles_match_numpy(spark, accuracy, max_band, small_group):
     rows = _rows()
     df = spark.createDataFrame(rows, "id long, g string, v double")
     long = stats.to_long(df, ["g"], ["v"])
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = stats.exact_quantiles(long, ["g", "variable"], probs, accuracy=accuracy, max_band=max_band)
+    got = stats.exact_quantiles(long, ["g", "variable"], probs, accuracy=accuracy, max_band=max_band,
+                                small_group=small_group)
     for g in {r[1] for r in rows}:
         vals = np.array([r[2] for r in rows if r[1] == g and r[2] is not None])
         if len(vals) == 0:
@@ -106,3 +109,11 @@ def test_global_rank_with_fewer_rows_than_partitions(spark):
     assert ranked == [(1, "a"), (2, "b"), (3, "c")]
     empty = spark.createDataFrame([], "k long, v string")
     assert global_rank(empty, [F.col("k").asc()]).count() == 0
+
+
+def test_repeated_values_need_no_narrowing(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(stats, "_narrow", lambda *a: calls.append(a))
+    long = spark.range(5000).select(F.lit("c").alias("variable"), F.lit(3.0).alias("value"))
+    got = stats.exact_quantiles(long, ["variable"], [0.25, 0.5], max_band=0, small_group=0)
+    assert got[("c",)].values == [3.0, 3.0] and not calls
