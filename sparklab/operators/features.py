@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from sparklab.functions.bins import right_closed_bin
 from sparklab.functions.columns import col, numeric, rint_digits
+from sparklab.functions.joins import broadcast_if_small
 from sparklab.functions.stats import skewness_aggs, skewness_from
-
-MAX_LEVELS = 1000
+from sparklab.sources.storage import materialize
 
 
 def log_transform(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:
@@ -182,23 +182,27 @@ def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def collect_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted level lists per column, brought to the driver; fails above ``max_levels``."""
-    rows = category_levels(df, cols).collect()
-    out: dict[str, list] = {c: [] for c in cols}
-    for r in rows:
-        out[r["variable"]].append((r["code"], r["level"]))
-    res = {}
-    for c, v in out.items():
-        if len(v) > max_levels:
-            raise ValueError(f"column {c!r} has {len(v)} levels, above the limit of {max_levels}")
-        res[c] = [lvl for _, lvl in sorted(v)]
-    return res
+def collect_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted level lists per column, brought to the driver to name the columns or codes of an encoding."""
+    out: dict[str, list[str]] = {c: [] for c in cols}
+    for r in sorted(category_levels(df, cols).collect(), key=lambda r: r["code"]):
+        out[r["variable"]].append(r["level"])
+    return out
 
 
 def label_encode(df: DataFrame, cols: Sequence[str], levels: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Replace each value by its position among the column's sorted levels; unseen gives NULL."""
-    levels = dict(levels) if levels is not None else collect_levels(df, cols)
+    """Replace each value by its position among the column's sorted levels; unseen gives NULL.
+
+    Without ``levels``, those of ``df`` itself are used and joined as a table, so a column
+    may have any number of them.
+    """
+    if levels is None:
+        found = materialize(category_levels(df, cols))
+        for c in cols:
+            codes = found.where(F.col("variable") == c).select(F.col("level").alias("_level"), F.col("code").alias("_code"))
+            df = (df.join(broadcast_if_small(codes), col(c).cast("string") == F.col("_level"), "left")
+                  .withColumn(c, F.col("_code")).drop("_level", "_code"))
+        return df
     out = {}
     for c in cols:
         m = F.create_map(*[x for i, lvl in enumerate(levels[c]) for x in (F.lit(lvl), F.lit(i))])
@@ -216,8 +220,7 @@ def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = False,
             levels: Mapping[str, Sequence[str]] | None = None, keep_source: bool = False) -> DataFrame:
     """0/1 columns ``<column>_<level>`` in sorted level order, replacing the source column.
 
-    A missing or unseen value gives all zeros. Level lists are capped; see
-    :func:`collect_levels`.
+    A missing or unseen value gives all zeros.
     """
     levels = dict(levels) if levels is not None else collect_levels(df, cols)
     new = {}

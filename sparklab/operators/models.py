@@ -10,16 +10,18 @@ returns a model whose predictions are plain column expressions.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparklab.functions.columns import col, numeric
+from sparklab.functions.matrices import means_and_covariances, sum_over_rows
 from sparklab.functions.splits import random_split, stratified_split  # re-exported for callers
 from sparklab.operators.features import StandardScaler
 from sparklab.operators.profile import target_correlations
@@ -55,24 +57,6 @@ def simple_regression(train: DataFrame, x: str, y: str) -> DataFrame:
                      F.regr_count(numeric(y), numeric(x)).alias("n"))
 
 
-def _moments(df: DataFrame, features: Sequence[str], y: str | None):
-    """Means and population covariances of features (and target) from one aggregate."""
-    names = list(features) + ([y] if y else [])
-    k = len(names)
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(numeric(c)).alias(f"_m{i}") for i, c in enumerate(names)]
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.covar_pop(numeric(names[i]), numeric(names[j])).alias(f"_c{i}_{j}"))
-    r = df.agg(*aggs).first()
-    n = r["_n"]
-    means = np.array([r[f"_m{i}"] or 0.0 for i in range(k)])
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = r[f"_c{i}_{j}"] or 0.0
-    return n, means, cov
-
-
 @dataclass
 class LinearModel:
     """Linear predictor ``intercept + sum(coefficient * feature)``."""
@@ -104,7 +88,7 @@ def linear_regression(train: DataFrame, features: Sequence[str], y: str) -> Line
     """
     features = list(features)
     rows = complete_rows(train, features + [y])
-    n, means, cov = _moments(rows, features, y)
+    n, means, cov = means_and_covariances(rows, [numeric(c) for c in [*features, y]])
     k = len(features)
     sxx, sxy = cov[:k, :k], cov[:k, k]
     beta = np.linalg.lstsq(sxx, sxy, rcond=None)[0] if k else np.zeros(0)
@@ -126,7 +110,7 @@ def gradient_descent_regression(train: DataFrame, features: Sequence[str], y: st
     """
     features = list(features)
     rows = complete_rows(train, features + [y])
-    n, means, cov = _moments(rows, features, y)
+    n, means, cov = means_and_covariances(rows, [numeric(c) for c in [*features, y]])
     k = len(features)
     sd = np.sqrt(np.clip(np.diag(cov)[:k], 0, None))
     sd = np.where(sd > 0, sd, 1.0)
@@ -176,7 +160,7 @@ def predict_gaussian_nb(model: "GaussianNB", df: DataFrame) -> DataFrame:
 
 
 def auto_regression(df: DataFrame, target: str, key: str, drop_cols: Sequence[str] = (), test_size: float = 0.2,
-                    seed: int = 42, encode: bool = True, max_levels: int = 1000):
+                    seed: int = 42, encode: bool = True):
     """Least squares on every usable column: drop the given columns and incomplete rows,
     one-hot the text columns (first sorted level dropped) or keep numeric columns only,
     split by hash of the key, fit on train and report held-out MSE, RMSE, MAE and R^2.
@@ -190,7 +174,7 @@ def auto_regression(df: DataFrame, target: str, key: str, drop_cols: Sequence[st
     data = df.drop(*drop_cols).na.drop()
     texts = [c for c in string_columns(data) if c not in (key, target)]
     if encode and texts:
-        data = one_hot(data, texts, drop_first=True, levels=collect_levels(data, texts, max_levels))
+        data = one_hot(data, texts, drop_first=True, levels=collect_levels(data, texts))
     else:
         data = data.drop(*texts)
     predictors = [c for c in numeric_columns(data) if c not in (key, target)]
@@ -234,54 +218,44 @@ def logistic_regression(train: DataFrame, features: Sequence[str], label: str, C
     intercept unpenalized, on features standardized by the training mean and
     population std (zero std counts as 1).
 
-    Newton's method: every iteration is one aggregate of the gradient and the
-    Hessian over the training rows, (k+1)(k+2)/2 + k + 1 sums, and converges
-    to full precision in a handful of passes. The standardized training rows
-    are persisted across the passes.
+    Newton's method: every iteration sums up the gradient and the Hessian over the
+    training rows in one pass, and converges to full precision in a handful of
+    passes. The standardized training rows are persisted across the passes.
     """
     features = list(features)
     rows = complete_rows(train, features + [label])
     scaler = StandardScaler.fit(rows, features)
     z = scaler.expressions()
-    data = rows.select(F.lit(0).alias("_key"), *[z[c].alias(f"_z{i}") for i, c in enumerate(features)],
+    names = [f"_z{i}" for i in range(len(features))]
+    data = rows.select(*[z[c].alias(name) for c, name in zip(features, names)],
                        numeric(label).alias("_y")).persist(StorageLevel.MEMORY_AND_DISK)
-    k = len(features)
-    spark = train.sparkSession
-    # The current parameters arrive as a one-row broadcast table rather than as
-    # literals, so every iteration runs the same generated code.
-    pschema = T.StructType([T.StructField("_key", T.IntegerType())] +
-                           [T.StructField(f"_t{a}", T.DoubleType()) for a in range(k + 1)])
-    xs = [F.lit(1.0)] + [F.col(f"_z{i}") for i in range(k)]
-    m = F.col("_t0")
-    for i in range(k):
-        m = m + F.col(f"_z{i}") * F.col(f"_t{i + 1}")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-    aggs = [F.sum((F.col("_p") - F.col("_y")) * xs[a]).alias(f"g{a}") for a in range(k + 1)]
-    aggs += [F.sum(F.col("_w") * xs[a] * xs[b]).alias(f"h{a}_{b}") for a in range(k + 1) for b in range(a, k + 1)]
-    theta = np.zeros(k + 1)
-    reg = np.eye(k + 1) / C
-    reg[0, 0] = 0.0
-    it = 0
+    k = len(features) + 1
+    theta = np.zeros(k)
+    penalty = np.eye(k) / C
+    penalty[0, 0] = 0.0
     try:
         for it in range(1, max_iter + 1):
-            params = F.broadcast(spark.createDataFrame([(0, *[float(t) for t in theta])], pschema))
-            scored = data.join(params, "_key").withColumn("_p", p).withColumn("_w", F.col("_p") * (F.lit(1.0) - F.col("_p")))
-            r = scored.agg(*aggs).first()
-            g = np.array([r[f"g{a}"] or 0.0 for a in range(k + 1)]) + reg @ theta
-            h = np.zeros((k + 1, k + 1))
-            for a in range(k + 1):
-                for b in range(a, k + 1):
-                    h[a, b] = h[b, a] = r[f"h{a}_{b}"] or 0.0
-            h = h + reg
-            step = np.linalg.lstsq(h, g, rcond=None)[0]
+            sums = sum_over_rows(data, [F.col(c) for c in [*names, "_y"]], partial(_newton_sums, theta), k + k * k)
+            gradient = sums[:k] + penalty @ theta
+            hessian = sums[k:].reshape(k, k) + penalty
+            step = np.linalg.lstsq(hessian, gradient, rcond=None)[0]
             theta = theta - step
             if np.max(np.abs(step)) < tol * max(1.0, float(np.max(np.abs(theta)))):
                 break
+        else:
+            warnings.warn(f"the logistic fit hasn't converged in {max_iter} iterations", stacklevel=2)
     finally:
         data.unpersist()
     return LogisticModel(scaler, [float(v) for v in theta[1:]], float(theta[0]), it)
 
 
+def _newton_sums(theta: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Gradient and Hessian of the log-loss over ``rows``, whose last column is the label."""
+    x = np.column_stack([np.ones(len(rows)), rows[:, :-1]])
+    p = 0.5 * (1 + np.tanh(0.5 * (x @ theta)))
+    return np.concatenate([x.T @ (p - rows[:, -1]), (x.T @ (x * (p * (1 - p))[:, None])).ravel()])
+
+
 @dataclass
 class GaussianNB:
     """Class priors, per-class means and variances (plus a small smoothing term)."""

@@ -86,3 +86,9 @@ def test_pair_diagonals_equal_single_column_densities(spark):
     for c in ["a", "b"]:
         single = {r["point"]: r["density"] for r in charts.kde(df, c, [], grid=20).collect()}
         assert all(math.isclose(diag[(c, p)], d, rel_tol=1e-12) for p, d in single.items())
+
+
+def test_label_encoding_has_no_limit_of_levels(spark):
+    df = spark.range(3000).selectExpr("if(id = 7, NULL, lpad(id, 4, '0')) AS c", "id")
+    got = {r["id"]: r["c"] for r in features.label_encode(df, ["c"]).collect()}
+    assert got == {i: None if i == 7 else i - (i > 7) for i in range(3000)}
