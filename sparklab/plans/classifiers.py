@@ -84,7 +84,7 @@ def flower_naive_bayes_job(spark: SparkSession, data_dir: str, out_dir: str | No
     scored = spark.read.parquet(pred_path)
     metrics.classification_report(scored, "actual", "prediction").write.mode("errorifexists").parquet(
         os.path.join(out_dir, "classification_report"))
-    return metrics.confusion_matrix(scored, "actual", "prediction")
+    return metrics.confusion_matrix(scored, "actual", "prediction", labels=model.classes)
 
 
 # --- SQL statements of the same results (used as test oracles) ---

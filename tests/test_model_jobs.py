@@ -168,3 +168,13 @@ def test_stratified_logistic_jobs(spark, folder, job, table, key, label, feature
             int(((act == 1) & (pred == 0)).sum()), int(((act == 1) & (pred == 1)).sum()))
     got = job(spark, folder).first()
     assert (got["tn"], got["fp"], got["fn"], got["tp"]) == want
+
+
+def test_a_species_without_test_rows_keeps_its_zero_cells(spark):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="flowers-")
+    rows = [(i, 1.0 + i % 3, 2.0, 3.0 + i % 2, 4.0, "a" if i % 2 else "b") for i in range(20)] + [(99, 9.0, 9.0, 9.0, 9.0, "rare")]
+    spark.createDataFrame(rows, "flower_id long, sepal_length double, sepal_width double, petal_length double, "
+                                "petal_width double, species string").write.parquet(folder + "/flowers.parquet")
+    got = {(r["actual"], r["predicted"]): r["count"] for r in classifiers.flower_naive_bayes_job(spark, folder).collect()}
+    assert len(got) == 9 and sum(got.values()) == 4 and got["rare", "rare"] == 0
