@@ -5,6 +5,10 @@ Raking multiplies the tokens of every cell by one factor for each of its three v
 corrects these factors in turn until the weighted tokens have the wanted share for every
 source, every language and every topic at once. The factors, scaled so that the largest
 is 1, are the probabilities by which documents are then sampled.
+
+The wanted shares are those of one table, the cells with small groups weighted up, so they
+never contradict each other, whichever sources and languages occur together. Raking starts
+from that table.
 """
 
 from __future__ import annotations
@@ -24,8 +28,8 @@ from sparklab.sources.tables import read_table
 TOPIC_MARKS = {"licensed": "icense", "tabular": " | ", "contact": "@"}
 OTHER_TOPIC = "prose"
 
-#: Shares are raised to this power and normalized, which gives small groups more weight; no group's
-#: tokens count more than MAX_BOOST times as much as before normalization.
+#: Shares are raised to about this power, which gives small groups more weight; no tokens count
+#: more than MAX_BOOST times as much as before normalization.
 EVENNESS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 MAX_BOOST = 4.0
 
@@ -42,26 +46,39 @@ def tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def even_targets(cells: DataFrame, column: str, power: float, max_boost: float = MAX_BOOST) -> DataFrame:
-    """Target shares ``(value, target)`` for a column: its token shares raised to ``power`` and normalized."""
-    shares = cells.groupBy(F.col(column).alias("value")).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    total = shares.agg(F.sum("tokens").alias("total"))
-    raised = shares.join(F.broadcast(total)).select(
-        "value", F.least(F.pow(F.col("tokens") / F.col("total"), power), max_boost * F.col("tokens") / F.col("total")).alias("raised"))
-    return raised.join(F.broadcast(raised.agg(F.sum("raised").alias("all")))).select(
-        "value", (F.col("raised") / F.col("all")).alias("target"))
+def evened(cells: DataFrame, evenness: dict[str, float] = EVENNESS, max_boost: float = MAX_BOOST) -> DataFrame:
+    """``cells`` with a ``factor`` that gives small sources, languages and topics more weight.
+
+    For each column, tokens of a group with a share s count s ** (power - 1) times; together at most ``max_boost`` times.
+    """
+    total = cells.agg(F.sum("tokens").alias("total"))
+    out = cells.withColumn("factor", F.lit(1.0))
+    for column, power in evenness.items():
+        boosts = (cells.groupBy(F.col(column).alias("value")).agg(F.sum("tokens").alias("weight")).where("weight > 0")
+                  .join(F.broadcast(total)).select("value", F.pow(F.col("weight") / F.col("total"), power - 1).alias("boost")))
+        out = (out.join(boosts, F.col(column).eqNullSafe(F.col("value")), "left")
+               .withColumn("factor", F.col("factor") * F.coalesce("boost", F.lit(1.0))).drop("value", "boost"))
+    return out.withColumn("factor", F.least("factor", F.lit(max_boost)))
+
+
+def shares(cells: DataFrame, column: str) -> DataFrame:
+    """``(value, target)``: the share of each value of ``column`` in the tokens weighted by ``factor``."""
+    weight = F.sum(F.col("tokens") * F.col("factor"))
+    return (cells.groupBy(F.col(column).alias("value")).agg(weight.alias("weight")).where("weight > 0")
+            .join(F.broadcast(cells.agg(weight.alias("total")))).select("value", (F.col("weight") / F.col("total")).alias("target")))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.001, max_rounds: int = 50) -> DataFrame:
     """``cells`` (one row per combination, with ``tokens``) with the raked ``factor`` of each.
 
+    Fitting starts from the ``factor`` that ``cells`` have, or else from 1.
     ``targets`` maps a column to its ``(value, target)`` shares; NULL is a value like any
     other, and values without tokens or without a target keep their factor. Fitting ends when
     every share is within ``tolerance`` of its target, relative to the target; targets that
     contradict each other, so that this isn't reached in ``max_rounds``, raise an error.
     """
     targets = {c: materialize(t) for c, t in targets.items()}
-    cells = materialize(cells.withColumn("factor", F.lit(1.0)))
+    cells = materialize(cells if "factor" in cells.columns else cells.withColumn("factor", F.lit(1.0)))
     for _ in range(max_rounds):
         off = []
         for column, target in targets.items():
@@ -94,8 +111,8 @@ def sample_to_targets(docs: DataFrame, text: str = "text", key: str = "doc_id",
     rows = packed(docs, source=F.col("source"), lang=F.col("lang"), topic=topic(F.col(text)), tokens=tokens(F.col(text)),
                   draw=draw)
     dims = list(evenness)
-    cells = materialize(rows.groupBy(*dims).agg(F.sum("tokens").alias("tokens")))
-    raked = rake(cells, {c: even_targets(cells, c, p) for c, p in evenness.items()})
+    cells = materialize(evened(materialize(rows.groupBy(*dims).agg(F.sum("tokens").alias("tokens"))), evenness))
+    raked = rake(cells, {c: shares(cells, c) for c in dims})
     largest = raked.agg(F.max("factor").alias("largest"))
     rates = raked.join(F.broadcast(largest)).select(
         *[F.col(c).alias(f"cell_{c}") for c in dims], (F.col("factor") / F.col("largest")).alias("probability"))

@@ -125,6 +125,19 @@ def test_mixing_reaches_the_targets(spark):
         assert all(abs(shares[v or "-"] - t) < 0.002 for v, t in targets)
 
 
+def test_mixing_of_sources_with_a_language_of_their_own(spark):
+    # Made-up texts; source c and language z occur only with each other, a and b share few texts in y.
+    groups = [("a", "x", 300), ("a", "y", 3), ("b", "y", 60), ("c", "z", 1)]
+    rows = [(1000 * g + i, "word " * 50, lang, source, None) for g, (source, lang, n) in enumerate(groups) for i in range(n)]
+    kept = mixing.sample_to_targets(spark.createDataFrame(rows, DOCS)).toPandas()
+    rates = kept.groupby("source")["probability"].max()
+    assert rates["c"] == 1 and 0.2 < rates["a"] < rates["b"] <= 1
+    with pytest.raises(ValueError):
+        cells = spark.createDataFrame([("a", "x", 10), ("b", "y", 10)], "s string, t string, tokens long")
+        wanted = {"s": [("a", 0.5), ("b", 0.5)], "t": [("x", 0.9), ("y", 0.1)]}
+        mixing.rake(cells, {c: spark.createDataFrame(v, "value string, target double") for c, v in wanted.items()}, max_rounds=3)
+
+
 def test_shards_hold_every_row_within_the_limit(spark, docs):
     out = sharding.assign_shards(docs, 3000).toPandas()
     sizes = out.groupby("shard")["bytes"].agg(["sum", "size"])
