@@ -3,8 +3,9 @@
 E-mail and IP addresses, card and phone numbers of the usual forms are found by their shape.
 They are the seeds of a bootstrapped search: the words around them make lexical patterns, and
 patterns and the identifier-like tokens they surround make a graph. A pattern is as trustworthy
-as the share of its tokens already known as one kind, a token as the patterns around it
-together; both are scored in turn. Tokens that end up trusted, such as a number without
+as the share of one kind among those of its tokens whose kind is known, by shape or from other
+contexts, a token as the patterns around it together; both are scored in turn. Tokens of unknown
+kind don't count against a pattern: they are what it is there to find. Tokens that end up trusted, such as a number without
 country code after "my phone is", are added.
 """
 
@@ -24,7 +25,7 @@ from sparklab.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 
 #: A pattern counts once it surrounds so many different known identifiers of a kind and these make up
-#: this share of its tokens; a token is added at this confidence.
+#: more than this share of its tokens of known kind; a token is added at this confidence.
 LEAST_SEEDS, LEAST_SHARE, ACCEPTED, ROUNDS = 5, 0.5, 0.75, 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -122,17 +123,22 @@ def trusted_values(mentions: DataFrame) -> DataFrame:
     edges = materialize(mentions.select("value", "kind", F.explode("patterns").alias("pattern")).distinct())
     known = edges.where("kind >= 0").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
     links = edges.select("pattern", "value").distinct()
-    sizes = links.groupBy("pattern").agg(F.count("*").alias("size"))
-    trusted, learnt = known, None
+    seeds = links.join(known, "value").select("pattern", "kind", "trust")
+    unknown = materialize(links.join(known.select("value"), "value", "left_anti"))
+    evidence, learnt = seeds, None
     for _ in range(ROUNDS):
-        patterns = (links.join(trusted, "value").groupBy("pattern", "kind")
-                    .agg(F.sum("trust").alias("support")).where(F.col("support") >= LEAST_SEEDS).join(sizes, "pattern")
-                    .select("pattern", "kind", (F.col("support") / F.col("size")).alias("share"))
-                    .where(F.col("share") >= LEAST_SHARE))
-        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("share"), F.lit(0.01)))))
-        learnt = materialize(links.join(broadcast_if_small(patterns), "pattern").join(known.select("value"), "value", "left_anti")
-                             .groupBy("value", "kind").agg((1 - doubt).alias("trust")))
-        trusted = known.unionByName(learnt)
+        support = evidence.groupBy("pattern", "kind").agg(F.sum("trust").alias("support"))
+        sizes = support.groupBy("pattern").agg(F.sum("support").alias("size"))
+        patterns = materialize(
+            support.where(F.col("support") >= LEAST_SEEDS).join(sizes, "pattern")
+            .select("pattern", "kind", (F.col("support") / F.col("size")).alias("share")).where(F.col("share") > LEAST_SHARE)
+            .withColumn("doubt", F.greatest(1 - F.col("share"), F.lit(0.01))))
+        learnt = materialize(unknown.join(broadcast_if_small(patterns), "pattern")
+                             .groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log("doubt")))).alias("trust")))
+        # What a pattern itself said about a token is no evidence for the pattern.
+        others = (unknown.join(broadcast_if_small(learnt), "value").join(patterns, ["pattern", "kind"], "left")
+                  .select("pattern", "kind", (1 - (1 - F.col("trust")) / F.coalesce("doubt", F.lit(1.0))).alias("trust")))
+        evidence = seeds.unionByName(others)
     return (learnt.where(F.col("trust") >= ACCEPTED).groupBy("value")
             .agg(F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("kind")))
 
