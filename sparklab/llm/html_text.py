@@ -49,11 +49,15 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[int, str, int]] = []
         self._text: list[str] = []
         self._linked = self._links = self._unread = 0
-        unclosed = html.find("<!--", html.rfind("-->") + 1)
-        self.feed(html if unclosed < 0 else html[:unclosed])
+        self.feed(html)
         self.close()
         self._end_block()
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """The end of the comment at ``i``; one that is never closed takes the rest of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._text.append(" ")

@@ -158,6 +158,14 @@ def test_identifiers_by_shape_and_by_context(spark):
     assert [s["kind"] for s in got[54]["shaped"]] == [2]
 
 
+def test_contexts_find_more_unseen_numbers_than_known_ones(spark):
+    # Made-up numbers: none belongs to anybody.
+    rows = [(f"so my phone is +1 (555) 010-{1000 + i} thanks",) for i in range(8)] + [(f"so my phone is 555-{2000 + i} thanks",) for i in range(9)]
+    rows += [(f"we saw {'1.2.3.' if i % 2 else '+1 555 010 20'}{10 + i} there",) for i in range(12)] + [("we saw 20301144 there",)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "text string").selectExpr("text doc_id", "text")).collect()
+    assert {r["doc_id"]: len(r["spans"]) for r in found} == {t: int("20301144" not in t) for t, in rows}
+
+
 def test_main_text_leaves_out_the_surroundings():
     page = """<body class="has-sidebar"><header>Site</header><nav><a href="/">Home</a></nav><div id="content"><h1>T&amp;C</h1>
       <p>First paragraph, with commas, long enough to be scored.<p>Second&nbsp;one<br>here, just as long as the first one is.
@@ -169,6 +177,13 @@ def test_main_text_leaves_out_the_surroundings():
     assert html_text.main_text("<b>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_after_an_open_comment_mark():
+    article = "<article><p>An article, long enough to be scored, after a script.</p></article>"
+    text = "An article, long enough to be scored, after a script."
+    assert html_text.main_text(f'<body><script>var s = "<!--";</script><p title="<!--"></p>{article}') == text
+    assert html_text.main_text(f"<body>{article}<!-- never closed <article><p>Hidden, hidden, hidden, hidden.</p></article>") == text
+
+
 @pytest.mark.parametrize("classify,label", [(quality.scores, "quality"), (toxicity.scores, "toxic")])
 def test_classifiers_hold_out_accuracy(spark, classify, label):
     # Made-up texts: the marked class shouts an invented insult.
