@@ -22,7 +22,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements that never hold article text.
-DROPPED = frozenset("""aside audio button canvas datalist dialog embed footer form head iframe input label map menu nav noscript
+DROPPED = frozenset("""aside audio button canvas datalist dialog embed footer head iframe input label map menu nav noscript
     object option script select style svg template textarea title video""".split())
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Words in class names and ids that mark such parts.
@@ -112,14 +112,26 @@ class _Page(HTMLParser):
 def _is_marked(tag: str, attrs: dict[str, str | None]) -> bool:
     if tag in DROPPED or "hidden" in attrs or attrs.get("aria-hidden") == "true":
         return True
-    if (attrs.get("role") or "").lower() in DROPPED_ROLES:
+    own = {"form"} if tag == "form" else set()
+    if (attrs.get("role") or "").lower() in DROPPED_ROLES - own:
         return True
     if "none" in (attrs.get("style") or "") and re.search(r"display\s*:\s*none", attrs["style"]):
         return True
     if tag in ("html", "body"):
         return False
     names = re.sub(r"(has|no|with|without)[-_]\w+", "", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-    return bool(names.strip()) and not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return bool(names.strip()) and not (DROPPED_NAMES - own).isdisjoint(re.split(r"[^a-z]+", names))
+
+
+def _leave_out_forms(page: _Page, holds_main: list[bool], out: list[bool]) -> None:
+    """Mark forms in ``out``, except those around the main text: an article, or over half of the page's text outside links."""
+    plain = [0] * len(out)
+    for at, text, in_links in page.blocks:
+        plain[at] += 0 if out[at] else len(text) - in_links
+    for i in range(len(out) - 1, 0, -1):
+        plain[page.parents[i]] += plain[i]
+    for i in range(1, len(out)):
+        out[i] |= out[page.parents[i]] or page.tags[i] == "form" and not holds_main[i] and 2 * plain[i] <= plain[0]
 
 
 def main_text(html: str | None) -> str:
@@ -137,6 +149,8 @@ def main_text(html: str | None) -> str:
         in_main[i] = in_main[up] or tags[i] in MAIN
         header = tags[i] == "header" and not in_main[i]
         out[i] = out[up] or (tags[i] in DROPPED or not holds_main[i]) and (page.marked[i] or header)
+    if "form" in tags:
+        _leave_out_forms(page, holds_main, out)
     blocks = [b for b in page.blocks if not out[b[0]]]
     if not blocks:
         return ""

@@ -177,6 +177,14 @@ def test_main_text_leaves_out_the_surroundings():
     assert html_text.main_text("<b>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_inside_a_form():
+    text = "A page whose whole body lies in one form, as some servers make them."
+    login = "<form><p>Please enter your name here.</p><input></form>"
+    assert html_text.main_text(f'<body><form id="form1"><div><p>{text}</p></div></form>') == text
+    assert html_text.main_text(f"<body><form><article><p>{text}</p>{login}</article></form>") == text
+    assert html_text.main_text(f"<body><div><p>{text}</p>{login}</div>") == text
+
+
 def test_main_text_after_an_open_comment_mark():
     article = "<article><p>An article, long enough to be scored, after a script.</p></article>"
     text = "An article, long enough to be scored, after a script."
