@@ -37,6 +37,9 @@ _MARK = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 _DIGIT = re.compile(r"[0-9]")
 
+#: Neighbouring groups of digits, such as (555) 010-1234.
+_RUN = re.compile(r"(?<!\w)[(+]*[0-9]++(?:(?:\.|[() -]{1,3})[0-9]++)+(?!\w)")
+
 Span = tuple[int, int, int]
 
 
@@ -76,17 +79,31 @@ def shaped_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _mentions(text: str, spans: list[Span]) -> list[Span]:
-    """``spans`` and other tokens with an @ or at least four digits, of kind -1, that touch none of them."""
-    found, taken = list(spans), sorted((a, b) for a, _, b in spans)
-    i, end = 0, 0
+def _mentions(text: str, spans: list[Span]) -> list[tuple[int, int, int, int]]:
+    """``spans`` and other candidates, of kind -1, that touch none of them, as ``(start, kind, end, run)``.
+
+    Candidates are tokens with an @ or at least four digits, and runs of digit groups with spaces
+    between them. ``run`` is the start of the run that a token lies in, or else -1.
+    """
+    found, taken = [(*s, -1) for s in spans], sorted((a, b) for a, _, b in spans)
+    runs, i, end = [], 0, 0
+    for m in _RUN.finditer(text):
+        while i < len(taken) and taken[i][0] < m.end():
+            end, i = max(end, taken[i][1]), i + 1
+        if m.start() >= end and " " in m[0] and len(_DIGIT.findall(m[0])) >= 4:
+            runs.append((m.start(), m.end()))
+    found += [(a, -1, b, -1) for a, b in runs]
+    i, end, run = 0, 0, 0
     for m in _TOKEN.finditer(text):
         token = m[0].strip(".,;:!?()[]{}<>\"'*#$%&")
         start = m.start() + m[0].find(token)
         while i < len(taken) and taken[i][0] < m.end():
             end, i = max(end, taken[i][1]), i + 1
+        while run < len(runs) and runs[run][1] <= start:
+            run += 1
         if start >= end and ("@" in token.strip("@") or len(_DIGIT.findall(token)) >= 4):
-            found.append((start, -1, start + len(token)))
+            inside = run < len(runs) and runs[run][0] < start + len(token)
+            found.append((start, -1, start + len(token), runs[run][0] if inside else -1))
     return found
 
 
@@ -102,14 +119,14 @@ def _scan(docs: DataFrame, key: str, text: str) -> DataFrame:
     """A row per text: its shaped spans, and its mentions with value and patterns."""
     span = "struct<start:int,kind:int,end:int>"
 
-    @F.pandas_udf(f"spans array<{span}>, mentions array<struct<start:int,kind:int,end:int,value:string,patterns:array<string>>>")
+    @F.pandas_udf(f"spans array<{span}>, mentions array<struct<start:int,kind:int,end:int,run:int,value:string,patterns:array<string>>>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             spans = [shaped_spans(t or "") for t in texts]
             yield pd.DataFrame({
                 "spans": [[dict(zip(("start", "kind", "end"), s)) for s in x] for x in spans],
-                "mentions": [[{"start": a, "kind": k, "end": b, "value": t[a:b].lower(), "patterns": _contexts(t, a, b)}
-                              for a, k, b in _mentions(t, x)] if t and _MARK.search(t) else [] for t, x in zip(texts, spans)]})
+                "mentions": [[{"start": a, "kind": k, "end": b, "run": r, "value": t[a:b].lower(), "patterns": _contexts(t, a, b)}
+                              for a, k, b, r in _mentions(t, x)] if t and _MARK.search(t) else [] for t, x in zip(texts, spans)]})
 
     return docs.select(F.col(key).alias("key"), found(F.col(text)).alias("found")).select("key", "found.*")
 
@@ -152,8 +169,9 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = materialize(_scan(docs, key, text).withColumn("row", F.monotonically_increasing_id()))
     mentions = rows.select("row", F.inline("mentions"))
     values = trusted_values(mentions)
-    added = (mentions.where("kind < 0").drop("kind").join(broadcast_if_small(values), "value")
-             .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
+    accepted = materialize(mentions.where("kind < 0").drop("kind").join(broadcast_if_small(values), "value"))
+    whole = accepted.where("run < 0").select("row", F.col("start").alias("run"))
+    added = (accepted.join(whole, ["row", "run"], "left_anti").groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
     return rows.join(added, "row", "left").select(
         F.col("key").alias(key), F.col("spans").alias("shaped"),
         F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast("array<struct<start:int,kind:int,end:int>>")))).alias("spans"))

@@ -177,6 +177,14 @@ def test_main_text_leaves_out_the_surroundings():
     assert html_text.main_text("<b>" * 5000 + "deep") == "deep"
 
 
+def test_numbers_with_spaces_are_found_whole(spark):
+    # Made-up numbers: none belongs to anybody.
+    rows = [(i, f"so my phone is +1 555 010 {1000 + i} thanks") for i in range(8)]
+    rows += [(50, "well my phone is (555) 010-1234 thanks"), (51, "well my phone is 555 010 1234, thanks"), (52, "well my phone is 555-0199 thanks")]
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[50], got[51], got[52]) == ([(17, 3, 31)], [(17, 3, 29)], [(17, 3, 25)])
+
+
 def test_main_text_inside_a_form():
     text = "A page whose whole body lies in one form, as some servers make them."
     login = "<form><p>Please enter your name here.</p><input></form>"
