@@ -2,7 +2,8 @@
 
 Every block of text passes points, for its length and commas, to the elements around it;
 an element's points are discounted by the share of its text inside links. The best element
-holds the article; siblings with enough points of their own belong to it as well. Parts
+holds the article; siblings with enough points of their own belong to it as well, and so do
+paragraphs, sections and headings beside it that read like text rather than links. Parts
 marked as menus, headers, adverts, forms, comments and the like are left out beforehand.
 """
 
@@ -37,6 +38,10 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 SCOPES = frozenset("html body table ul ol dl div section article main".split())
 
 LEAST_LENGTH, LEVELS, SIBLING_SHARE = 25, 5, 0.2
+#: A paragraph beside the article belongs to it if it is longer than this with few links, or a sentence without any.
+LONG_PARAGRAPH, FEW_LINKS = 80, 0.25
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SENTENCE_END = re.compile(r"[.!?…]['\"”’»)]*(?:\s|$)|[。！？]")
 
 
 class _Page(HTMLParser):
@@ -178,10 +183,26 @@ def main_text(html: str | None) -> str:
         around = parents[around]
     best = around or best
 
-    kept = [False] * n
-    for i in range(n):
-        sibling = i and best and parents[i] == parents[best] and score[i] >= max(10, SIBLING_SHARE * score[best])
-        kept[i] = i == best or bool(sibling) or (i > 0 and kept[parents[i]])
+    beside = [i for i in range(1, n) if best and parents[i] == parents[best] and length[i]]
+    top = list(range(n))
+    for i in range(1, n):
+        top[i] = i if parents[i] == parents[best] else top[parents[i]]
+    sentences = {top[at] for at, text, _ in blocks if _SENTENCE_END.search(text)} if tags[best] not in MAIN else set()
+    kept, belongs = [i == best for i in range(n)], False
+    for i in reversed(beside):
+        few_links = linked[i] < FEW_LINKS * length[i]
+        if i == best or score[i] >= max(10, SIBLING_SHARE * score[best]):
+            belongs = True
+        elif tags[best] in MAIN:
+            belongs = False
+        elif tags[i] in HEADINGS:
+            belongs = belongs and few_links  # A heading goes with what follows it.
+        else:
+            belongs = tags[i] in ("p", "section") and (
+                few_links and length[i] > LONG_PARAGRAPH or not linked[i] and i in sentences)
+        kept[i] = belongs
+    for i in range(1, n):
+        kept[i] |= kept[parents[i]]
     return "\n\n".join(text for at, text, _ in blocks if kept[at])
 
 

@@ -193,6 +193,13 @@ def test_main_text_inside_a_form():
     assert html_text.main_text(f"<body><div><p>{text}</p>{login}</div>") == text
 
 
+def test_main_text_keeps_paragraphs_beside_the_best_container():
+    body = [f"Paragraph {i} of the story, with commas, names, and enough words to be scored well." for i in range(6)]
+    page = ("<body><div><h1>Title</h1><p>The lead is short.</p><div>" + "".join(f"<p>{p}</p>" for p in body) + "</div><h2>Later</h2>"
+            '<p>A short second section.</p><p><a href="/">More stories.</a></p><h3>Elsewhere</h3><ul><li><a href="/">Link</a></ul></div>')
+    assert html_text.main_text(page).split("\n\n") == ["Title", "The lead is short.", *body, "Later", "A short second section."]
+
+
 def test_main_text_after_an_open_comment_mark():
     article = "<article><p>An article, long enough to be scored, after a script.</p></article>"
     text = "An article, long enough to be scored, after a script."
