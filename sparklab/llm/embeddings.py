@@ -4,7 +4,8 @@ A rotation learnt on a bounded sample turns vectors into balanced binary codes,
 small angles become few differing bits. The codes are cut into several tables; vectors that
 agree on all bits of one table's part meet in a bucket, and there the original vectors decide.
 The bits per table follow the number of vectors, so buckets keep their size as data grows,
-and the number of tables follows from the wanted recall at the threshold.
+and the number of tables follows from the wanted recall at the threshold. Codes are taken about
+the mean, from where close vectors lie at wider angles the more all vectors have in common.
 
 Pairs never leave their bucket: each vector reports its number of links and one neighbour that
 stands for its local group. A pair that meets in several tables counts in the first alone.
@@ -12,9 +13,10 @@ stands for its local group. A pair that meets in several tables counts in the fi
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import acos, ceil, log, log2, pi
+from math import ceil, log2
 
 import numpy as np
 import pandas as pd
@@ -61,14 +63,23 @@ def learn_rotation(centred: np.ndarray, rng: np.random.Generator, rounds: int =
 
 
 def fit(sample: np.ndarray, n: int, threshold: float) -> Quantiser:
-    """Codes for ``n`` unit vectors like those of ``sample``: as many rotations as the tables need bits."""
-    agree = 1 - acos(threshold) / pi
-    bits = max(6, min(40, ceil(log2(max(2, n) / BUCKET))))
-    tables = ceil(log(1 - RECALL) / log(1 - agree ** bits))
+    """Codes for ``n`` unit vectors like those of ``sample``: as many rotations as the tables need bits.
+
+    Where tables would cost more than comparing all vectors, all share one bucket.
+    """
     centre, rng = sample.mean(0), np.random.default_rng(5)
+    centred = sample - centre
+    bits = max(6, min(40, ceil(log2(max(2, n) / BUCKET))))
+    # Two vectors at the threshold, both as far from the centre as one of the sample, and their angle there.
+    cosine = 1 - (1 - threshold) / np.maximum((centred ** 2).sum(1), 1e-12)
+    meet = (1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi) ** bits
+    most = max(BUCKET, n // BUCKET)
+    tables = 1 + bisect_left(range(1, most + 1), RECALL, key=lambda t: 1 - ((1 - meet) ** t).mean())
+    if tables > most:
+        return Quantiser(centre, np.zeros((sample.shape[1], 0)), 1, 0)
     rotations, width = [], 0
     while width < bits * tables:
-        rotations.append(learn_rotation(sample - centre, rng))
+        rotations.append(learn_rotation(centred, rng))
         width += sample.shape[1]
     return Quantiser(centre, np.hstack(rotations)[:, :bits * tables], tables, bits)
 

@@ -115,6 +115,20 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
 
 
+@pytest.mark.parametrize("common", [0.0, 0.8, 0.97])
+def test_close_embeddings_with_a_common_mean_share_a_bucket(common):
+    rng = np.random.default_rng(3)
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, 2000, 63)))
+    b -= (a * b).sum(1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    own = 1 - common ** 2
+    cosine = max(-1.0, (0.9 - common ** 2) / own)
+    near = cosine * a + (1 - cosine ** 2) ** 0.5 * b
+    first, second = (np.hstack([np.full((2000, 1), common), own ** 0.5 * x]) for x in (a, near))
+    quantiser = embeddings.fit(first, 20_000, 0.9)
+    assert (quantiser.keys(first) == quantiser.keys(second)).any(1).mean() > 0.95
+
+
 def test_mixing_reaches_the_targets(spark):
     cells = spark.createDataFrame([("a", "x", 900), ("a", "y", 50), ("b", "x", 30), ("b", "y", 20), (None, "x", 10)], "s string, t string, tokens long")
     wanted = {"s": [("a", 0.5), ("b", 0.4), (None, 0.1)], "t": [("x", 0.6), ("y", 0.4)]}
