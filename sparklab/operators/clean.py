@@ -93,15 +93,31 @@ def impute_values(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return df.withColumns(out) if out else df
 
 
+def _to_fill(df: DataFrame, cols: Sequence[str] | None) -> list[str]:
+    """``cols``, or by default the numeric columns but for whole-number ones without gaps, such as ids."""
+    if cols is not None:
+        return list(cols)
+    found = numeric_columns(df)
+    whole = [c for c in found if is_integral_type(df.schema[c].dataType)]
+    gaps = df.agg(*[F.count_if(col(c).isNull()).alias(f"_{i}") for i, c in enumerate(whole)]).first() if whole else ()
+    filled = {c for c, n in zip(whole, gaps) if not n}
+    return [c for c in found if c not in filled]
+
+
 def impute_median(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Fill each column's NULLs with its interpolated median; all numeric columns by default."""
-    cols = numeric_columns(df) if cols is None else cols
+    """Fill each column's NULLs with its interpolated median; by default in all numeric columns that have any.
+
+    A whole-number column that is filled becomes a double.
+    """
+    cols = _to_fill(df, cols)
     return impute_values(df, medians(df, cols))
 
 
 def impute_mean(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Fill each column's NULLs with its mean; all numeric columns by default."""
-    cols = numeric_columns(df) if cols is None else cols
+    """Fill each column's NULLs with its mean; columns and types as in :func:`impute_median`."""
+    cols = _to_fill(df, cols)
+    if not cols:
+        return df
     row = df.agg(*[F.avg(numeric(c)).alias(c) for c in cols]).first()
     return impute_values(df, {c: row[c] for c in cols})
 

@@ -41,8 +41,8 @@ def cholesterol_transform_comparison(spark: SparkSession, data_dir: str) -> Data
 
 
 def cleaned_patients(df: DataFrame) -> DataFrame:
-    numeric = [c for c in df.columns]
-    out = clean.clean_table(df, rules=VALID_RANGES, impute_cols=numeric, cap_cols=MEASURES,
+    """The cleaning flow; only the measures can have gaps, so the codes and the id stay whole numbers."""
+    out = clean.clean_table(df, rules=VALID_RANGES, impute_cols=MEASURES, cap_cols=MEASURES,
                             log_cols={"chol_log": "chol"})
     return out.select(*df.columns, "chol_log")
 

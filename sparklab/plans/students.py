@@ -88,7 +88,7 @@ def cleaned_students(df: DataFrame) -> DataFrame:
     """The cleaning flow: canonical gender, invalid values to NULL, medians imputed,
     measures clipped to the fences of the imputed columns, and ln(1 + study_hours)."""
     out = clean.clean_table(
-        df, rules=VALID_RANGES, impute_cols=NUMERIC, cap_cols=MEASURES,
+        df, rules=VALID_RANGES, impute_cols=["age", *MEASURES], cap_cols=MEASURES,
         log_cols={"study_hours_log": "study_hours"}, labels={"gender": GENDER_LABELS})
     return out.select(*OUTPUT_COLUMNS)
 
