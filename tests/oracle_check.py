@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["students", "patients", "passengers", "ad_users", "deliveries", "flowers", "wines", "log_lines",
-          "weather_lines", "passages", "road_deaths", "lexicon"]
+          "weather_lines", "passages", "road_deaths", "lexicon", "documents", "labels"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
