@@ -4,12 +4,14 @@ Documents arrive as a stream of files. A document that repeats an earlier one's
 filter for repeats, where earlier means a smaller id, whatever comes first. So for each
 text the smallest id seen so far is kept as streaming state; when a smaller one arrives, the
 counts under which the former holder was entered are taken back and entered again as a repeat.
+About a hundred texts share one state, since each call into Python costs more than its rows.
 The stream only writes changes of counts by source and by failed filters, and their sums tell
 the result for any order of the filters.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sparklab.sources.storage import materialize, new_output_dir
+from sparklab.sources.storage import entries, materialize, new_output_dir
 from sparklab.sources.tables import read_table
 from sparklab.streaming.counts import table_source
 
@@ -31,6 +33,7 @@ REPEATED = "E"
 SCHEMA = "doc_id long, text string, source string"
 #: The files at hand are taken in about so many micro-batches, however many there are.
 BATCHES = 4
+TEXTS_PER_STATE = 100
 
 _HOLDER = ["doc_id", "part", "good", "toxic"]
 _NO_ID = (1 << 63) - 1
@@ -62,26 +65,34 @@ def _combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _entered(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counts by new documents of one text, whose first holder is the state."""
-    holder = state.get if state.exists else None
+    """Changes of the counts by new documents. The state has the first holder of each text, in JSON."""
+    holders = json.loads(state.get[0]) if state.exists else {}
     changes: Counter = Counter()
     for rows in batches:
-        for failed, repeats, n, *new in zip(*(rows[c].tolist() for c in ("failed", "repeats", "n", *_HOLDER))):
-            if repeats:
+        for said, failed, repeats, n, *new in zip(*(rows[c].tolist() for c in ("said", "failed", "repeats", "n", *_HOLDER))):
+            holder = holders.get(said)
+            if repeats or holder and holder <= new:
                 changes[failed + REPEATED, *new[1:]] += n
-            elif holder is None or tuple(new) < tuple(holder):
-                if holder is not None:
-                    changes[failed, *holder[1:]] -= 1
-                    changes[failed + REPEATED, *holder[1:]] += 1
-                holder = tuple(new)
-                changes[failed, *holder[1:]] += 1
-            else:
-                changes[failed + REPEATED, *new[1:]] += 1
-    state.update(holder)
+                continue
+            if holder:
+                changes[failed, *holder[1:]] -= 1
+                changes[failed + REPEATED, *holder[1:]] += 1
+            holders[said] = new
+            changes[failed, *new[1:]] += n
+    state.update((json.dumps(holders),))
     found = [(*k, n) for k, n in changes.items() if n]
     yield pd.DataFrame(found, columns=["failed", "part", "good", "toxic", "change"])
 
 
+def _state_keys(spark: SparkSession, source: str, out_dir: str) -> int:
+    """How many states the texts are dealt to: set by the rows at hand in the first run and kept from then on."""
+    path = os.path.join(out_dir, "state_keys")
+    if "_SUCCESS" not in entries(spark, path):
+        rows = spark.read.schema(SCHEMA).parquet(source).count()
+        spark.createDataFrame([(max(64, rows // TEXTS_PER_STATE),)], "n long").coalesce(1).write.mode("append").parquet(path)
+    return spark.read.parquet(path).agg(F.min("n")).first()[0]
+
+
 def count_failures(spark: SparkSession, source: str, labels: DataFrame, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """``(part, failed, n, good, toxic)``: documents by source and by the filters that they fail, with those labelled good or toxic.
 
@@ -100,9 +111,10 @@ def count_failures(spark: SparkSession, source: str, labels: DataFrame, out_dir:
                          F.md5(text).alias("said"), text_failures(text).alias("failed"))
     labelled = judged.join(known, "doc_id", "left").select(
         "said", "failed", "doc_id", "part", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")])
-    holder = "doc_id long, part string, good boolean, toxic boolean"
-    changes = (labelled.mapInPandas(_combined, f"said string, failed string, {holder}, repeats boolean, n long").groupBy("said").applyInPandasWithState(
-        _entered, "failed string, part string, good boolean, toxic boolean, change long", holder, "append", GroupStateTimeout.NoTimeout))
+    combined = labelled.mapInPandas(_combined, "said string, failed string, doc_id long, part string, good boolean, toxic boolean, repeats boolean, n long")
+    keys = _state_keys(spark, source, out_dir)
+    changes = (combined.withColumn("state", F.pmod(F.xxhash64("said"), F.lit(keys))).groupBy("state").applyInPandasWithState(
+        _entered, "failed string, part string, good boolean, toxic boolean, change long", "holders string", "append", GroupStateTimeout.NoTimeout))
     path = os.path.join(out_dir, "changes")
     (changes.writeStream.outputMode("append").format("parquet").option("path", path)
      .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")).trigger(availableNow=True).start().awaitTermination())

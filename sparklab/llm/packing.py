@@ -14,7 +14,9 @@ task make sequences whose lengths are powers of two.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,40 +29,62 @@ from sparklab.sources.tables import read_table
 SEQUENCE = 2048
 #: Open sequences of a task, at most.
 MAX_OPEN = 1000
-#: Words whose ids a task remembers; when so many are known, it starts anew.
-WORDS = 200_000
+#: Words whose ids a Python worker remembers, about; twice as many at most.
+WORDS = 400_000
 ID_BYTES = 4
 
 #: A piece of a document: its id, the ids before the piece, the piece's ids and the document's number of ids.
 Piece = tuple[object, int, bytes, int]
 
 
+#: Punctuation that ends a word. A tokenizer splits there in any case, and most words are known without it.
+_CLOSING = re.compile(rb"(?<=[a-z0-9])([!-&(-/:-@\[-`{-~]+)(?=[ \n]|$)")
+
+
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit numbers, by a tokenizer whose tokens never span white space.
+    """Token ids of texts as little-endian 32-bit numbers, by a lower-casing tokenizer whose tokens never span white space.
 
-    Words recur, so each is encoded once and then looked up.
+    Words recur, so each is encoded once and then looked up. When ``WORDS`` are known, those not
+    met since the last such moment are forgotten.
     """
 
-    def __init__(self, path: str, end: int):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # A task has one core.
         self.tokenizer = Tokenizer.from_file(path)
-        self.end = np.array([end], "<u4").tobytes()
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
+
+    def __call__(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text."""
+        # Marks such as <|endoftext|> are one token, and only in lower case.
+        words = text.split() if b"<|" in text else _CLOSING.sub(rb" \1", text.lower()).split()
+        new = set(words).difference(self.known)
+        if new:
+            if len(self.known) > WORDS:
+                self.before, self.known = self.known, {}
+                new = set(words)
+            again = [w for w in new if w in self.before]
+            self.known.update((w, self.before[w]) for w in again)
+            self.known.update(self._encoded(new.difference(again)))
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _encoded(self, words: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        rest = []
+        for word in words:
+            if word.isalpha() and word.islower() and word.isascii():  # Nothing to clean or to split.
+                yield word, np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
+            else:
+                rest.append(word)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        yield from ((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found))
+
 
-    def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each UTF-8 text, followed by the end mark."""
-        for text in texts:
-            words = text.split()
-            new = list({w for w in words if w not in self.known})
-            if new:
-                if len(self.known) + len(new) > WORDS:
-                    self.known = {}
-                    new = list(set(words))
-                for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join([self.known[w] for w in words]) + self.end
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python worker, whose words all its tasks share."""
+    return WordEncoder(path)
 
 
 class Packer:
@@ -146,7 +170,8 @@ def packed_pieces(docs: DataFrame, tokenizer: str | None = None, end: int = 1, s
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, packer = WordEncoder(tokenizer or default_tokenizer(), end), Packer(size)
+        encode, packer = word_encoder(tokenizer or default_tokenizer()), Packer(size)
+        close = np.array([end], "<u4").tobytes()
         number = TaskContext.get().partitionId() << 33
 
         def finished() -> pd.DataFrame:
@@ -164,8 +189,8 @@ def packed_pieces(docs: DataFrame, tokenizer: str | None = None, end: int = 1, s
 
         for rows in batches:
             keys = rows["key"].astype(object).where(rows["key"].notna(), None)
-            for i, (doc_id, ids) in enumerate(zip(keys, encode([t or b"" for t in rows["text"]])), 1):
-                packer.add(doc_id, ids)
+            for i, (doc_id, text_) in enumerate(zip(keys, rows["text"]), 1):
+                packer.add(doc_id, encode(text_ or b"") + close)
                 if i % 1000 == 0:
                     yield finished()
             yield finished()

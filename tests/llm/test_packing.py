@@ -59,6 +59,15 @@ def test_every_document_comes_back_from_its_pieces(spark):
     assert sum(n < 2048 for n in lengths) <= 3 * 11
 
 
+def test_words_are_encoded_as_whole_texts_are(spark, data_root, monkeypatch):
+    monkeypatch.setattr(packing, "WORDS", 300)
+    path = packing.default_tokenizer()
+    encode, tokenizer = packing.WordEncoder(path), Tokenizer.from_file(path)
+    texts = [r["text"] for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").collect()]
+    for text in [t for t in texts if t] + ["It's 'a' e\u0301. A\u030a, (b)... c!' <|endoftext|> <|ENDOFTEXT|> x_y_ \u2026. \u0130I\u0307 ΣΑΣ."]:
+        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_go_to_the_level_with_the_smallest_sum_of_squares():
     rng, packer, levels = random.Random(2), packing.Packer(size=20), []
     for i in range(300):
