@@ -53,3 +53,19 @@ def means_and_covariances(df: DataFrame, columns: Sequence[Column]) -> tuple[int
     n = max(sums[0, 0], 1.0)
     offset = sums[0, 1:] / n
     return int(sums[0, 0]), centre + offset, sums[1:, 1:] / n - np.outer(offset, offset)
+
+
+def moments_by_part(df: DataFrame, columns: Sequence[Column], part: Column, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A centre near the data, and for each part (0 to ``parts - 1``) the product sums of ``(1, columns - centre)``, from one pass.
+
+    Such sums can be added and subtracted, so the moments of any union of parts need no further pass.
+    """
+    k = len(columns)
+    few = df.select(*[c.cast("double").alias(f"_{i}") for i, c in enumerate(columns)]).limit(101).collect()
+    centre = np.median(np.array(few, float), axis=0) if few else np.zeros(k)
+
+    def products(rows: np.ndarray) -> np.ndarray:
+        x = np.column_stack([np.ones(len(rows)), rows[:, :-1] - centre])
+        return np.concatenate([(x[own].T @ x[own]).ravel() for own in (rows[:, -1] == p for p in range(parts))])
+
+    return centre, sum_over_rows(df, [*columns, part], products, parts * (k + 1) ** 2).reshape(parts, k + 1, k + 1)

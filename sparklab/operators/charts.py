@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparklab.functions.bins import edge, left_closed_bin, span
 from sparklab.functions.columns import col, numeric
 from sparklab.functions.joins import broadcast_if_small
-from sparklab.functions.stats import column_quantiles, quantile_table, small_frame_broadcast, to_long
+from sparklab.functions.stats import column_quantiles, exact_quantiles, quantile_table, small_frame_broadcast, to_long
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -26,18 +26,21 @@ def _range(df: DataFrame, column: str):
     return span(r["lo"], r["hi"])
 
 
+def auto_bins(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float, int]]:
+    """Lowest and highest value and NumPy's 'auto' number of bins of each column that has values, from one quantile pass."""
+    found = exact_quantiles(to_long(df, [], columns), ["variable"], [0.25, 0.75])
+    return {c: (q.low, q.high, _auto_count(q.n, q.low, q.high, *q.values)) for (c,), q in found.items()}
+
+
 def auto_bin_count(df: DataFrame, column: str) -> int:
-    """NumPy's 'auto' bin count: width = min(Sturges, max(Freedman-Diaconis, sqrt rule / 2)).
+    """NumPy's 'auto' number of bins for a column; 1 without values."""
+    return auto_bins(df, [column]).get(column, (0, 0, 1))[2]
 
-    Needs n, the range and the interquartile range: one aggregate and one exact
-    quartile selection.
-    """
-    x = numeric(column)
-    r = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
-    n, lo, hi = r["n"], r["lo"], r["hi"]
-    if not n or lo == hi:
+
+def _auto_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
+    """Width = min(Sturges, max(Freedman-Diaconis, sqrt rule / 2))."""
+    if lo == hi:
         return 1
-    q1, q3 = column_quantiles(df, [column], [0.25, 0.75])[column]
     span_ = hi - lo
     sturges = span_ / (math.log2(n) + 1.0)
     sqrt_w = span_ / math.sqrt(n)
@@ -87,6 +90,32 @@ def grouped_histogram(df: DataFrame, column: str, hue: str, bins: int = 20) -> D
         F.coalesce(F.sum("count").over(w), F.lit(0)).cast("long").alias("below"))
 
 
+def grouped_histograms(df: DataFrame, columns: Sequence[str], hue: str) -> DataFrame:
+    """Histograms of several columns per group: ``(measurement, hue, bin, lower, upper, count)``, empty bins included.
+
+    The number of bins is chosen for each column; its edges are shared by all groups. A column of one
+    value has one bin around it, one without values none. All columns are counted in one pass.
+    """
+    ranges = auto_bins(df, columns)
+    if not ranges:
+        return df.limit(0).select(F.lit("").alias("measurement"), col(hue).alias(hue), F.lit(0).alias("bin"), F.lit(0.0).alias("lower"),
+                                  F.lit(0.0).alias("upper"), F.lit(0).cast("long").alias("count"))
+    spans = {c: (*span(lo, hi), bins) for c, (lo, hi, bins) in ranges.items()}
+    kept = df.where(col(hue).isNotNull())
+    binned = F.array(*[F.struct(F.lit(c).alias("measurement"), left_closed_bin(numeric(c), *s).alias("bin")) for c, s in spans.items()])
+    counts = (kept.select(col(hue).alias(hue), F.inline(binned)).where("bin IS NOT NULL")
+              .groupBy("measurement", hue, "bin").agg(F.count("*").alias("count")))
+    grid = [(c, i, lo + i * ((hi - lo) / bins), hi if i == bins - 1 else lo + (i + 1) * ((hi - lo) / bins))
+            for c, (lo, hi, bins) in spans.items() for i in range(bins)]
+    bins = F.array(*[F.struct(F.lit(c).alias("measurement"), F.lit(len(part)).alias("_n"), F.lit([g[2] for g in part]).alias("_lower"),
+                              F.lit([g[3] for g in part]).alias("_upper")) for c in spans for part in [[g for g in grid if g[0] == c]]])
+    cells = kept.select(col(hue).alias(hue)).distinct().select(hue, F.inline(bins)).select(
+        "measurement", hue, F.posexplode(F.arrays_zip("_lower", "_upper")).alias("bin", "_edges"))
+    return cells.join(counts, ["measurement", hue, "bin"], "left").select(
+        "measurement", hue, "bin", F.col("_edges._lower").alias("lower"), F.col("_edges._upper").alias("upper"),
+        F.coalesce("count", F.lit(0)).alias("count"))
+
+
 def kde(df: DataFrame, column: str, by: Sequence[str] = (), grid: int = 200, cut: float = 0.0,
         prebin: int | None = None) -> DataFrame:
     """Gaussian kernel density per group on ``grid`` points from min - cut*h to max + cut*h.

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparklab.functions.joins import broadcast_if_small
 from sparklab.functions.columns import col, rint_digits
 from sparklab.functions.text import is_number, word_count_words, ws_tokens
 
@@ -166,6 +167,30 @@ def weather_fields(toks: Column, fields: Sequence[str] = tuple(WEATHER_FIELDS))
     return {"day": parse_date(F.get(toks, 0)), **{f: F.get(toks, i + 1).try_cast("double") for i, f in enumerate(fields)}}
 
 
+def measurement_anomalies(readings: DataFrame, keep: Sequence[str], by: Sequence[str], limit: float = 3.0) -> DataFrame:
+    """``(keep..., field, value, zscore)`` of the measured values more than ``limit`` sample standard deviations from their group's mean.
+
+    ``by`` are columns of ``readings``; groups without spread have no such values. A group's statistics are
+    combined before the shuffle and joined back to its readings, by broadcast unless there are very many groups.
+    """
+    x = [F.col(f) for f in WEATHER_FIELDS]
+    stats = readings.groupBy(*[col(b) for b in by]).agg(
+        *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(x)], *[F.stddev_samp(c).alias(f"_s{i}") for i, c in enumerate(x)])
+    scores = F.array(*[F.struct(F.lit(f).alias("field"), x[i].alias("value"), F.try_divide(x[i] - F.col(f"_m{i}"), F.col(f"_s{i}")).alias("zscore"))
+                       for i, f in enumerate(WEATHER_FIELDS)])
+    return (readings.join(broadcast_if_small(stats), list(by))
+            .select(*[col(c) for c in keep], F.inline(F.filter(scores, lambda s: F.abs(s["zscore"]) > limit))))
+
+
+def rolling_averages(readings: DataFrame, by: str, days: int = 7) -> DataFrame:
+    """``(by, day, field, value, days, average)``: each day's mean and the plain mean of the daily means over a window of calendar days."""
+    daily = readings.groupBy(by, "day").agg(*[F.avg(f).alias(f) for f in WEATHER_FIELDS])
+    window = Window.partitionBy(by).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    rows = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), F.count(F.lit(1)).over(window).cast("int").alias("days"),
+                              F.avg(f).over(window).alias("average")) for f in WEATHER_FIELDS])
+    return daily.withColumn("_rows", rows).select(by, "day", F.inline("_rows"))
+
+
 def measurement_averages(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """mean, count, min and max of each field (per group), from one wide aggregate."""
     aggs = []

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparklab.functions.columns import col
+from sparklab.functions.ranking import running_totals
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -31,10 +32,10 @@ def _r2(ssres: Column, sstot: Column) -> Column:
     return F.when(sstot > 0, F.lit(1.0) - ssres / sstot)
 
 
-def regression_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """n, MSE, RMSE, MAE and R^2 = 1 - SSres/SStot (SStot about the mean of the actual values)."""
-    m = df.agg(*regression_aggs(col(actual), col(predicted)))
-    return m.select("n", "mse", F.sqrt("mse").alias("rmse"), "mae", _r2(F.col("ssres"), F.col("sstot")).alias("r2"))
+def regression_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """n, MSE, RMSE, MAE and R^2 = 1 - SSres/SStot (SStot about the mean of the actual values), overall or per group."""
+    m = df.groupBy(*[col(b) for b in by]).agg(*regression_aggs(col(actual), col(predicted)))
+    return m.select(*[col(b) for b in by], "n", "mse", F.sqrt("mse").alias("rmse"), "mae", _r2(F.col("ssres"), F.col("sstot")).alias("r2"))
 
 
 def compare_models(df: DataFrame, actual: str, predictions: Mapping[str, str], baseline: str) -> DataFrame:
@@ -153,3 +154,28 @@ def classification_report(df: DataFrame, actual: str, predicted: str, names: Map
                  F.col("wf").alias("f1"), F.col("n").alias("support")),
     )))
     return per.unionByName(rows)
+
+
+def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
+    """One point per distinct score, from the highest down: ``(score, positives, negatives, true_positive_rate, false_positive_rate)``.
+
+    The rates are those of predicting 1 from this score on; ``positives`` and ``negatives`` are the rows with just this
+    score. A rate is NULL if its class is absent. Rows without label or score are left out.
+    """
+    points = df.where(col(label).isin(0, 1) & col(score).isNotNull()).groupBy(col(score).alias("score")).agg(
+        F.count_if(col(label) == 1).alias("positives"), F.count_if(col(label) == 0).alias("negatives"))
+    curve = running_totals(points, [F.desc("score")], ["positives", "negatives"])
+    all_rows = curve.agg(F.sum("positives").alias("p"), F.sum("negatives").alias("n")).first()
+    return curve.select("score", "positives", "negatives",
+                        F.try_divide(F.col("before_positives") + F.col("positives"), F.lit(all_rows["p"])).alias("true_positive_rate"),
+                        F.try_divide(F.col("before_negatives") + F.col("negatives"), F.lit(all_rows["n"])).alias("false_positive_rate"))
+
+
+def area_under_roc(curve: DataFrame) -> DataFrame:
+    """``(positives, negatives, auc)`` of a :func:`roc_curve`: the share of pairs of a positive and a negative in which the positive
+    scores higher, equal scores counting half."""
+    share_below = F.lit(1.0) - F.col("false_positive_rate")
+    won = F.sum(F.col("positives") * share_below)
+    tied = F.sum(F.col("positives") * F.col("negatives").cast("double"))
+    p, n = F.coalesce(F.sum("positives"), F.lit(0)), F.coalesce(F.sum("negatives"), F.lit(0))
+    return curve.agg(p.alias("positives"), n.alias("negatives"), F.try_divide(won + F.try_divide(tied, 2.0 * n), p.cast("double")).alias("auc"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklab.functions.columns import col, numeric
-from sparklab.functions.matrices import means_and_covariances, sum_over_rows
+from sparklab.functions.matrices import means_and_covariances, moments_by_part, sum_over_rows
 from sparklab.functions.splits import random_split, stratified_split  # re-exported for callers
 from sparklab.operators.features import StandardScaler
 from sparklab.operators.profile import target_correlations
@@ -96,6 +96,29 @@ def linear_regression(train: DataFrame, features: Sequence[str], y: str) -> Line
     return LinearModel(features, [float(b) for b in beta], intercept, n)
 
 
+def cross_validated_regression(df: DataFrame, features: Sequence[str], y: str, fold: str, folds: int = 5,
+                               out: str = "prediction") -> DataFrame:
+    """The complete rows of ``df`` with the prediction of a least-squares model fitted on the other folds.
+
+    ``fold`` holds 0 to ``folds - 1``. All models come from one pass: the sums of a fold are taken from the total.
+    """
+    features, k = list(features), len(features)
+    rows = complete_rows(df, [*features, y])
+    centre, sums = moments_by_part(rows, [numeric(c) for c in [*features, y]], col(fold), folds)
+    prediction = F.lit(None).cast("double")
+    for i in range(folds):
+        rest = sums.sum(0) - sums[i]
+        if not rest[0, 0]:
+            continue
+        means = rest[0, 1:] / rest[0, 0]
+        cov = rest[1:, 1:] / rest[0, 0] - np.outer(means, means)
+        beta = np.linalg.lstsq(cov[:k, :k], cov[:k, k], rcond=None)[0]
+        means = means + centre
+        model = LinearModel(features, beta.tolist(), float(means[k] - beta @ means[:k]), int(rest[0, 0]))
+        prediction = F.when(col(fold) == i, model.prediction()).otherwise(prediction)
+    return rows.withColumn(out, prediction)
+
+
 def gradient_descent_regression(train: DataFrame, features: Sequence[str], y: str, eta: float = 0.01,
                                 max_iter: int = 1000, alpha: float = 1e-4) -> tuple[LinearModel, StandardScaler, np.ndarray]:
     """Full-batch gradient descent on standardized features with an L2 penalty.
@@ -129,15 +152,15 @@ def gradient_descent_regression(train: DataFrame, features: Sequence[str], y: st
     return LinearModel(features, [float(v) for v in w], float(b), n), scaler, w
 
 
-def coefficient_table(model, spark, top: int | None = None) -> DataFrame:
-    """Coefficient per feature ranked by absolute value (ties by name), plus the
-    intercept (rank NULL); ``top`` keeps the k largest. Works for linear and
+def coefficient_table(model, spark, top: int | None = None, signed: bool = False) -> DataFrame:
+    """Coefficient per feature ranked by absolute value, or from the most positive to the most negative if ``signed``
+    (ties by name), plus the intercept (rank NULL); ``top`` keeps the k first. Works for linear and
     logistic models."""
     if isinstance(model, LogisticModel):
         names, coefs, intercept = model.scaler.columns, model.weights, model.intercept
     else:
         names, coefs, intercept = model.features, model.coefficients, model.intercept
-    order = sorted(range(len(names)), key=lambda i: (-abs(coefs[i]), names[i]))
+    order = sorted(range(len(names)), key=lambda i: (-coefs[i] if signed else -abs(coefs[i]), names[i]))
     rank = {i: r + 1 for r, i in enumerate(order)}
     rows = [(f, float(c), rank[i]) for i, (f, c) in enumerate(zip(names, coefs)) if top is None or rank[i] <= top]
     rows.append(("intercept", float(intercept), None))

@@ -99,6 +99,13 @@ def delivery_target_correlations(spark: SparkSession, data_dir: str) -> DataFram
     return profile.target_correlations(deliveries(spark, data_dir), TARGET, PREDICTORS)
 
 
+def difficult_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries over 10 to 20 km in bad weather and heavy traffic, numeric columns only."""
+    orders = deliveries(spark, data_dir).where(
+        (F.col("traffic_level") == "High") & F.col("weather").isin("Rainy", "Foggy", "Snowy") & F.col("distance_km").between(10, 20))
+    return relational.select_features(orders, kind="numeric")
+
+
 # --- SQL statements of the same results, over a ``deliveries`` view (used as test oracles) ---
 
 def _bins_sql(x: str, bins: int, table: str = "deliveries", where: str = "TRUE") -> str:
@@ -187,3 +194,8 @@ d AS (SELECT p.point, p.gx AS x, p.n, p.lo, p.hi,
 SELECT point::INTEGER AS point, x, density,
        density * n * (CASE WHEN hi = lo THEN 1.0 ELSE (hi - lo) END / 30) AS overlay_count FROM d
 """
+
+DIFFICULT_DELIVERIES_SQL = """
+SELECT order_id, distance_km, preparation_time_min, courier_experience_yrs, delivery_time_min FROM deliveries
+WHERE traffic_level = 'High' AND weather IN ('Rainy', 'Foggy', 'Snowy') AND distance_km BETWEEN 10 AND 20
+"""

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklab.functions.splits import random_split
+from sparklab.functions.splits import hash_draw, random_split
 from sparklab.operators import features, metrics, models
 from sparklab.plans.deliveries import CATEGORIES, PREDICTORS, TARGET, deliveries
 from sparklab.sources import new_output_dir
@@ -45,6 +45,17 @@ def fit_delivery_model(spark: SparkSession, data_dir: str):
     return model, data
 
 
+def delivery_cross_validation_job(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Held-out error of the least-squares delivery time model in each of five folds, and the folds' mean."""
+    data, predictors = encoded_deliveries(spark, data_dir)
+    data = data.withColumn("fold", (hash_draw(F.col("order_id"), SEED) % folds).cast("int"))
+    scored = models.cross_validated_regression(data, predictors, TARGET, "fold", folds)
+    per_fold = metrics.regression_metrics(scored, TARGET, "prediction", by=["fold"])
+    names = ["mse", "rmse", "mae", "r2"]
+    mean = per_fold.agg(F.lit("mean").alias("fold"), F.sum("n").alias("n_test"), *[F.avg(m).alias(m) for m in names])
+    return per_fold.select(F.col("fold").cast("string").alias("fold"), F.col("n").alias("n_test"), *names).unionByName(mean)
+
+
 def delivery_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Least squares on all predictors (one-hot categories) fitted on train rows;
     writes the coefficient table and the test predictions with residuals, and

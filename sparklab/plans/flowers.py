@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparklab.operators import aggregate, charts, features
-from sparklab.sources import read_table
+from sparklab.operators import aggregate, charts, clean, features
+from sparklab.sources import new_output_dir, read_table
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 
@@ -46,6 +50,18 @@ def flower_group_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.group_describe(flowers(spark, data_dir), ["species"], MEASURES)
 
 
+def flower_distribution_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Histograms of all measurements by species with automatic bins; writes them, the box plot numbers and the outliers."""
+    out_dir = out_dir or new_output_dir(spark, "flower_distribution")
+    df = flowers(spark, data_dir)
+    boxes = [charts.box_stats(df, m, ["species"]).withColumn("measurement", F.lit(m)) for m in MEASURES]
+    reduce(DataFrame.unionByName, boxes).write.mode("errorifexists").parquet(os.path.join(out_dir, "box_stats"))
+    clean.iqr_outliers(df, MEASURES, ["flower_id", "species"]).write.mode("errorifexists").parquet(os.path.join(out_dir, "outliers"))
+    path = os.path.join(out_dir, "histograms")
+    charts.grouped_histograms(df, MEASURES, "species").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- SQL statements of the same results, over a ``flowers`` view (used as test oracles) ---
 
 PETAL_LENGTH_HISTOGRAMS_SQL = """

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparklab.functions.text import ws_tokens
 from sparklab.operators import lines
 from sparklab.sources import new_output_dir, read_key_values, read_table, write_key_values
 from sparklab.sources.storage import write_next_version
@@ -83,6 +84,17 @@ def log_levels_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.groupBy(F.to_date("ts").alias("day"), "level").agg(F.count(F.lit(1)).alias("count"))
 
 
+def top_error_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent kinds of ERROR message; words with digits count as equal."""
+    first = lines.first_arrivals(log_lines(spark, data_dir), ["host", "path", "line_no"], "received_at")
+    words = first.select(ws_tokens(F.col("value")).alias("words")).where(F.upper(F.get("words", F.lit(2))) == "ERROR")
+    masked = F.transform(F.slice("words", 4, F.size("words")), lambda w: F.when(w.rlike("[0-9]"), "#").otherwise(w))
+    counts = words.groupBy(F.array_join(masked, " ").alias("pattern")).agg(F.count("*").alias("count"))
+    top = counts.orderBy(F.desc("count"), "pattern").limit(10)
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), "pattern"))  # Over ten rows.
+    return top.select(rank.alias("rank"), "pattern", "count")
+
+
 # --- SQL statements of the same results, over a ``log_lines`` view (used as test oracles) ---
 
 _TOKENS_SQL = r"""
@@ -133,3 +145,11 @@ SELECT CASE WHEN len(tok) = 0 THEN 'blank' WHEN len(tok) < 3 THEN 'too_few_token
        count(*) AS lines
 FROM t GROUP BY 1
 """
+
+TOP_ERROR_MESSAGES_SQL = r"""
+WITH f AS (SELECT arg_min(value, (received_at, value)) AS value FROM log_lines GROUP BY host, path, line_no),
+t AS (SELECT list_filter(regexp_split_to_array(value, '[ \t\n\r\f\v]+'), lambda w: w <> '') AS w FROM f),
+c AS (SELECT array_to_string([CASE WHEN regexp_matches(x, '[0-9]') THEN '#' ELSE x END FOR x IN w[4:]], ' ') AS pattern, count(*) AS count
+      FROM t WHERE len(w) >= 3 AND upper(w[3]) = 'ERROR' GROUP BY 1)
+SELECT row_number() OVER (ORDER BY count DESC, pattern)::INT AS rank, pattern, count FROM c ORDER BY count DESC, pattern LIMIT 10
+"""

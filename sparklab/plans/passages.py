@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklab.operators import lines, text
+from sparklab.operators import lines, similarity, text
 from sparklab.sources import new_output_dir, read_key_values, read_table, write_key_values
 from sparklab.sources.storage import materialize
 
@@ -139,6 +139,15 @@ def text_tfidf_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(top_path)
 
 
+def similar_passages_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All pairs of passages with nearly the same wording (cosine of TF-IDF weights of at least 0.9), written out."""
+    path = os.path.join(out_dir or new_output_dir(spark, "similar_passages"), "pairs")
+    docs = passages(spark, data_dir)
+    counts = text.term_counts(docs, text.stop_list(lexicon(spark, data_dir)))
+    similarity.similar_documents(counts, docs.count(), 0.9).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- SQL statements of the same results, over ``passages`` and ``lexicon`` views (used as test oracles) ---
 
 WORD_COUNT_SQL = r"""
@@ -216,3 +225,9 @@ TOP_TERMS_SQL = _TERMS_SQL + """
 SELECT doc_id, rank::INTEGER AS rank, term, weight FROM (
   SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY weight DESC, term) AS rank FROM wt) WHERE rank <= 5
 """
+
+SIMILAR_PASSAGES_SQL = f"""
+WITH v AS ({TFIDF_WEIGHTS_SQL})
+SELECT a.doc_id AS doc_id_a, b.doc_id AS doc_id_b, sum(a.weight * b.weight) AS similarity
+FROM v a JOIN v b ON a.term = b.term AND a.doc_id < b.doc_id GROUP BY 1, 2 HAVING sum(a.weight * b.weight) >= 0.9
+"""

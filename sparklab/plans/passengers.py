@@ -115,6 +115,12 @@ def age_violin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.violin_stats(passengers(spark, data_dir), "age", ["pclass", "sex"], grid=100, cut=2.0)
 
 
+def passenger_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's age band by fixed edges: child, teen, adult or senior."""
+    people = passengers(spark, data_dir).select("passenger_id", "age")
+    return features.bin_by_edges(people, "age", [0, 12, 18, 60, 120], ["Child", "Teen", "Adult", "Senior"], include_lowest=True)
+
+
 # --- SQL statements of the same results, over a ``passengers`` view (used as test oracles) ---
 
 PASSENGER_TEXT_DESCRIBE_SQL = "\nUNION ALL\n".join(
@@ -213,3 +219,9 @@ PASSENGER_DESCRIBE_ALL_SQL = "\nUNION ALL\n".join(
        f"FROM (SELECT 1) AS d LEFT JOIN (SELECT {c} AS v, count(*) AS n FROM passengers WHERE {c} IS NOT NULL "
        f"GROUP BY {c} ORDER BY n DESC, v LIMIT 1) AS t ON true"
        for c in TEXT_COLUMNS])
+
+PASSENGER_AGE_BANDS_SQL = """
+SELECT *, ['Child', 'Teen', 'Adult', 'Senior'][bin + 1] AS label FROM (
+  SELECT passenger_id, age, CASE WHEN age < 0 THEN NULL WHEN age <= 12 THEN 0 WHEN age <= 18 THEN 1 WHEN age <= 60 THEN 2
+                                 WHEN age <= 120 THEN 3 END AS bin FROM passengers)
+"""

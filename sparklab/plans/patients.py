@@ -55,6 +55,15 @@ def patient_cleaning_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return cleaned
 
 
+def patient_feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Model features: impossible values and gaps filled with means, cholesterol in three bands, chest pain type one-hot encoded; written out."""
+    path = os.path.join(out_dir or new_output_dir(spark, "patient_features"), "features")
+    filled = clean.impute_mean(clean.nullify_out_of_range(patients(spark, data_dir), VALID_RANGES), MEASURES)
+    banded = features.bin_equal_width(filled, "chol", 3, ["Low", "Medium", "High"], label_col="chol_band").drop("bin")
+    features.one_hot(banded, ["cp"], levels={"cp": ["0", "1", "2", "3"]}).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- SQL statements of the same results, over a ``patients`` view (used as test oracles) ---
 
 PATIENT_RANGE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
@@ -103,3 +112,14 @@ CLEANED_PATIENTS_SQL = (
          f"WHEN {c} > {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) THEN {c}_q3 + 1.5 * ({c}_q3 - {c}_q1) ELSE {c} END AS {c}")
         if c in MEASURES else c for c in _PATIENT_ALL) + " FROM i, f)\n"
     "SELECT *, ln(1 + chol) AS chol_log FROM c")
+
+PATIENT_FEATURES_SQL = """
+WITH v AS (SELECT * REPLACE (CASE WHEN age BETWEEN 0 AND 120 THEN age END AS age, CASE WHEN chol BETWEEN 0 AND 600 THEN chol END AS chol,
+                             CASE WHEN trestbps BETWEEN 0 AND 250 THEN trestbps END AS trestbps) FROM patients),
+f AS (SELECT * REPLACE (coalesce(age, avg(age) OVER ()) AS age, coalesce(trestbps, avg(trestbps) OVER ()) AS trestbps,
+                        coalesce(chol, avg(chol) OVER ()) AS chol, coalesce(thalach, avg(thalach) OVER ()) AS thalach,
+                        coalesce(oldpeak, avg(oldpeak) OVER ()) AS oldpeak) FROM v),
+w AS (SELECT *, min(chol) OVER () AS lo, (max(chol) OVER () - min(chol) OVER ()) / 3 AS w FROM f)
+SELECT * EXCLUDE (cp, lo, w), CASE WHEN chol <= lo + w THEN 'Low' WHEN chol <= lo + 2 * w THEN 'Medium' ELSE 'High' END AS chol_band,
+       (cp = 0)::INT AS cp_0, (cp = 1)::INT AS cp_1, (cp = 2)::INT AS cp_2, (cp = 3)::INT AS cp_3 FROM w
+"""

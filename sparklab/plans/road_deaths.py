@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparklab.operators import aggregate, relational
@@ -117,6 +117,16 @@ def region_year_series(spark: SparkSession, data_dir: str, first_year: int = 201
     return s.select("region_id", "year", "region", "accidents", "deaths", F.col("seq").cast("int"))
 
 
+def road_deaths_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of deaths against the calendar year before, per region, from the latest reports."""
+    latest = latest_reports(road_deaths(spark, data_dir))
+    year_before = Window.partitionBy("region_id").orderBy("year").rangeBetween(-1, -1)
+    previous = latest.withColumn("previous_deaths", F.max("deaths").over(year_before))
+    change = F.lit(100.0) * (F.col("deaths") - F.col("previous_deaths"))
+    return previous.select("region_id", "year", "region", "deaths", "previous_deaths",
+                           F.try_divide(change, F.col("previous_deaths").cast("double")).alias("growth_percent"))
+
+
 # --- SQL statements of the same results, over a ``road_deaths`` view (used as test oracles) ---
 
 LATEST_REPORTS_SQL = """
@@ -153,3 +163,10 @@ REGION_YEAR_SERIES_SQL = LATEST_REPORTS_SQL + """
 SELECT region_id, year, region, accidents, deaths, row_number() OVER (PARTITION BY region_id ORDER BY year)::INTEGER AS seq
 FROM l WHERE year BETWEEN 2017 AND 2021
 """
+
+ROAD_DEATHS_GROWTH_SQL = f"""
+WITH l AS ({ROAD_DEATHS_LATEST_SQL})
+SELECT a.region_id, a.year, a.region, a.deaths, b.deaths AS previous_deaths,
+       100.0 * (a.deaths - b.deaths) / nullif(b.deaths, 0) AS growth_percent
+FROM l a LEFT JOIN l b ON a.region_id = b.region_id AND a.year = b.year + 1
+"""

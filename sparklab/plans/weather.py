@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparklab.operators import lines
 from sparklab.sources import new_output_dir, read_table, write_key_values
@@ -43,6 +44,23 @@ def weather_averages_by_station(spark: SparkSession, data_dir: str) -> DataFrame
     return lines.measurement_averages(readings, ["station"])
 
 
+def dated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines with a real date, each file line once."""
+    raw = weather_lines(spark, data_dir).dropDuplicates(["station", "line_no"])
+    return lines.parse_measurements(raw, keep=["station", "line_no"]).where("day IS NOT NULL")
+
+
+def weather_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured values more than three standard deviations from the mean of their station and month of the year."""
+    readings = dated_readings(spark, data_dir).withColumn("month", F.month("day"))
+    return lines.measurement_anomalies(readings, ["station", "line_no", "day"], ["station", "month"])
+
+
+def weather_rolling_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day rolling average of each station's daily means; days without readings stay empty."""
+    return lines.rolling_averages(dated_readings(spark, data_dir), "station")
+
+
 # --- SQL statements of the same results, over a ``weather_lines`` view (used as test oracles) ---
 
 _NUM = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
@@ -80,3 +98,20 @@ SELECT CASE WHEN len(tok) = 0 THEN 'blank' WHEN len(tok) < 4 THEN 'too_few_token
        count(*) AS lines
 FROM t GROUP BY 1
 """).replace("NUM", _NUM)
+
+_DATED_SQL = _READINGS_SQL.format(source="(SELECT DISTINCT ON (station, line_no) * FROM weather_lines)", num=_NUM) + """,
+r AS (SELECT station, line_no, day, unnest(['temperature', 'dew_point', 'wind_speed']) AS field,
+             unnest([temperature, dew_point, wind_speed]) AS value FROM v WHERE day IS NOT NULL)
+"""
+
+WEATHER_ANOMALIES_SQL = _DATED_SQL + """,
+z AS (SELECT *, (value - avg(value) OVER g) / nullif(stddev_samp(value) OVER g, 0) AS zscore FROM r
+      WINDOW g AS (PARTITION BY station, month(day), field))
+SELECT * FROM z WHERE abs(zscore) > 3
+"""
+
+WEATHER_ROLLING_AVERAGES_SQL = _DATED_SQL + """,
+d AS (SELECT station, day, field, avg(value) AS value FROM r GROUP BY ALL)
+SELECT a.station, a.day, a.field, a.value, count(*)::INT AS days, avg(b.value) AS average
+FROM d a JOIN d b ON a.station = b.station AND a.field = b.field AND b.day BETWEEN a.day - 6 AND a.day GROUP BY ALL
+"""

@@ -89,6 +89,35 @@ def count_log_levels(spark: SparkSession, source: str, out_dir: str, max_files_p
     return write_next_version(spark, os.path.join(out_dir, "level_counts"), lambda _: counts)
 
 
+def append_first_events(path: str):
+    """A ``foreachBatch`` writer that appends each batch's earliest delivery of every line, with the time and level of valid ones."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = lines.first_arrivals(batch.select(*LINE, "value", "received_at"), LINE, "received_at")
+        fields = lines.log_fields(ws_tokens(F.col("value")))
+        valid = fields["ts"].isNotNull() & fields["level"].isin(lines.LOG_LEVELS)
+        first.select("*", F.when(valid, fields["ts"]).alias("time"), F.when(valid, fields["level"]).alias("level")).write.mode("append").parquet(path)
+    return write
+
+
+def track_error_rate(spark: SparkSession, source: str, out_dir: str, minutes: int = 5, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``(window_start, lines, errors, error_percent)`` per window of the lines' own time, over all log files that have arrived so far.
+
+    No watermark closes a window: a line that comes days late still counts, and an earlier delivery that
+    turns up later replaces the one counted before. Each run writes a new version of the table ``windows``.
+    """
+    stored = os.path.join(out_dir, "events")
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    (reader.parquet(source).writeStream.foreachBatch(append_first_events(stored)).option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
+    first = lines.first_arrivals(spark.read.parquet(stored), LINE, "received_at").where("time IS NOT NULL")
+    rates = (first.groupBy(F.window("time", f"{minutes} minutes")["start"].alias("window_start"))
+             .agg(F.count("*").alias("lines"), F.count_if(F.col("level") == "ERROR").alias("errors"))
+             .withColumn("error_percent", F.lit(100.0) * F.col("errors") / F.col("lines")))
+    return write_next_version(spark, os.path.join(out_dir, "windows"), lambda _: rates)
+
+
 def word_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Word counts over passages as a streaming aggregate; each input row counts once."""
     reader = spark.readStream.schema(PASSAGE_SCHEMA)
@@ -111,6 +140,10 @@ def word_count_streaming(spark: SparkSession, data_dir: str, out_dir: str | None
     counts = word_stream(spark, table_source(data_dir, "passages"))
     return run_counts(counts, out_dir, "word").select("word", "count")
 
+def log_error_rate_streaming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Share of ERROR lines per five-minute window, maintained over the log lines read as a stream."""
+    return track_error_rate(spark, table_source(data_dir, "log_lines"), out_dir or new_output_dir(spark, "log_error_rate"))
+
 
 # --- SQL statements of the final counts, over ``log_lines`` and ``passages`` views (used as test oracles) ---
 
@@ -127,3 +160,13 @@ WITH w AS (SELECT regexp_replace(lower(unnest(regexp_split_to_array(coalesce(tex
            FROM passages)
 SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word
 """
+
+LOG_ERROR_RATE_SQL = r"""
+WITH f AS (SELECT arg_min(value, (received_at, value)) AS value FROM log_lines GROUP BY host, path, line_no),
+w AS (SELECT list_filter(regexp_split_to_array(value, '[ \t\n\r\f\v]+'), lambda w: w <> '') AS w FROM f),
+t AS (SELECT upper(w[3]) AS level, CASE WHEN regexp_full_match(w[1] || ' ' || w[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]')
+             THEN try_strptime(w[1] || ' ' || w[2], '%Y-%m-%d %H:%M:%S') END AS time FROM w)
+SELECT time_bucket(INTERVAL 5 minutes, time) AS window_start, count(*) AS lines, count(*) FILTER (level = 'ERROR') AS errors,
+       100.0 * count(*) FILTER (level = 'ERROR') / count(*) AS error_percent
+FROM t WHERE time IS NOT NULL AND level IN ('INFO', 'WARN', 'ERROR', 'DEBUG') GROUP BY 1
+"""
