@@ -10,6 +10,7 @@ marked as menus, headers, adverts, forms, comments and the like are left out bef
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -49,7 +50,8 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.marked = ["html"], [0], [False]
+        self.tags, self.parents, self.marked, self.named = ["html"], [0], [False], [False]
+        self._open_tags: Counter = Counter()
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self._text: list[str] = []
@@ -78,6 +80,8 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.marked.append(_is_marked(tag, dict(attrs)))
+        self.named.append(_is_named(tag, dict(attrs)))
+        self._open_tags[tag] += 1
         self.open.append(len(self.tags) - 1)
         self._links += tag == "a"
         self._unread += tag in DROPPED
@@ -94,12 +98,15 @@ class _Page(HTMLParser):
 
     def _close(self, tag: str, within: frozenset[str]) -> None:
         """Close the innermost open ``tag`` and what it holds, unless one of ``within`` lies between."""
+        if not self._open_tags[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[depth]]
             if name == tag:
                 closed = [self.tags[i] for i in self.open[depth:]]
                 if not BLOCKS.isdisjoint(closed):
                     self._end_block()
+                self._open_tags.subtract(closed)
                 self._links -= closed.count("a")
                 self._unread -= sum(t in DROPPED for t in closed)
                 del self.open[depth:]
@@ -120,23 +127,32 @@ def _is_marked(tag: str, attrs: dict[str, str | None]) -> bool:
     own = {"form"} if tag == "form" else set()
     if (attrs.get("role") or "").lower() in DROPPED_ROLES - own:
         return True
-    if "none" in (attrs.get("style") or "") and re.search(r"display\s*:\s*none", attrs["style"]):
-        return True
+    return "none" in (attrs.get("style") or "") and bool(re.search(r"display\s*:\s*none", attrs["style"]))
+
+
+def _is_named(tag: str, attrs: dict[str, str | None]) -> bool:
+    """True if a class name or the id has a word that marks a part beside the article."""
     if tag in ("html", "body"):
         return False
+    own = {"form"} if tag == "form" else set()
     names = re.sub(r"(has|no|with|without)[-_]\w+", "", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
     return bool(names.strip()) and not (DROPPED_NAMES - own).isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def _leave_out_forms(page: _Page, holds_main: list[bool], out: list[bool]) -> None:
-    """Mark forms in ``out``, except those around the main text: an article, or over half of the page's text outside links."""
+def _leave_out_doubtful(page: _Page, holds_main: list[bool], out: list[bool]) -> None:
+    """Mark forms and elements named like side parts in ``out``, except those around the main text.
+
+    That is an article, or over half of the page's text outside links. On pages with an article names always count outside it.
+    """
     plain = [0] * len(out)
     for at, text, in_links in page.blocks:
         plain[at] += 0 if out[at] else len(text) - in_links
     for i in range(len(out) - 1, 0, -1):
         plain[page.parents[i]] += plain[i]
     for i in range(1, len(out)):
-        out[i] |= out[page.parents[i]] or page.tags[i] == "form" and not holds_main[i] and 2 * plain[i] <= plain[0]
+        small = 2 * plain[i] <= plain[0]
+        out[i] |= out[page.parents[i]] or not holds_main[i] and (
+            page.tags[i] == "form" and small or page.named[i] and (small or holds_main[0]))
 
 
 def main_text(html: str | None) -> str:
@@ -154,8 +170,8 @@ def main_text(html: str | None) -> str:
         in_main[i] = in_main[up] or tags[i] in MAIN
         header = tags[i] == "header" and not in_main[i]
         out[i] = out[up] or (tags[i] in DROPPED or not holds_main[i]) and (page.marked[i] or header)
-    if "form" in tags:
-        _leave_out_forms(page, holds_main, out)
+    if "form" in tags or any(page.named):
+        _leave_out_doubtful(page, holds_main, out)
     blocks = [b for b in page.blocks if not out[b[0]]]
     if not blocks:
         return ""

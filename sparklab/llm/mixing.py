@@ -8,7 +8,7 @@ is 1, are the probabilities by which documents are then sampled.
 
 The wanted shares are those of one table, the cells with small groups weighted up, so they
 never contradict each other, whichever sources and languages occur together. Raking starts
-from that table.
+from the tokens as they are and so changes their distribution within these shares the least.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sparklab.functions.joins import broadcast_if_small
 from sparklab.llm.rows import packed, unpacked
-from sparklab.sources.storage import materialize
+from sparklab.sources.storage import materialize, new_output_dir
 from sparklab.sources.tables import read_table
 
 #: Topic of a text: the first one whose mark it contains.
@@ -68,7 +68,14 @@ def shares(cells: DataFrame, column: str) -> DataFrame:
             .join(F.broadcast(cells.agg(weight.alias("total")))).select("value", (F.col("weight") / F.col("total")).alias("target")))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.001, max_rounds: int = 50) -> DataFrame:
+def _written(cells: DataFrame) -> DataFrame:
+    """``cells`` as a table of their own. A checkpoint would keep Spark's estimate of their size, which squares in every round."""
+    path = new_output_dir(cells.sparkSession, "raked_cells")
+    cells.write.parquet(path)
+    return cells.sparkSession.read.parquet(path)
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.001, max_rounds: int = 100) -> DataFrame:
     """``cells`` (one row per combination, with ``tokens``) with the raked ``factor`` of each.
 
     Fitting starts from the ``factor`` that ``cells`` have, or else from 1.
@@ -77,8 +84,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     every share is within ``tolerance`` of its target, relative to the target; targets that
     contradict each other, so that this isn't reached in ``max_rounds``, raise an error.
     """
-    targets = {c: materialize(t) for c, t in targets.items()}
-    cells = materialize(cells if "factor" in cells.columns else cells.withColumn("factor", F.lit(1.0)))
+    targets = {c: _written(t) for c, t in targets.items()}
+    cells = _written(cells if "factor" in cells.columns else cells.withColumn("factor", F.lit(1.0)))
     for _ in range(max_rounds):
         off = []
         for column, target in targets.items():
@@ -87,11 +94,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
                       .where("weight > 0").join(F.broadcast(total))
                       .join(target.withColumnRenamed("value", "known"), F.col("value").eqNullSafe(F.col("known")))
                       .select("value", (F.col("target") * F.col("total") / F.col("weight")).alias("change")))
-            cells = (cells.join(change, F.col(column).eqNullSafe(F.col("value")), "left")
+            cells = _written(
+                cells.join(change, F.col(column).eqNullSafe(F.col("value")), "left")
                      .withColumn("factor", F.col("factor") * F.coalesce("change", F.lit(1.0)))
                      .withColumn(f"off_{column}", F.abs(F.coalesce("change", F.lit(1.0)) - 1)).drop("value", "change"))
             off.append(f"off_{column}")
-        cells = materialize(cells)
         worst = cells.agg(F.max(F.greatest(*off, F.lit(0.0)))).first()[0]
         cells = cells.drop(*off)
         if worst is None or worst <= tolerance:
@@ -112,7 +119,7 @@ def sample_to_targets(docs: DataFrame, text: str = "text", key: str = "doc_id",
                   draw=draw)
     dims = list(evenness)
     cells = materialize(evened(materialize(rows.groupBy(*dims).agg(F.sum("tokens").alias("tokens"))), evenness))
-    raked = rake(cells, {c: shares(cells, c) for c in dims})
+    raked = rake(cells.drop("factor"), {c: shares(cells, c) for c in dims})
     largest = raked.agg(F.max("factor").alias("largest"))
     rates = raked.join(F.broadcast(largest)).select(
         *[F.col(c).alias(f"cell_{c}") for c in dims], (F.col("factor") / F.col("largest")).alias("probability"))

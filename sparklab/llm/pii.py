@@ -38,7 +38,7 @@ _TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 _DIGIT = re.compile(r"[0-9]")
 
 #: Neighbouring groups of digits, such as (555) 010-1234.
-_RUN = re.compile(r"(?<!\w)[(+]*[0-9]++(?:(?:\.|[() -]{1,3})[0-9]++)+(?!\w)")
+_RUN = re.compile(r"(?:(?<![\w(+])|(?<=\w[(+]))[(+]*+[0-9]++(?:(?:\.|[() -]{1,3})[0-9]++)+(?!\w)")
 
 Span = tuple[int, int, int]
 

@@ -49,7 +49,10 @@ STEM, MAX_STEMS, LEAST_TEXTS, LEAST_RATIO = 4, 5000, 4, 6.0
 _PLAIN = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 #: Digits and symbols written in place of letters.
 _HIDDEN = bytes.maketrans(b"013457@$!|", b"oieastasil")
-_DISGUISED = re.compile(rb"[a-z0-9@$!|*._-]*[a-z@$][0-9@$!|*._-]+[a-z0-9][a-z0-9@$!|*._-]*")
+#: Words of letters, digits and such symbols that aren't letters alone, and what makes one disguised: digits or symbols
+#: between a letter, @ or $ and another letter or digit. Both take time in proportion to the text, whatever it holds.
+_MIXED = re.compile(rb"(?<![a-z0-9@$!|*._-])[a-z]*+[0-9@$!|*._-][a-z0-9@$!|*._-]*+")
+_DISGUISED = re.compile(rb"(?:\A[0-9!|*._-]*+[@$]|[a-z])[0-9@$!|*._-][@$!|*._-]*+[a-z0-9]")
 _ALL_BUT_PUNCTUATION = bytes(c for c in range(256) if c > 127 or c < 33 or chr(c).isalnum())
 _ALL_BUT_CAPITALS = bytes(c for c in range(256) if not 65 <= c <= 90)
 
@@ -90,7 +93,7 @@ def text_features(text: bytes | None, stems: dict[str, float]) -> list[float]:
     typical = [stems[s] for w in words if (s := w[:STEM]) in stems]
     insults = [i for i, w in enumerate(words) if w in INSULTS]
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in insults)
-    disguised = _DISGUISED.findall(text.lower())
+    disguised = [w for w in _MIXED.findall(text.lower()) if _DISGUISED.search(w)]
     hidden = sum(w.strip(b"*._-!").translate(_HIDDEN, b"*._-").decode() in INSULTS for w in disguised)
     punctuation = text.translate(None, _ALL_BUT_PUNCTUATION)
     capitals = len(text.translate(None, _ALL_BUT_CAPITALS))

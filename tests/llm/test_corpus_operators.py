@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -261,3 +262,49 @@ def test_documents_with_clashing_columns_or_without_rows(spark, n_rows):
     assert set(docs.columns) <= set(mixing.sample_to_targets(docs).columns)
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>, key string")).count() == 0
     assert html_text.page_texts(spark.createDataFrame([], "page_id long, url string, html string, text string")).count() == 0
+
+
+def test_disguised_words_are_found_in_linear_time():
+    plain = re.compile(rb"[a-z0-9@$!|*._-]*[a-z@$][0-9@$!|*._-]+[a-z0-9][a-z0-9@$!|*._-]*")
+    rng = random.Random(4)
+    for _ in range(20000):
+        text = bytes(rng.choices(b"ab1@$.! ", k=rng.randint(1, 9)))
+        assert [w for w in toxicity._MIXED.findall(text) if toxicity._DISGUISED.search(w)] == plain.findall(text), text
+    start = time.process_time()
+    for run in ("@", "a", "$.", "1", "(", "a.", "<b>"):
+        text = run * (1_000_000 // len(run))
+        toxicity.text_features(text.encode(), {})
+        pii._mentions(text, pii.shaped_spans(text))
+    assert time.process_time() - start < 60
+
+
+@pytest.mark.parametrize("name", ["post category-social", "ads-free", "comment-enabled", "search-result-article"])
+def test_articles_keep_their_text_whatever_they_are_called(name):
+    text = "\n\n".join(f"Paragraph {i} of the article, with commas, and long enough to be scored." for i in range(5))
+    article = "".join(f"<p>{p}</p>" for p in text.split("\n\n"))
+    page = f'<body><div class="sidebar"><p>Other news, in short, for you to read.</p></div><div class="{name}">{article}</div></body>'
+    assert html_text.main_text(page) == text
+    start = time.process_time()
+    assert html_text.main_text("<div><b>" * 20000 + "deep") == "deep"
+    assert time.process_time() - start < 10
+
+
+def test_mixing_rakes_from_the_tokens_as_they_are(spark):
+    rng = random.Random(9)
+    texts = {"prose": "word " * 40, "tabular": "a | b " * 20, "contact": "me @ home " * 15}
+    rows = [(i, texts[rng.choice(list(texts))], rng.choice(["en", "en", "en", "de"]), rng.choice(["web", "web", "web", "web", "books"]), None) for i in range(3000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    cells = (docs.select("source", "lang", mixing.topic(docs.text).alias("topic"), mixing.tokens(docs.text).alias("tokens"))
+             .groupBy("source", "lang", "topic").agg({"tokens": "sum"}).withColumnRenamed("sum(tokens)", "tokens"))
+    wanted = mixing.evened(cells).toPandas()
+    fitted = wanted.assign(f=1.0)
+    for _ in range(200):
+        for c in ("source", "lang", "topic"):
+            weight = (fitted.tokens * fitted.f).groupby(fitted[c]).transform("sum")
+            target = (wanted.tokens * wanted.factor).groupby(wanted[c]).transform("sum")
+            fitted["f"] *= target / weight
+    assert fitted.f.std() > 0.1
+    kept = mixing.sample_to_targets(docs).toPandas()
+    got = kept.groupby(["source", "lang", "topic"])["probability"].first()
+    expected = fitted.set_index(["source", "lang", "topic"]).f / fitted.f.max()
+    assert np.allclose(got, expected.loc[got.index], rtol=0.005)
