@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparklab.functions.columns import col, numeric
 from sparklab.functions.joins import broadcast_if_small
 from sparklab.functions.stats import moments, quantile_table, to_long
+from sparklab.sources.storage import materialize
 
 _STATS = {
     "sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp, "count": F.count,
@@ -67,11 +68,32 @@ def group_describe(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> Dat
     return out.select(*[col(b) for b in by], "variable", "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
-def group_summary(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """mean, median, min, max and sample std per (group, variable)."""
+def group_summary(df: DataFrame, by: Sequence[str], cols: Sequence[str],
+                  stats: Sequence[str] = ("mean", "median", "min", "max", "std")) -> DataFrame:
+    """The chosen statistics per (group, variable): any of count, mean, median, min, max, std (of the sample) and var_pop."""
     by = list(by)
-    out = _with_moments(df, by, cols, grouped_quantiles(df, by, cols, [0.5], ["median"]))
-    return out.select(*[col(b) for b in by], "variable", "mean", "median", "min", "max", "std")
+    if "median" in stats:
+        out = _with_moments(df, by, cols, grouped_quantiles(df, by, cols, [0.5], ["median"]))
+    else:
+        out = moments(_keyed(df, by), by, cols)
+    return out.select(*[col(b) for b in by], "variable", *stats)
+
+
+def factor_report(df: DataFrame, factors: Sequence[str], value: str) -> DataFrame:
+    """``(factor, level, orders, mean, median, std, explained)``: ``value`` per level of each category, and the share
+    of its variance that the category explains (NULL where ``value`` doesn't vary).
+
+    All factors are stacked and grouped together. A row counts for every factor in which it has a level.
+    """
+    levels = F.array(*[F.struct(F.lit(f).alias("factor"), col(f).cast("string").alias("level")) for f in factors])
+    rows = df.select(numeric(value, df).alias("value"), F.inline(levels)).where("level IS NOT NULL")
+    found = materialize(group_summary(rows, ["factor", "level"], ["value"], ["count", "mean", "median", "std"]))
+    within = found.groupBy("factor").agg(F.sum((F.col("count") - 1) * F.coalesce(F.col("std") * F.col("std"), F.lit(0.0))).alias("within"))
+    whole = group_summary(rows, ["factor"], ["value"], ["count", "min", "max", "var_pop"])
+    share = whole.join(within, "factor").select("factor", F.when(
+        F.col("max") > F.col("min"), F.greatest(F.lit(0.0), 1 - F.col("within") / (F.col("var_pop") * F.col("count")))).alias("explained"))
+    return found.join(F.broadcast(share), "factor").select(  # One row per factor.
+        "factor", "level", F.col("count").alias("orders"), "mean", "median", "std", "explained")
 
 
 def group_values_list(df: DataFrame, by: str, column: str, stat: str = "mean") -> DataFrame:

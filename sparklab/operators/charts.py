@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
+from numpy.polynomial.hermite_e import herme2poly
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from sparklab.functions.joins import broadcast_if_small
 from sparklab.functions.stats import column_quantiles, exact_quantiles, quantile_table, small_frame_broadcast, to_long
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
+#: Density curves take values in bins of this many bandwidths, each described by so many power sums.
+_BIN, _TERMS = 0.25, 12
 
 
 def _range(df: DataFrame, column: str):
@@ -120,15 +124,16 @@ def kde(df: DataFrame, column: str, by: Sequence[str] = (), grid: int = 200, cut
         prebin: int | None = None) -> DataFrame:
     """Gaussian kernel density per group on ``grid`` points from min - cut*h to max + cut*h.
 
-    Bandwidth ``h = s * n^(-1/5)`` with s the sample std (Scott's rule). Equal
-    values are counted first, so the kernel work is distinct values x grid
-    points; each (group, point) sum is a partial aggregate.
+    Bandwidth ``h = s * n^(-1/5)`` with s the sample std (Scott's rule). The values are first
+    combined in bins of h/4, each kept as power sums about its centre, from which a Hermite series
+    gives the bin's kernels at any point. What the series leaves out is below 1e-15 of a kernel's
+    peak for each value. So the kernel work is occupied bins x grid points, however many distinct
+    values there are.
 
     ``prebin`` (optional) snaps values to the centres of that many equal bins of
-    the group's range before counting, which bounds the kernel work by
-    ``prebin x grid`` per group for continuous data; each value moves by at most
-    half a bin, so choose bins much narrower than the bandwidth. The default is exact.
-    Returns ``(by..., point, x, density)``.
+    the group's range first; each value moves by at most half a bin.
+    Returns ``(by..., point, x, density)``; density is NULL in groups without spread, which
+    have one point if ``cut`` is 0.
     """
     by = list(by)
     x = numeric(column)
@@ -144,7 +149,7 @@ def kde(df: DataFrame, column: str, by: Sequence[str] = (), grid: int = 200, cut
     g_lo = F.col("_lo") - F.lit(cut) * F.coalesce(h, F.lit(0.0))
     g_hi = F.col("_hi") + F.lit(cut) * F.coalesce(h, F.lit(0.0))
     stats = stats.select(*by, "_n", h.alias("_h"), g_lo.alias("_glo"), g_hi.alias("_ghi"))
-    stats = stats.withColumn("_pts", F.when(F.col("_glo") == F.col("_ghi"), F.lit(1)).otherwise(F.lit(grid)))
+    stats = stats.withColumn("_pts", F.when((F.col("_glo") == F.col("_ghi")) & (F.lit(cut) == 0), F.lit(1)).otherwise(F.lit(grid)))
     stats = stats.withColumn("_step", F.when(F.col("_pts") > 1, (F.col("_ghi") - F.col("_glo")) / F.lit(grid - 1)).otherwise(F.lit(0.0)))
     # One row per group: brought to the driver, so the broadcast below has a known size.
     stat_rows = stats.collect()
@@ -155,17 +160,23 @@ def kde(df: DataFrame, column: str, by: Sequence[str] = (), grid: int = 200, cut
         w = (F.col("_mx") - F.col("_mn")) / F.lit(float(prebin))
         idx = F.least(F.floor((F.col("_x") - F.col("_mn")) / w), F.lit(prebin - 1))
         snapped = F.when(w > 0, F.col("_mn") + (idx + F.lit(0.5)) * w).otherwise(F.col("_x"))
-        points = (kept.select(*[col(b).alias(b) for b in by], x.alias("_x")).join(ranges, by)
+        values = (kept.select(*[col(b).alias(b) for b in by], x.alias("_x")).join(ranges, by)
                   .select(*by, snapped.alias("_v")))
-        values = points.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
     else:
-        values = kept.groupBy(*[col(b).alias(b) for b in by], x.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    joined = values.join(small_frame_broadcast(stats, len(stat_rows)), by)
-    pts = joined.select(*by, "_v", "_c", "_h", "_glo", "_step", "_n",
-                        F.explode(F.sequence(F.lit(0), F.col("_pts") - 1)).alias("point"))
-    xg = F.col("_glo") + F.col("point").cast("double") * F.col("_step")
-    z = (xg - F.col("_v")) / F.col("_h")
-    contrib = F.when(F.col("_h") > 0, F.col("_c") * F.exp(F.lit(-0.5) * z * z))
+        values = kept.select(*[col(b).alias(b) for b in by], x.alias("_v"))
+    shape = ["_h", "_glo", "_step", "_n", "_pts"]
+    at = F.when(F.col("_h") > 0, (F.col("_v") - F.col("_glo")) / F.col("_h"))  # In bandwidths.
+    binned = (values.join(small_frame_broadcast(stats, len(stat_rows)), by)
+              .withColumn("_at", at).withColumn("_bin", F.floor(F.col("_at") / _BIN)))
+    off = F.col("_at") - (F.col("_bin") + 0.5) * _BIN
+    sums = binned.groupBy(*by, *shape, "_bin").agg(*[F.sum(F.pow(off, F.lit(k))).alias(f"_m{k}") for k in range(_TERMS)])
+    # exp(-(z - d)^2 / 2) = exp(-z^2 / 2) * sum of He_k(z) d^k / k!, written as one polynomial in z per bin.
+    hermite = [herme2poly([0] * k + [1]) / math.factorial(k) for k in range(_TERMS)]
+    powers = {f"_c{j}": sum((F.col(f"_m{k}") * float(hermite[k][j]) for k in range(j, _TERMS, 2)), F.lit(0.0)) for j in range(_TERMS)}
+    pts = sums.withColumns(powers).select(*by, *shape, "_bin", *powers, F.explode(F.sequence(F.lit(0), F.col("_pts") - 1)).alias("point"))
+    pts = pts.withColumn("_z", F.try_divide(F.col("point") * F.col("_step"), F.col("_h")) - (F.col("_bin") + 0.5) * _BIN)
+    series = reduce(lambda total, j: total * F.col("_z") + F.col(f"_c{j}"), reversed(range(_TERMS)), F.lit(0.0))
+    contrib = F.when(F.col("_h") > 0, series * F.exp(F.lit(-0.5) * F.col("_z") * F.col("_z")))
     dens = pts.groupBy(*by, "point", "_h", "_n", "_glo", "_step").agg(F.sum(contrib).alias("_sum"))
     return dens.select(*[col(b) for b in by], F.col("point").cast("int").alias("point"),
                        (F.col("_glo") + F.col("point").cast("double") * F.col("_step")).alias("x"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sparklab.functions.joins import broadcast_if_small
 from sparklab.functions.columns import col, rint_digits
 from sparklab.functions.text import is_number, word_count_words, ws_tokens
+from sparklab.sources.storage import materialize
 
 # The standard log levels a line may carry in its third field.
 LOG_LEVELS = ["INFO", "WARN", "ERROR", "DEBUG"]
@@ -131,6 +132,23 @@ def first_arrivals(df: DataFrame, keys: Sequence[str], arrival: str) -> DataFram
                     F.col("_first").alias(arrival))
 
 
+def incidents(records: DataFrame, by: str, time: str = "ts", quiet_minutes: int = 30) -> DataFrame:
+    """``(by, start_time, end_time, errors)``: runs of records in which no two neighbours lie more than ``quiet_minutes`` apart.
+
+    Records within one slot of that length always belong together, so they are combined before the
+    shuffle, and ordering the slots of a busy host costs as much as its time span has slots.
+    """
+    t = F.col(time)
+    minute = F.unix_date(F.to_date(t)).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
+    slots = records.groupBy(col(by).alias(by), F.floor(minute / quiet_minutes).alias("_slot")).agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"), F.count("*").alias("_n"))
+    window = Window.partitionBy(by).orderBy("_slot")
+    starts = F.col("_first") > F.lag("_last").over(window) + F.expr(f"INTERVAL {int(quiet_minutes)} MINUTES")
+    numbered = slots.withColumn("_new", F.coalesce(starts.cast("int"), F.lit(0))).withColumn("_incident", F.sum("_new").over(window))
+    return numbered.groupBy(by, "_incident").agg(
+        F.min("_first").alias("start_time"), F.max("_last").alias("end_time"), F.sum("_n").alias("errors")).drop("_incident")
+
+
 # --- weather lines ----------------------------------------------------------------
 
 def weather_reason(value: Column, toks: Column | None = None) -> Column:
@@ -167,6 +185,36 @@ def weather_fields(toks: Column, fields: Sequence[str] = tuple(WEATHER_FIELDS))
     return {"day": parse_date(F.get(toks, 0)), **{f: F.get(toks, i + 1).try_cast("double") for i, f in enumerate(fields)}}
 
 
+def repaired_measurements(df: DataFrame, by: str, order: str, value: str = "value",
+                          fields: Sequence[str] = tuple(WEATHER_FIELDS)) -> DataFrame:
+    """``(by, order, day, fields..., gaps)`` of the lines with a real date and enough tokens, unreadable fields filled.
+
+    A gap takes the mean of the nearest readable values before and after it, by day and ``order``, or the
+    only one there is. Neighbours are looked for within a day first. One row for each day then tells what the
+    days around it end and begin with, so a station with very many lines is spread over many tasks.
+    """
+    toks = df.select(col(by).alias(by), col(order).alias(order), ws_tokens(col(value)).alias("_t")).where(F.size("_t") > len(fields))
+    read = [F.when(is_number(F.get("_t", F.lit(i + 1))), F.get("_t", F.lit(i + 1)).try_cast("double")).alias(f) for i, f in enumerate(fields)]
+    rows = materialize(toks.select(by, order, parse_date(F.get("_t", F.lit(0))).alias("day"), *read).where("day IS NOT NULL"))
+    place = lambda f: F.when(F.col(f).isNotNull(), F.struct(order))
+    days = rows.groupBy(by, "day").agg(*[x for f in fields for x in (
+        F.min_by(f, place(f)).alias(f"_first_{f}"), F.max_by(f, place(f)).alias(f"_last_{f}"))])
+    by_day, in_day = Window.partitionBy(by).orderBy("day"), Window.partitionBy(by, "day").orderBy(order)
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    around = days.select(F.col(by).alias("_by"), F.col("day").alias("_day"), *[x for f in fields for x in (
+        F.last(f"_last_{f}", True).over(by_day.rowsBetween(start, -1)).alias(f"_before_{f}"),
+        F.first(f"_first_{f}", True).over(by_day.rowsBetween(1, end)).alias(f"_after_{f}"))])
+
+    def filled(f: str) -> Column:
+        before = F.coalesce(F.last(f, True).over(in_day.rowsBetween(start, -1)), F.col(f"_before_{f}"))
+        after = F.coalesce(F.first(f, True).over(in_day.rowsBetween(1, end)), F.col(f"_after_{f}"))
+        return F.coalesce(F.col(f), (before + after) / 2, before, after).alias(f)
+
+    gaps = sum((F.col(f).isNull().cast("int") for f in fields), F.lit(0))
+    beside = rows.join(broadcast_if_small(around), F.col(by).eqNullSafe(F.col("_by")) & (F.col("day") == F.col("_day")))
+    return beside.select(by, order, "day", *[filled(f) for f in fields], gaps.alias("gaps"))
+
+
 def measurement_anomalies(readings: DataFrame, keep: Sequence[str], by: Sequence[str], limit: float = 3.0) -> DataFrame:
     """``(keep..., field, value, zscore)`` of the measured values more than ``limit`` sample standard deviations from their group's mean.
 

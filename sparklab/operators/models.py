@@ -96,6 +96,25 @@ def linear_regression(train: DataFrame, features: Sequence[str], y: str) -> Line
     return LinearModel(features, [float(b) for b in beta], intercept, n)
 
 
+def variance_inflation(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``(feature, vif)``: 1 / (1 - R^2) of each feature's least-squares fit on the others, over complete rows.
+
+    NULL for a constant feature and for one that the others determine. All fits share one pass over the rows.
+    """
+    features = list(features)
+    _, _, cov = means_and_covariances(complete_rows(df, features), [numeric(c) for c in features])
+    sd = np.sqrt(np.clip(np.diag(cov), 0, None))
+    varies = sd > 0
+    r = cov / np.where(np.outer(varies, varies), np.outer(sd, sd), np.inf)
+    found = []
+    for i, name in enumerate(features):
+        others = [j for j in range(len(features)) if j != i and varies[j]]
+        beta = np.linalg.lstsq(r[np.ix_(others, others)], r[others, i], rcond=1e-12)[0] if others else np.zeros(0)
+        left = 1 - float(beta @ r[others, i])
+        found.append((name, 1 / min(1.0, left) if varies[i] and left >= 1e-9 else None))
+    return df.sparkSession.createDataFrame(found, "feature string, vif double")
+
+
 def cross_validated_regression(df: DataFrame, features: Sequence[str], y: str, fold: str, folds: int = 5,
                                out: str = "prediction") -> DataFrame:
     """The complete rows of ``df`` with the prediction of a least-squares model fitted on the other folds.

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparklab.functions.columns import col, is_numeric_type, numeric
+from sparklab.functions.matrices import sum_over_rows
 from sparklab.functions.ranking import global_rank
 from sparklab.functions.stats import (
     column_quantiles, moments, pearson, skewness_aggs, skewness_from, small_frame_broadcast,
@@ -171,26 +173,27 @@ def skewness(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, each over the rows where both are present.
 
-    One aggregate computes the centred sums of all pairs (``regr_sxx`` and
-    friends skip rows where either side is NULL).
+    r is NULL for pairs with fewer than two common rows or a side that is constant there. Tasks multiply
+    their rows as matrices in which gaps are masked, so the plan has the same size for any number of columns.
     """
-    cols = list(cols)
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        x, y = numeric(cols[i], df), numeric(cols[j], df)
-        aggs += [F.regr_count(y, x).alias(f"_n{i}_{j}"), F.regr_sxy(y, x).alias(f"_xy{i}_{j}"),
-                 F.regr_sxx(y, x).alias(f"_xx{i}_{j}"), F.regr_syy(y, x).alias(f"_yy{i}_{j}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i in range(len(cols)):
-        for j in range(len(cols)):
-            a, b = (i, j) if i <= j else (j, i)
-            r = pearson(F.col(f"_xy{a}_{b}"), F.col(f"_xx{a}_{b}"), F.col(f"_yy{a}_{b}"), F.col(f"_n{a}_{b}"))
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            rows.append(F.struct(F.lit(cols[i]).alias("row_var"), F.lit(cols[j]).alias("col_var"), r.alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    cols, k = list(cols), len(cols)
+    x = [numeric(c, df) for c in cols]
+    means = np.array([m or 0.0 for m in df.agg(*[F.avg(c).alias(f"_{i}") for i, c in enumerate(x)]).first()])
+
+    def products(rows: np.ndarray) -> np.ndarray:
+        there = ~np.isnan(rows)
+        z, there = np.where(there, rows - means, 0.0), there.astype(float)
+        return np.concatenate([(a.T @ b).ravel() for a, b in ((there, there), (z, there), (z * z, there), (z, z))])
+
+    # [i, j] of ``total`` and ``squares`` is over the values of column i where column j is present.
+    n, total, squares, both = sum_over_rows(df, [F.coalesce(c, F.lit(float("nan"))) for c in x], products, 4 * k * k).reshape(4, k, k)
+    n = np.maximum(n, 1)
+    spread = squares - total ** 2 / n
+    spread[spread <= 1e-11 * squares] = np.nan  # What rounding leaves of a constant.
+    r = np.clip((both - total * total.T / n) / np.sqrt(spread * spread.T), -1, 1)
+    found = [(a, b, None if np.isnan(r[i, j]) else 1.0 if i == j else float(r[i, j]))
+             for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(found, "row_var string, col_var string, r double")
 
 
 def target_correlations(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:

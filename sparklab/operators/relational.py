@@ -94,11 +94,12 @@ def argmax_group(df: DataFrame, by: str, value: str) -> DataFrame:
 
 
 def share_of_total(df: DataFrame, by: Sequence[str], value: str | None = None, digits: int | None = None) -> DataFrame:
-    """Group total (or row count) and its percent of the grand total.
+    """Group total (or row count) and its percent of the grand total; rows without a group are left out of both.
 
     The grand total is a one-row aggregate applied as a literal.
     """
     agg = F.count(F.lit(1)) if value is None else F.sum(col(value))
+    df = df.na.drop(subset=list(by))
     per = df.groupBy(*[col(b) for b in by]).agg(agg.alias("total"))
     grand = df.agg(agg.alias("g")).first()["g"]
     out = per

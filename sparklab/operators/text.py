@@ -155,6 +155,16 @@ def stem_lemma_diff(stems: DataFrame, lemmas: DataFrame, only_different: bool =
     return j.select("word", "stem", "lemma")
 
 
+def content_terms(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``docs`` with ``terms`` in place of ``text``: its lower-cased terms in order, repeats included, without stop words.
+
+    The stop list becomes one array beside each row, so no text is taken apart and put together again.
+    """
+    stops = stop_words.agg(F.array_distinct(F.collect_list("word")).alias("_stops"))
+    return docs.crossJoin(F.broadcast(stops)).withColumn("terms", F.filter(
+        terms(F.col("text")), lambda t: ~F.array_contains("_stops", t))).drop("_stops", "text")
+
+
 def term_counts(docs: DataFrame, stop_words: DataFrame | None = None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Raw count per (document, term) of lower-cased terms of 2+ word characters, minus stop words
     (Spark's English list when none is given)."""

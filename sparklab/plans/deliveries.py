@@ -106,6 +106,11 @@ def difficult_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.select_features(orders, kind="numeric")
 
 
+def delivery_factor_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery time per level of each condition, and the share of its variance that the condition explains."""
+    return aggregate.factor_report(deliveries(spark, data_dir), CATEGORIES, TARGET)
+
+
 # --- SQL statements of the same results, over a ``deliveries`` view (used as test oracles) ---
 
 def _bins_sql(x: str, bins: int, table: str = "deliveries", where: str = "TRUE") -> str:
@@ -199,3 +204,10 @@ DIFFICULT_DELIVERIES_SQL = """
 SELECT order_id, distance_km, preparation_time_min, courier_experience_yrs, delivery_time_min FROM deliveries
 WHERE traffic_level = 'High' AND weather IN ('Rainy', 'Foggy', 'Snowy') AND distance_km BETWEEN 10 AND 20
 """
+
+DELIVERY_FACTOR_REPORT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS factor, {c} AS level, count(*) AS orders, avg({TARGET}) AS mean, median({TARGET}) AS median, stddev_samp({TARGET}) AS std,
+       (SELECT sum(n * (m - g) ** 2) / nullif(any_value(t), 0)
+        FROM (SELECT count(*) AS n, avg({TARGET}) AS m FROM deliveries WHERE {c} IS NOT NULL GROUP BY {c}),
+             (SELECT avg({TARGET}) AS g, var_pop({TARGET}) * count(*) AS t FROM deliveries WHERE {c} IS NOT NULL)) AS explained
+FROM deliveries WHERE {c} IS NOT NULL GROUP BY {c}""" for c in CATEGORIES)

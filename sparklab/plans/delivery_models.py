@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from sparklab.functions.splits import hash_draw, random_split
 from sparklab.operators import features, metrics, models
 from sparklab.plans.deliveries import CATEGORIES, PREDICTORS, TARGET, deliveries
-from sparklab.sources import new_output_dir
+from sparklab.sources import new_output_dir, read_table
 
 SEED = 42
+#: Table: column to predict, and its id.
+REGRESSIONS = {"deliveries": ("delivery_time_min", "order_id"), "wines": ("quality", "wine_id"),
+               "flowers": ("petal_width", "flower_id"), "ad_users": ("estimated_salary", "user_id")}
 TEST_SIZE = 0.2
 
 
@@ -45,6 +48,19 @@ def fit_delivery_model(spark: SparkSession, data_dir: str):
     return model, data
 
 
+def any_table_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same regression flow on several tables; writes the intercept and five largest coefficients of each
+    and returns their held-out errors."""
+    out_dir = out_dir or new_output_dir(spark, "any_table_regression")
+    found = []
+    for name, (target, key) in REGRESSIONS.items():
+        scores, model = models.auto_regression(read_table(spark, data_dir, name), target, key, test_size=TEST_SIZE, seed=SEED)
+        models.coefficient_table(model, spark, top=5).write.mode("errorifexists").parquet(os.path.join(out_dir, f"dataset={name}"))
+        s = scores.first()
+        found.append((name, len(model.features), model.n, s["n"], s["mse"], s["r2"]))
+    return spark.createDataFrame(found, "dataset string, predictors int, n_train long, n_test long, mse double, r2 double")
+
+
 def delivery_cross_validation_job(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Held-out error of the least-squares delivery time model in each of five folds, and the folds' mean."""
     data, predictors = encoded_deliveries(spark, data_dir)

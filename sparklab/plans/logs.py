@@ -95,6 +95,13 @@ def top_error_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select(rank.alias("rank"), "pattern", "count")
 
 
+def log_error_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's outages: its ERROR lines grouped wherever less than half an hour of quiet lies between them."""
+    first = lines.first_arrivals(log_lines(spark, data_dir), IDENTITY, "received_at")
+    errors = lines.parse_log_lines(first, keep=["host"], levels=["ERROR"]).where("ts IS NOT NULL")
+    return lines.incidents(errors, "host")
+
+
 # --- SQL statements of the same results, over a ``log_lines`` view (used as test oracles) ---
 
 _TOKENS_SQL = r"""
@@ -153,3 +160,11 @@ c AS (SELECT array_to_string([CASE WHEN regexp_matches(x, '[0-9]') THEN '#' ELSE
       FROM t WHERE len(w) >= 3 AND upper(w[3]) = 'ERROR' GROUP BY 1)
 SELECT row_number() OVER (ORDER BY count DESC, pattern)::INT AS rank, pattern, count FROM c ORDER BY count DESC, pattern LIMIT 10
 """
+
+LOG_ERROR_INCIDENTS_SQL = _FIRST_TOKENS_SQL + """,
+e AS (SELECT host, CASE WHEN regexp_full_match(tok[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND regexp_full_match(tok[2], '[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                        THEN try_strptime(tok[1] || ' ' || tok[2], '%Y-%m-%d %H:%M:%S') END AS ts FROM v WHERE level = 'ERROR'),
+n AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) > INTERVAL 30 MINUTES, FALSE)::INT AS fresh FROM e WHERE ts IS NOT NULL),
+i AS (SELECT *, sum(fresh) OVER (PARTITION BY host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS incident FROM n)
+SELECT host, min(ts) AS start_time, max(ts) AS end_time, count(*) AS errors FROM i GROUP BY host, incident
+"""

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklab.operators import lines, similarity, text
+from sparklab.functions.splits import stratified_split
+from sparklab.operators import lines, metrics, similarity, text, word_models
 from sparklab.sources import new_output_dir, read_key_values, read_table, write_key_values
 from sparklab.sources.storage import materialize
 
@@ -64,7 +65,7 @@ def porter_stems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verb_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verb lemma of every distinct content word."""
-    return text.verb_lemmas(_vocabulary(spark, data_dir), lexicon(spark, data_dir))
+    return text.verb_lemmas(materialize(_vocabulary(spark, data_dir)), lexicon(spark, data_dir))
 
 
 def pos_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +140,19 @@ def text_tfidf_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(top_path)
 
 
+def passage_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tell each passage's source from its words by multinomial naive Bayes; writes the predictions for the held-out
+    fifth of every source and returns their confusion matrix. Passages without terms are left out."""
+    path = os.path.join(out_dir or new_output_dir(spark, "passage_classifier"), "test_predictions")
+    words = text.content_terms(passages(spark, data_dir), text.stop_list(lexicon(spark, data_dir))).where("size(terms) > 0")
+    data = materialize(stratified_split(words, "doc_id", "source", 0.2, 42).withColumn("row", F.monotonically_increasing_id()))
+    model = word_models.multinomial_nb(data.where("part = 'train'"), "source")
+    scored = model.predict(data.where("part = 'test'"), "row")
+    scored.select("doc_id", F.col("source").alias("actual"), F.col("prediction").alias("predicted")).write.mode("errorifexists").parquet(path)
+    sources = sorted(r["source"] for r in data.select("source").distinct().collect())
+    return metrics.confusion_matrix(spark.read.parquet(path), "actual", "predicted", sources)
+
+
 def similar_passages_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All pairs of passages with nearly the same wording (cosine of TF-IDF weights of at least 0.9), written out."""
     path = os.path.join(out_dir or new_output_dir(spark, "similar_passages"), "pairs")

@@ -61,6 +61,14 @@ def weather_rolling_average_job(spark: SparkSession, data_dir: str) -> DataFrame
     return lines.rolling_averages(dated_readings(spark, data_dir), "station")
 
 
+def weather_gap_repair_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings of all dated lines, unreadable fields filled from the station's neighbouring readings; written as a table."""
+    path = os.path.join(out_dir or new_output_dir(spark, "weather_gap_repair"), "readings")
+    raw = weather_lines(spark, data_dir).dropDuplicates(["station", "line_no"])
+    lines.repaired_measurements(raw, "station", "line_no").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- SQL statements of the same results, over a ``weather_lines`` view (used as test oracles) ---
 
 _NUM = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
@@ -115,3 +123,18 @@ d AS (SELECT station, day, field, avg(value) AS value FROM r GROUP BY ALL)
 SELECT a.station, a.day, a.field, a.value, count(*)::INT AS days, avg(b.value) AS average
 FROM d a JOIN d b ON a.station = b.station AND a.field = b.field AND b.day BETWEEN a.day - 6 AND a.day GROUP BY ALL
 """
+
+WEATHER_GAP_REPAIR_SQL = r"""
+WITH t AS (SELECT station, line_no, list_filter(regexp_split_to_array(value, '[ \t\n\r\f\v]+'), lambda w: w <> '') AS tok
+           FROM (SELECT DISTINCT ON (station, line_no) * FROM weather_lines)),
+r AS (SELECT station, line_no, CASE WHEN regexp_full_match(tok[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(tok[1], '%Y-%m-%d')::DATE END AS day,
+             FIELDS FROM t WHERE len(tok) >= 4)
+SELECT station, line_no, day, FILLED, (temperature IS NULL)::INT + (dew_point IS NULL)::INT + (wind_speed IS NULL)::INT AS gaps
+FROM r WHERE day IS NOT NULL
+WINDOW b AS (PARTITION BY station ORDER BY day, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       a AS (PARTITION BY station ORDER BY day, line_no ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+""".replace("FIELDS", ", ".join(
+    f"CASE WHEN regexp_full_match(tok[{i + 2}], '{_NUM}') THEN tok[{i + 2}]::DOUBLE END AS {f}" for i, f in enumerate(lines.WEATHER_FIELDS))
+).replace("FILLED", ", ".join(
+    f"coalesce({f}, (last_value({f} IGNORE NULLS) OVER b + first_value({f} IGNORE NULLS) OVER a) / 2, "
+    f"last_value({f} IGNORE NULLS) OVER b, first_value({f} IGNORE NULLS) OVER a) AS {f}" for f in lines.WEATHER_FIELDS))

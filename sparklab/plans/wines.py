@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
-from sparklab.operators import aggregate
+from sparklab.operators import aggregate, models
+from sparklab.plans.classifiers import WINE_FEATURES
 from sparklab.sources import read_table
 
 
@@ -20,6 +21,11 @@ def wine_cultivar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.group_summary(df, ["cultivar"], measures)
 
 
+def wine_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance inflation factor of each chemistry feature: how far the others already tell it."""
+    return models.variance_inflation(wines(spark, data_dir), WINE_FEATURES)
+
+
 # --- SQL statement of the same result, over a ``wines`` view (used as a test oracle) ---
 
 WINE_MEASURES = ["fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides", "free_sulfur_dioxide",

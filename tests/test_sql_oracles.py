@@ -78,6 +78,9 @@ CASES = [
     (lambda s, d: logs.first_deliveries(logs.log_lines(s, d)), logs.LOG_LINE_DEDUP_SQL),
     (logs.log_levels_by_host, logs.LOG_LEVELS_BY_HOST_SQL),
     (logs.log_levels_by_day, logs.LOG_LEVELS_BY_DAY_SQL),
+    (logs.log_error_incidents_job, logs.LOG_ERROR_INCIDENTS_SQL),
+    (weather.weather_gap_repair_job, weather.WEATHER_GAP_REPAIR_SQL),
+    (deliveries.delivery_factor_report_job, deliveries.DELIVERY_FACTOR_REPORT_SQL),
     (lambda s, d: logs.log_lines(s, d).groupBy(lines.log_reason(F.col("value")).alias("reason")).count()
      .withColumnRenamed("count", "lines"), logs.LOG_INGEST_OUTCOMES_SQL),
     (weather.parsed_weather_readings, weather.PARSED_WEATHER_READINGS_SQL),
