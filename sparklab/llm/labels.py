@@ -24,6 +24,6 @@ def with_labels(rows: DataFrame, labels: DataFrame, label: str, most: int = MAX_
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & (fold(F.col("doc_id")) > 0))
              .groupBy("doc_id").agg(F.max(label).cast("double").alias("label")))
-    share = min(1.0, most / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    n = known.count()
+    picked = known if n <= most else known.where(F.abs(F.shiftright(F.xxhash64("doc_id"), 1)) < (most << 62) // n)
     return rows.join(F.broadcast(picked), "doc_id").withColumn("fold", fold(F.col("doc_id")))

@@ -153,6 +153,15 @@ def test_mixing_of_sources_with_a_language_of_their_own(spark):
         mixing.rake(cells, {c: spark.createDataFrame(v, "value string, target double") for c, v in wanted.items()}, max_rounds=3)
 
 
+def test_repeated_rows_fill_shards_up_to_the_limit(spark):
+    rows = [(1, "x" * 130)] * 10 + [(2, "y" * 20)] * 50 + [(3, "z" * 900)] * 2 + [(i, "w" * 40) for i in range(4, 40)] + [(None, None)] * 5
+    out = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), 320).toPandas()
+    assert len(out) == len(rows)
+    sizes = out.groupby("shard")["bytes"].agg(["sum", "size"])
+    assert ((sizes["sum"] <= 320) | (sizes["size"] == 1)).all()
+    assert out[out.doc_id == 1].shard.nunique() == 5 and out[out.doc_id == 2].shard.nunique() == 4
+
+
 def test_shards_hold_every_row_within_the_limit(spark, docs):
     out = sharding.assign_shards(docs, 3000).toPandas()
     sizes = out.groupby("shard")["bytes"].agg(["sum", "size"])
