@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oracle_check import compare
 from sparklab.operators import charts, metrics, similarity
+from sparklab.operators.text import idf_table, tfidf
 from sparklab.plans import (
     classifiers, deliveries, delivery_models, exchange, flowers, logs, passages, passengers, patients, road_deaths, weather,
 )
@@ -55,6 +56,23 @@ def test_similar_documents_match_all_pairs(spark):
         assert got.keys() == want.keys() and all(abs(got[k] - c) < 1e-9 for k, c in want.items())
 
 
+def test_similar_vectors_among_few_words(spark, monkeypatch):
+    """Few words make nearly all documents meet; blocks and folded vectors of any size find the same pairs."""
+    rng = random.Random(6)
+    rows = [(i, f"w{w}", n) for i in range(500) for w, n in {rng.randrange(30): rng.randint(1, 3) for _ in range(rng.randint(2, 25))}.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, term string, count long")
+    frequencies = idf_table(docs, 500)
+    weights = tfidf(docs, frequencies)
+    dense = weights.toPandas().pivot(index="doc_id", columns="term", values="weight").fillna(0).to_numpy()
+    want = {(a, b) for a, b in zip(*np.nonzero(np.triu(dense @ dense.T >= 0.9, 1)))}
+    for block, slots in ((8192, 256), (40, 7)):
+        monkeypatch.setattr(similarity, "BLOCK", block)
+        monkeypatch.setattr(similarity, "SLOTS", slots)
+        pairs = similarity.similar_vectors(weights, frequencies, 0.9)
+        got = {(r["a"], r["b"]): r["similarity"] for r in pairs.collect()}
+        assert got.keys() == want and all(abs(dense[a] @ dense[b] - c) < 1e-9 for (a, b), c in got.items())
+
+
 def test_roc_with_equal_scores_matches_all_pairs(spark):
     rng = random.Random(1)
     rows = [(rng.randint(0, 1), rng.randint(0, 20) / 20) for _ in range(300)] + [(None, 0.5), (1, None)]
