@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,7 +39,18 @@ Piece = tuple[object, int, bytes, int]
 
 
 #: Punctuation that ends a word. A tokenizer splits there in any case, and most words are known without it.
-_CLOSING = re.compile(rb"(?<=[a-z0-9])([!-&(-/:-@\[-`{-~]+)(?=[ \n]|$)")
+_CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+class _Words(dict):
+    """The ids of words, which ``encode`` finds when a word is first looked up."""
+
+    def __init__(self, encode: Callable[[bytes], bytes], before: dict[bytes, bytes]):
+        self.encode, self.before = encode, before
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self.before.get(word) or self.encode(word)
+        return ids
 
 
 class WordEncoder:
@@ -53,32 +65,35 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # A task has one core.
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        self.before: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        # Words of Latin letters need no cleaning or splitting, only each letter as the tokenizer's model spells it.
+        spelt = {c: self._spelt(c) for c in map(chr, range(0x250)) if c.isalpha()}
+        self.spelling = str.maketrans({c: pieces[0] for c, pieces in spelt.items() if len(pieces) == 1})
+        self.letters = re.compile(f"[{''.join(map(chr, self.spelling))}]+")
+        self.known = _Words(self._encoded, {})
 
     def __call__(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text."""
+        if len(self.known) > WORDS:
+            self.known.before = {}
+            self.known = _Words(self._encoded, self.known)
         # Marks such as <|endoftext|> are one token, and only in lower case.
-        words = text.split() if b"<|" in text else _CLOSING.sub(rb" \1", text.lower()).split()
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) > WORDS:
-                self.before, self.known = self.known, {}
-                new = set(words)
-            again = [w for w in new if w in self.before]
-            self.known.update((w, self.before[w]) for w in again)
-            self.known.update(self._encoded(new.difference(again)))
+        words = text.split() if b"<|" in text else text.lower().split()
         return b"".join(map(self.known.__getitem__, words))
 
-    def _encoded(self, words: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        rest = []
-        for word in words:
-            if word.isalpha() and word.islower() and word.isascii():  # Nothing to clean or to split.
-                yield word, np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
-            else:
-                rest.append(word)
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        yield from ((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found))
+    def _spelt(self, text: str) -> list[str]:
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
+
+    def _encoded(self, word: bytes) -> bytes:
+        stem = word.rstrip(_CLOSING)
+        if len(stem) < len(word) and stem[-1:].isalnum() and b"<|" not in word:
+            return self.known[stem] + self.known[word[len(stem):]]
+        text = word.decode()
+        if self.letters.fullmatch(text):
+            ids = [t.id for t in self.model.tokenize(text.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

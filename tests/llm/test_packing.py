@@ -68,6 +68,26 @@ def test_words_are_encoded_as_whole_texts_are(spark, data_root, monkeypatch):
         assert np.frombuffer(encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_latin_letters_are_encoded_without_the_whole_tokenizer(monkeypatch):
+    """Accents, capitals and closing punctuation cost no full tokenizer run; letters that it cleans or splits do."""
+    encode = packing.WordEncoder(packing.default_tokenizer())
+    whole, runs = encode.tokenizer, []
+
+    class Watched:
+        def __getattr__(self, name):
+            runs.append(name)
+            return getattr(whole, name)
+
+    monkeypatch.setattr(encode, "tokenizer", Watched())
+    letters = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c != "\u0130")
+    latin = f"Été naïve, ÀÉÎ straße. ªº µ {letters} " + " ".join(letters)
+    others = " \u0130stanbul e\u0301t\u00e9 a\u0338. <\u0338 x=\u0338 it's a-b, (c) d... <|endoftext|>. A<|endoftext|>B, \u0416\u0443\u043a."
+    for text in (latin, others, latin + others):
+        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        if text == latin:
+            assert runs == ["encode"] * 2  # The comma and the full stop.
+
+
 def test_documents_go_to_the_level_with_the_smallest_sum_of_squares():
     rng, packer, levels = random.Random(2), packing.Packer(size=20), []
     for i in range(300):
