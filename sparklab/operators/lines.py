weather_gap_repair_job: shuffle readings by month once, find neighbours in one pass

Symptom: Filling gaps in 603,000 weather lines shuffled 134 MB (133 MB read) for 0.01 GB of input and took 8087 CPU seconds a GB.
Evidence: Nearly every reading had a summary row of its own, since summaries were made per station and day; they were shuffled four times, and a window reaching to the end of each station was read anew for every row (one stage took 68 of about 80 seconds).
Fix: Readings are shuffled by station and month once; one summary row per month carries values across months, and lag and lead that ignore NULLs find the neighbours. The summary is no longer marked for broadcast.
Effect: at 1 GB of input CPU 1385 -> 300 s, shuffle 1.41 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 112 -> 6 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 7095 -> 850 s, shuffle 8.52 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.60 GB, longest task 359 -> 19 s, peak JVM execution memory of a task 302 -> 304 MB; with hot keys, at 1 GB of input CPU 1417 -> 301 s, shuffle 1.41 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 90 -> 6 s, peak JVM execution memory of a task 151 -> 118 MB.

@@ -190,29 +190,34 @@ def repaired_measurements(df: DataFrame, by: str, order: str, value: str = "valu
     """``(by, order, day, fields..., gaps)`` of the lines with a real date and enough tokens, unreadable fields filled.
 
     A gap takes the mean of the nearest readable values before and after it, by day and ``order``, or the
-    only one there is. Neighbours are looked for within a day first. One row for each day then tells what the
-    days around it end and begin with, so a station with very many lines is spread over many tasks.
+    only one there is. Neighbours are looked for within a month first. One row for each month then tells what the
+    months around it end and begin with, so a station with very many lines is spread over many tasks.
     """
     toks = df.select(col(by).alias(by), col(order).alias(order), ws_tokens(col(value)).alias("_t")).where(F.size("_t") > len(fields))
     read = [F.when(is_number(F.get("_t", F.lit(i + 1))), F.get("_t", F.lit(i + 1)).try_cast("double")).alias(f) for i, f in enumerate(fields)]
-    rows = materialize(toks.select(by, order, parse_date(F.get("_t", F.lit(0))).alias("day"), *read).where("day IS NOT NULL"))
-    place = lambda f: F.when(F.col(f).isNotNull(), F.struct(order))
-    days = rows.groupBy(by, "day").agg(*[x for f in fields for x in (
+    dated = materialize(toks.select(by, order, parse_date(F.get("_t", F.lit(0))).alias("day"), *read).where("day IS NOT NULL"))
+    # The rows are shuffled by month once, for the windows, the ends of the months and the join alike. The month is one
+    # column together with its station, since a NULL station then equals itself in the join.
+    month = F.struct(col(by).alias("by"), F.trunc("day", "month").alias("start"))
+    rows = dated.select(month.alias("_month"), order, "day", *fields).repartition("_month")
+    place = lambda f: F.when(F.col(f).isNotNull(), F.struct("day", order))
+    ends = rows.groupBy("_month").agg(*[x for f in fields for x in (
         F.min_by(f, place(f)).alias(f"_first_{f}"), F.max_by(f, place(f)).alias(f"_last_{f}"))])
-    by_day, in_day = Window.partitionBy(by).orderBy("day"), Window.partitionBy(by, "day").orderBy(order)
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    around = days.select(F.col(by).alias("_by"), F.col("day").alias("_day"), *[x for f in fields for x in (
-        F.last(f"_last_{f}", True).over(by_day.rowsBetween(start, -1)).alias(f"_before_{f}"),
-        F.first(f"_first_{f}", True).over(by_day.rowsBetween(1, end)).alias(f"_after_{f}"))])
+    by_month, in_month = Window.partitionBy("_month.by").orderBy("_month.start"), Window.partitionBy("_month").orderBy("day", order)
+    # A frame that reaches to the end of the group would be read anew for every row; these take one pass.
+    previous = lambda f: F.expr(f"lag(`{f}`) IGNORE NULLS")
+    following = lambda f: F.expr(f"lead(`{f}`) IGNORE NULLS")
+    around = ends.select("_month", *[x for f in fields for x in (
+        previous(f"_last_{f}").over(by_month).alias(f"_before_{f}"), following(f"_first_{f}").over(by_month).alias(f"_after_{f}"))])
+    beside = rows.select("*", *[x for f in fields for x in (
+        previous(f).over(in_month).alias(f"_previous_{f}"), following(f).over(in_month).alias(f"_following_{f}"))])
 
     def filled(f: str) -> Column:
-        before = F.coalesce(F.last(f, True).over(in_day.rowsBetween(start, -1)), F.col(f"_before_{f}"))
-        after = F.coalesce(F.first(f, True).over(in_day.rowsBetween(1, end)), F.col(f"_after_{f}"))
+        before, after = F.coalesce(f"_previous_{f}", f"_before_{f}"), F.coalesce(f"_following_{f}", f"_after_{f}")
         return F.coalesce(F.col(f), (before + after) / 2, before, after).alias(f)
 
     gaps = sum((F.col(f).isNull().cast("int") for f in fields), F.lit(0))
-    beside = rows.join(broadcast_if_small(around), F.col(by).eqNullSafe(F.col("_by")) & (F.col("day") == F.col("_day")))
-    return beside.select(by, order, "day", *[filled(f) for f in fields], gaps.alias("gaps"))
+    return beside.join(around, "_month").select(F.col("_month.by").alias(by), order, "day", *[filled(f) for f in fields], gaps.alias("gaps"))
 
 
 def measurement_anomalies(readings: DataFrame, keep: Sequence[str], by: Sequence[str], limit: float = 3.0) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from sparklab.operators import aggregate, charts, clean, features, profile
+from sparklab.operators import aggregate, charts, clean, features, lines, profile
 
 ODD_NAMES = "`Roll No` long, `score.v1` double, `pct/max` double, `first-name` string"
 
@@ -92,3 +92,16 @@ def test_label_encoding_has_no_limit_of_levels(spark):
     df = spark.range(3000).selectExpr("if(id = 7, NULL, lpad(id, 4, '0')) AS c", "id")
     got = {r["id"]: r["c"] for r in features.label_encode(df, ["c"]).collect()}
     assert got == {i: None if i == 7 else i - (i > 7) for i in range(3000)}
+
+
+def test_gap_repair_across_months_and_without_station(spark):
+    """Gaps look past months without readable values, and lines of no station are neighbours of each other only."""
+    schema = "station string, line_no long, value string"
+    rows = [("A", 1, "2020-01-31 1 x 5"), ("A", 2, "2020-02-10 x x x"), ("A", 3, "2020-02-10 x x 7"), ("A", 4, "2021-05-01 4 x 9"),
+            ("A", 5, "2020-02-30 9 9 9"), ("A", 6, "2020-03-01 9 9"), ("A", 7, None), ("B", 1, "2020-02-01 x NaN 1e1"),
+            (None, 2, "2020-03-05 x 2 x"), (None, 1, "2020-01-05 8 x x"), (None, None, "2020-03-05 6 4 x")]
+    got = {(r[0], r[1]): tuple(r[3:]) for r in lines.repaired_measurements(spark.createDataFrame(rows, schema), "station", "line_no").collect()}
+    assert got == {("A", 1): (1.0, None, 5.0, 1), ("A", 2): (2.5, None, 6.0, 3), ("A", 3): (2.5, None, 7.0, 2), ("A", 4): (4.0, None, 9.0, 1),
+                   ("B", 1): (None, None, 10.0, 2),
+                   (None, 1): (8.0, 4.0, None, 2), (None, None): (6.0, 4.0, None, 1), (None, 2): (6.0, 2.0, None, 2)}
+    assert lines.repaired_measurements(spark.createDataFrame([], schema), "station", "line_no").count() == 0

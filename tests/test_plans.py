@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from sparklab.operators import lines
 from sparklab.plans import deliveries, logs, passages, road_deaths, students
 
 
@@ -35,6 +36,15 @@ def test_host_levels_shuffle_twice(spark, folder):
     assert "hashpartitioning(host, path, line_no" in plan
 
 
+def test_gap_repair_shuffles_readings_by_month_once(spark):
+    rows = [("A", i, f"2020-0{i % 9 + 1}-01 {i} x 3") for i in range(40)]
+    repaired = lines.repaired_measurements(spark.createDataFrame(rows, "station string, line_no long, value string"), "station", "line_no")
+    repaired.collect()
+    plan = _plan(repaired).split("== Initial Plan ==")[0]
+    assert "unboundedfollowing" not in plan and "ReusedExchange" in plan
+    assert plan.count("Scan ExistingRDD") == 1
+
+
 def test_year_filter_reaches_below_the_latest_report_aggregate(spark, folder):
     plan = _plan(road_deaths.region_year_series(spark, folder))
     scan = [l for l in plan.splitlines() if "FileScan parquet" in l][0]
