@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklab.functions.stats import BROADCAST_ROW_LIMIT
@@ -17,3 +17,9 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Passed to ``repartition``, it keeps Spark from merging partitions
+    that are small when shuffled and grow afterwards, such as texts to be split into words."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparklab.functions.joins import broadcast_if_small
+from sparklab.functions.joins import broadcast_if_small, shuffle_partitions
 from sparklab.operators.text import idf_table, tfidf
 from sparklab.sources.storage import materialize
 
@@ -42,13 +42,18 @@ def indexed_vectors(weights: DataFrame, frequencies: DataFrame, threshold: float
     """
     # A term of one document is shared with none.
     numbered = materialize(frequencies.where("df > 1").orderBy("df", "term").select("term", F.monotonically_increasing_id().alias("number")))
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("number")).rowsBetween(Window.unboundedPreceding, 0)
-    vectors = materialize(
-        weights.join(numbered, "term").withColumn("rest", F.sum(F.col("weight") * F.col("weight")).over(common_first))
-        .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("number", "weight"))).alias("vector"),
-                               F.count_if(F.col("rest") >= (threshold - SLACK) ** 2).alias("indexed"))
-        .where("indexed > 0"))
-    parts = vectors.select("doc_id", "vector", F.explode(F.sequence(F.lit(1), F.col("indexed").cast("int"))).alias("at"))
+    vectors = (weights.join(broadcast_if_small(numbered), "term")
+               .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("number", "weight"))).alias("vector")))
+
+    def add(seen: Column, entry: Column) -> Column:
+        rest = seen["rest"] + entry["weight"] * entry["weight"]
+        return F.struct(rest.alias("rest"), (seen["indexed"] + (rest >= (threshold - SLACK) ** 2).cast("int")).alias("indexed"))
+
+    # From the common end on, every term at which the rest is long enough to reach the threshold is indexed.
+    none = F.struct(F.lit(0.0).alias("rest"), F.lit(0).alias("indexed"))
+    indexed = F.aggregate(F.reverse("vector"), none, add, lambda seen: seen["indexed"])
+    vectors = materialize(vectors.select("doc_id", "vector", indexed.alias("indexed")).where("indexed > 0"))
+    parts = vectors.select("doc_id", "vector", F.explode(F.sequence(F.lit(1), F.col("indexed"))).alias("at"))
     part = F.slice("vector", F.col("at"), F.size("vector"))
     return parts.select("doc_id", F.col("vector")[F.col("at") - 1]["number"].alias("term"),
                         part["number"].alias("terms"), part["weight"].alias("weights"))
@@ -119,7 +124,7 @@ def similar_vectors(weights: DataFrame, frequencies: DataFrame, threshold: float
             yield from found(rest, np.array([0, len(rest)]))
 
     kind = weights.schema["doc_id"].dataType.simpleString()
-    tasks = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(weights.sparkSession)
     pairs = (_blocks(indexed_vectors(weights, frequencies, threshold)).repartition(tasks, *where).sortWithinPartitions(*where)
              .mapInPandas(scan, f"a {kind}, b {kind}, similarity double"))
     return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("similarity").alias("similarity"))
@@ -131,13 +136,15 @@ def similar_documents(counts: DataFrame, n_docs: int, threshold: float = 0.9) ->
     ``counts`` are the ``(doc_id, term, count)`` of ``n_docs`` documents. Documents with the same counts are
     compared with others once and only expanded into pairs at the end. Documents without terms have no partner.
     """
-    counts = materialize(counts)
+    # One row per document is kept; its terms are unfolded again where they are needed.
+    terms = F.array_sort(F.collect_list(F.struct("term", "count"))).alias("terms")
+    bags = materialize(counts.groupBy("doc_id").agg(terms).withColumn("bag", F.unhex(F.sha2(F.to_json("terms"), 256))))
+    counts = bags.select("doc_id", F.inline("terms"))
     frequencies = materialize(idf_table(counts, n_docs))
-    terms = F.array_sort(F.collect_list(F.struct("term", "count")))
-    bags = counts.groupBy("doc_id").agg(F.sha2(F.to_json(terms), 256).alias("bag"))
-    members = materialize(bags.join(bags.groupBy("bag").agg(F.min("doc_id").alias("first")), "bag").select("doc_id", "first"))
+    members = bags.select("doc_id", "bag")
+    members = materialize(members.join(members.groupBy("bag").agg(F.min("doc_id").alias("first")), "bag").select("doc_id", "first"))
     firsts = members.where("doc_id = first").select("doc_id")
-    weights = materialize(tfidf(counts.join(firsts, "doc_id", "left_semi"), frequencies))
+    weights = tfidf(counts.join(broadcast_if_small(firsts), "doc_id", "left_semi"), broadcast_if_small(frequencies))
     same = members.groupBy("first").count().where("count > 1").select(F.col("first").alias("a"), F.col("first").alias("b"), F.lit(1.0).alias("similarity"))
     pairs = similar_vectors(weights, frequencies, threshold).unionByName(same)
     return (pairs.join(members.select(F.col("first").alias("a"), F.col("doc_id").alias("left")), "a")

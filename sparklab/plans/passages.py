@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklab.functions.joins import shuffle_partitions
 from sparklab.functions.splits import stratified_split
 from sparklab.operators import lines, metrics, similarity, text, word_models
 from sparklab.sources import new_output_dir, read_key_values, read_table, write_key_values
@@ -157,7 +158,9 @@ def similar_passages_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """All pairs of passages with nearly the same wording (cosine of TF-IDF weights of at least 0.9), written out."""
     path = os.path.join(out_dir or new_output_dir(spark, "similar_passages"), "pairs")
     docs = passages(spark, data_dir)
-    counts = text.term_counts(docs, text.stop_list(lexicon(spark, data_dir)))
+    # With each passage in its place first, its terms are counted and gathered there, instead of being shuffled for both.
+    placed = docs.repartition(shuffle_partitions(spark), "doc_id")
+    counts = text.term_counts(placed, text.stop_list(lexicon(spark, data_dir)))
     similarity.similar_documents(counts, docs.count(), 0.9).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -6,8 +6,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from sparklab.operators import lines
+from sparklab.operators import lines, similarity
 from sparklab.plans import deliveries, logs, passages, road_deaths, students
+from sparklab.sources.storage import materialize
 
 
 def _plan(df) -> str:
@@ -45,6 +46,14 @@ def test_gap_repair_shuffles_readings_by_month_once(spark):
     assert plan.count("Scan ExistingRDD") == 1
 
 
+def test_similar_passages_gather_their_terms_in_one_shuffle(spark, folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(similarity, "materialize", lambda df: plans.append(_plan(df)) or materialize(df))
+    passages.similar_passages_job(spark, folder)
+    assert plans[0].count("Exchange hashpartitioning(doc_id") == 1
+    assert not any("hashpartitioning(doc_id, term" in p for p in plans)
+
+
 def test_year_filter_reaches_below_the_latest_report_aggregate(spark, folder):
     plan = _plan(road_deaths.region_year_series(spark, folder))
     scan = [l for l in plan.splitlines() if "FileScan parquet" in l][0]

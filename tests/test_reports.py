@@ -56,6 +56,15 @@ def test_similar_documents_match_all_pairs(spark):
         assert got.keys() == want.keys() and all(abs(got[k] - c) < 1e-9 for k, c in want.items())
 
 
+def test_similar_passages_with_repeated_ids_and_without_text(spark, tmp_path):
+    rows = [(1, "Red apples grow"), (2, "grow the apples, RED"), (2, "grow the apples, RED"), (3, None), (4, ""), (5, "the"), (6, "red"),
+            (None, "blue plums")]
+    spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("s")).write.parquet(f"{tmp_path}/passages.parquet")
+    spark.createDataFrame([("The", True)], "word string, is_stop boolean").write.parquet(f"{tmp_path}/lexicon.parquet")
+    got = passages.similar_passages_job(spark, str(tmp_path)).collect()
+    assert [(r[0], r[1], round(r[2], 9)) for r in got] == [(1, 2, 1.0)]
+
+
 def test_similar_vectors_among_few_words(spark, monkeypatch):
     """Few words make nearly all documents meet; blocks and folded vectors of any size find the same pairs."""
     rng = random.Random(6)
