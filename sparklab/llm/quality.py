@@ -10,7 +10,6 @@ probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,20 +29,29 @@ SAMPLE = 20_000
 
 _SHAPES = bytes(ord("x") if 97 <= c <= 122 or c > 127 else ord("X") if 65 <= c <= 90 else ord("9") if 48 <= c <= 57 else c
                 for c in range(256))
-_RUNS = re.compile(rb"([xX9])\1+")
+
+
+def word_shapes(text: bytes) -> list[bytes]:
+    """The shape of each word: its letters as ``x`` or ``X`` and its digits as ``9``, each run of them as one."""
+    shapes = text.translate(_SHAPES)
+    # Each pass halves the runs; this takes a quarter of the time of a regular expression.
+    for double, single in ((b"xx", b"x"), (b"XX", b"X"), (b"99", b"9")):
+        while double in shapes:
+            shapes = shapes.replace(double, single)
+    return shapes.split()
 
 
 def ngram_indices(text: bytes | None) -> np.ndarray:
     """The distinct features of a whole UTF-8 text; none if it has no words."""
     text = text or b""
     words = text.lower().split()
-    shapes = _RUNS.sub(rb"\1", text.translate(_SHAPES)).split()
-    shapes = [b"=" if a == b else s for a, b, s in zip(words, [b"", *words], shapes)]
+    shapes = [b"=" if a == b else s for a, b, s in zip(words, [b"", *words], word_shapes(text))]
     grams = {*words, *map(b" ".join, zip(words, words[1:]))}
     grams.update(b"\n" + s for s in set(shapes))
     grams.update(b"\n" + b" ".join(s) for s in {*zip(shapes, shapes[1:]), *zip(shapes, shapes[1:], shapes[2:])})
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, grams), np.int64, len(grams))
-    return np.unique(hashes % FEATURES)
+    found = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, grams), np.int64, len(grams)) % FEATURES)
+    # For so few numbers, np.unique takes several times as long.
+    return found[np.diff(found, prepend=-1) > 0]
 
 
 @dataclass(frozen=True)

@@ -317,3 +317,11 @@ def test_mixing_rakes_from_the_tokens_as_they_are(spark):
     got = kept.groupby(["source", "lang", "topic"])["probability"].first()
     expected = fitted.set_index(["source", "lang", "topic"]).f / fitted.f.max()
     assert np.allclose(got, expected.loc[got.index], rtol=0.005)
+
+
+def test_word_shapes_and_features_of_odd_texts():
+    assert quality.word_shapes("Abc DEF12,345 éa".encode()) == [b"Xx", b"X9,9", b"x"]
+    assert quality.word_shapes(b"x" * 1001 + b" " + b"9" * 64) == [b"x", b"9"]
+    assert [quality.ngram_indices(t).tolist() for t in (None, b"", b" \n")] == [[], [], []]
+    found = quality.ngram_indices(b"Go go GO go stop. Go stop." * 50)
+    assert len(found) > 5 and found.tolist() == sorted(set(found.tolist()))
